@@ -19,12 +19,15 @@ DEFAULT_ZONE = "Asia/Shanghai"
 
 _STAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _UTC_TEXT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def leading_token(text: Column) -> Column:
     """The text before the first space or tab (all of it when there is none)."""
     return F.regexp_extract(text, r"^[^ \t]*", 0)
@@ -43,13 +46,13 @@ def epoch_ms_in_zone(local_ts: Column, zone: str) -> Column:
     ambiguous one takes the earlier instant, as ``java.time`` resolves them.
     """
     utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), local_ts)
-    return F.timestamp_diff("MILLISECOND", _EPOCH_NTZ, utc)
+    return F.timestamp_diff("MILLISECOND", _epoch_ntz(), utc)
 
 
 def utc_text_instant(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` read as UTC wall-clock time, as an instant."""
     ntz = F.when(text.rlike(_UTC_TEXT_SHAPE), text.try_cast("timestamp_ntz"))
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ntz))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), ntz))
 
 
 def utc_day(ts: Column) -> Column:

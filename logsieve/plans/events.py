@@ -103,18 +103,28 @@ def ip_activity(spark: SparkSession, tables_dir: str, topic: str = EVENTS_TOPIC)
         F.max("kafka_ts").alias("last_seen"))
 
 
+def approx_distinct(col: str, lg_k: int = 14) -> F.Column:
+    """Distinct-count estimate from a mergeable HLL sketch.
+
+    The sketch keeps exact hash lists while a group is small and switches to
+    2^lg_k registers (about 0.8 % standard error at 14) when it grows, so
+    small and large groups both stay within a few percent.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
 def approx_distinct_ips_per_day(spark: SparkSession, tables_dir: str, topic: str = EVENTS_TOPIC,
-                                rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ip strings per UTC day.
+                                lg_k: int = 14) -> DataFrame:
+    """Estimated number of distinct ip strings per UTC day.
 
     Replayed copies repeat an ip and so never change a distinct count: no
-    de-duplication shuffle is needed, only the sketch merge.
+    de-duplication shuffle is needed, only the per-task sketches are merged.
     """
     ev = F.col("event")
     rows = events(spark, tables_dir, ["ip"], topic).select(
         utc_day(F.col("kafka_ts")).alias("day"), string_member(ev, "ip").alias("ip"))
     return (rows.where(F.col("ip").isNotNull()).groupBy("day")
-            .agg(F.approx_count_distinct("ip", rsd).cast("double").alias("est_ips")))
+            .agg(approx_distinct("ip", lg_k).alias("est_ips")))
 
 
 def json_field_type_counts(spark: SparkSession, tables_dir: str, topic: str = EVENTS_TOPIC) -> DataFrame:

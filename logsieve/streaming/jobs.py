@@ -32,7 +32,7 @@ from logsieve.functions.stamps import DEFAULT_ZONE
 from logsieve.operators.access import stamp_columns
 from logsieve.operators.rules import STRING, Rule, fan_out, rule_fields, trimmed
 from logsieve.plans.access import entries_of
-from logsieve.plans.events import event_frame, event_instant
+from logsieve.plans.events import approx_distinct, event_frame, event_instant
 from logsieve.plans.lookups import IP_FILE
 from logsieve.plans.records import hourly_volume
 from logsieve.plans.routing import (ROUTED_COLUMNS, ROUTED_SCHEMA, status_ip_age_rules,
@@ -287,15 +287,15 @@ def streaming_user_day_stats(spark: SparkSession, tables_dir: str, root: str | N
 USERS_PER_HOUR_SCHEMA = "hour timestamp_ntz, est_users double, entries bigint"
 
 
-def approx_distinct_users_per_hour(spark: SparkSession, tables_dir: str, rsd: float = 0.01,
+def approx_distinct_users_per_hour(spark: SparkSession, tables_dir: str, lg_k: int = 14,
                                    root: str | None = None) -> DataFrame:
-    """Streaming HyperLogLog++ estimate of distinct users per local hour."""
+    """Streaming estimate of distinct users per local hour (HLL sketch state)."""
     folders = job_folders(spark, "users_per_hour", root)
     recs = distinct_stream(table_stream(spark, tables_dir), ACCESS_TOPIC)
     texts = recs.select(*TOPIC_RECORD_ID, "kafka_ts", message_text().alias("text")) \
         .where(F.col("text").isNotNull())
     out = (entries_of(texts).groupBy(F.date_trunc("hour", "local_ts").alias("hour"))
-           .agg(F.approx_count_distinct("user_name", rsd).cast("double").alias("est_users"),
+           .agg(approx_distinct("user_name", lg_k).alias("est_users"),
                 F.count(F.lit(1)).alias("entries")))
     path = folders.table("users_per_hour")
     wait(_start(out, folders, DRAIN, mode="update", batch=lambda df, bid: write_batch(df, path, bid)))
