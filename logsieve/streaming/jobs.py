@@ -112,50 +112,59 @@ def start_routing(records: DataFrame, rules: Sequence[Rule], folders: JobFolders
     return _start(frame, folders, trigger, batch=write)
 
 
+def _records(spark: SparkSession, tables_dir: str, source: DataFrame | None) -> DataFrame:
+    """The record stream: ``source`` when given, else the tables' message log."""
+    return source if source is not None else table_stream(spark, tables_dir)
+
+
 def _drain_routing(spark: SparkSession, tables_dir: str, rules: Sequence[Rule], name: str,
-                   topic: str, root: str | None) -> JobFolders:
+                   topic: str, root: str | None, source: DataFrame | None = None) -> JobFolders:
     folders = job_folders(spark, name, root)
-    wait(start_routing(table_stream(spark, tables_dir), rules, folders, DRAIN, topic))
+    wait(start_routing(_records(spark, tables_dir, source), rules, folders, DRAIN, topic))
     return folders
 
 
 def route_status_messages(spark: SparkSession, tables_dir: str, status: str = "404",
-                          topic: str = EVENTS_TOPIC, root: str | None = None) -> DataFrame:
+                          topic: str = EVENTS_TOPIC, root: str | None = None,
+                          source: DataFrame | None = None) -> DataFrame:
     """Store events whose STATUS is the JSON string ``status`` (service trigger: 1 s)."""
     rules = [Rule("status", "STATUS", STRING, trimmed(status))]
-    folders = _drain_routing(spark, tables_dir, rules, "route_status", topic, root)
+    folders = _drain_routing(spark, tables_dir, rules, "route_status", topic, root, source)
     return read_batches(spark, folders.table("routed"), ROUTED_SCHEMA) \
         .select(*TOPIC_RECORD_ID, "kafka_value")
 
 
 def route_status_ip_messages(spark: SparkSession, tables_dir: str, status: str = "404",
                              ip_path: str = IP_FILE, topic: str = EVENTS_TOPIC,
-                             root: str | None = None) -> DataFrame:
+                             root: str | None = None,
+                             source: DataFrame | None = None) -> DataFrame:
     """Store events once per matching status / ip rule (service trigger: 50 s)."""
     rules = status_ip_rules(spark, tables_dir, status, ip_path)
-    folders = _drain_routing(spark, tables_dir, rules, "route_status_ip", topic, root)
+    folders = _drain_routing(spark, tables_dir, rules, "route_status_ip", topic, root, source)
     return read_batches(spark, folders.table("routed"), ROUTED_SCHEMA)
 
 
 def route_status_ip_age_messages(spark: SparkSession, tables_dir: str, status: str = "404",
                                  ip_path: str = IP_FILE, topic: str = EVENTS_TOPIC,
-                                 root: str | None = None) -> DataFrame:
+                                 root: str | None = None,
+                                 source: DataFrame | None = None) -> DataFrame:
     """The flagship: store events once per matching status / ip / age rule."""
     rules = status_ip_age_rules(spark, tables_dir, status, ip_path)
-    folders = _drain_routing(spark, tables_dir, rules, "route_status_ip_age", topic, root)
+    folders = _drain_routing(spark, tables_dir, rules, "route_status_ip_age", topic, root, source)
     return read_batches(spark, folders.table("routed"), ROUTED_SCHEMA)
 
 
 def route_status_ip_age_zip_lookup(spark: SparkSession, tables_dir: str, status: str = "404",
                                    ip_path: str = IP_FILE,
                                    age_zip: str = "file:/data/lookup/zip/age_nested.zip",
-                                   topic: str = EVENTS_TOPIC, root: str | None = None) -> DataFrame:
+                                   topic: str = EVENTS_TOPIC, root: str | None = None,
+                                   source: DataFrame | None = None) -> DataFrame:
     """The flagship routing with the age operand read from a ZIP archive.
 
     An unreadable archive raises before the stream starts, so nothing is written.
     """
     rules = status_ip_age_rules(spark, tables_dir, status, ip_path, age_zip=age_zip)
-    folders = _drain_routing(spark, tables_dir, rules, "route_status_ip_age_zip", topic, root)
+    folders = _drain_routing(spark, tables_dir, rules, "route_status_ip_age_zip", topic, root, source)
     return read_batches(spark, folders.table("routed"), ROUTED_SCHEMA)
 
 
@@ -195,22 +204,24 @@ def start_archive(records: DataFrame, folders: JobFolders, trigger: dict,
 
 
 def archive_access_messages(spark: SparkSession, tables_dir: str, topic: str = ACCESS_TOPIC,
-                            root: str | None = None) -> DataFrame:
+                            root: str | None = None,
+                            source: DataFrame | None = None) -> DataFrame:
     """Store every usable access message in table ``kafka_to_spark`` (service trigger: 10 s)."""
     folders = job_folders(spark, "archive_access", root)
-    wait(start_archive(table_stream(spark, tables_dir), folders, DRAIN, topic))
+    wait(start_archive(_records(spark, tables_dir, source), folders, DRAIN, topic))
     return read_batches(spark, folders.table("kafka_to_spark"), ARCHIVE_SCHEMA)
 
 
 def archive_access_to_day_folders(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE,
-                                  topic: str = ACCESS_TOPIC, root: str | None = None) -> DataFrame:
+                                  topic: str = ACCESS_TOPIC, root: str | None = None,
+                                  source: DataFrame | None = None) -> DataFrame:
     """Archive usable access messages as Parquet, one folder per local stamp day.
 
     The file sink commits each micro-batch through its metadata log, so a
     failed batch leaves no files visible to readers of the folder.
     """
     folders = job_folders(spark, "archive_by_day", root)
-    msgs = (distinct_stream(table_stream(spark, tables_dir), topic)
+    msgs = (distinct_stream(_records(spark, tables_dir, source), topic)
             .select(*TOPIC_RECORD_ID, message_text().alias("kafka_value"))
             .where(F.col("kafka_value").isNotNull()))
     local_ts = stamp_columns(F.col("kafka_value"), zone)["local_ts"]
@@ -224,10 +235,11 @@ def archive_access_to_day_folders(spark: SparkSession, tables_dir: str, zone: st
 # --------------------------------------------------------- record streams
 
 def read_topic_stream(spark: SparkSession, tables_dir: str, topic: str = ACCESS_TOPIC,
-                      root: str | None = None) -> DataFrame:
+                      root: str | None = None,
+                      source: DataFrame | None = None) -> DataFrame:
     """One topic as a stream with the Kafka record columns, each record once."""
     folders = job_folders(spark, "topic_stream", root)
-    out = distinct_stream(table_stream(spark, tables_dir), topic).select(
+    out = distinct_stream(_records(spark, tables_dir, source), topic).select(
         "key", "value", "topic", F.col("kafka_partition").alias("partition"),
         F.col("kafka_offset").alias("offset"), F.col("kafka_ts").alias("timestamp"))
     path = folders.table("records")
@@ -235,10 +247,11 @@ def read_topic_stream(spark: SparkSession, tables_dir: str, topic: str = ACCESS_
     return spark.read.parquet(path)
 
 
-def stream_dedupe_by_offset(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_dedupe_by_offset(spark: SparkSession, tables_dir: str, root: str | None = None,
+                            source: DataFrame | None = None) -> DataFrame:
     """Pass each record on once, whatever micro-batch its copies arrive in."""
     folders = job_folders(spark, "dedupe_stream", root)
-    out = distinct_stream(table_stream(spark, tables_dir), None)
+    out = distinct_stream(_records(spark, tables_dir, source), None)
     path = folders.table("records")
     wait(_start(out, folders, DRAIN, fmt="parquet", path=path))
     return spark.read.parquet(path)
@@ -247,14 +260,15 @@ def stream_dedupe_by_offset(spark: SparkSession, tables_dir: str, root: str | No
 HOURLY_SCHEMA = "topic string, hour_start timestamp, records bigint, null_values bigint, bytes bigint"
 
 
-def hourly_message_volume(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def hourly_message_volume(spark: SparkSession, tables_dir: str, root: str | None = None,
+                          source: DataFrame | None = None) -> DataFrame:
     """Records, null values and bytes per topic and UTC hour, kept as state.
 
     No watermark: a late record still counts in its own hour.  Each batch
     emits the hours it changed.
     """
     folders = job_folders(spark, "hourly_volume", root)
-    counts = hourly_volume(distinct_stream(table_stream(spark, tables_dir), None))
+    counts = hourly_volume(distinct_stream(_records(spark, tables_dir, source), None))
     path = folders.table("volume")
     wait(_start(counts, folders, DRAIN, mode="update",
                 batch=lambda df, bid: write_batch(df, path, bid)))
@@ -264,14 +278,15 @@ def hourly_message_volume(spark: SparkSession, tables_dir: str, root: str | None
 USER_DAY_SCHEMA = "day date, user_name string, requests bigint, total_flow bigint, apis bigint"
 
 
-def streaming_user_day_stats(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def streaming_user_day_stats(spark: SparkSession, tables_dir: str, root: str | None = None,
+                             source: DataFrame | None = None) -> DataFrame:
     """Per-user daily requests, flow and distinct apis, upserted every batch.
 
     The api set per (day, user) is the only per-key state beyond the counts
     and stays as small as the number of apis.
     """
     folders = job_folders(spark, "user_day_stream", root)
-    recs = distinct_stream(table_stream(spark, tables_dir), ACCESS_TOPIC)
+    recs = distinct_stream(_records(spark, tables_dir, source), ACCESS_TOPIC)
     texts = recs.select(*TOPIC_RECORD_ID, "kafka_ts", message_text().alias("text")) \
         .where(F.col("text").isNotNull())
     stats = entries_of(texts).groupBy("day", "user_name").agg(
@@ -288,10 +303,11 @@ USERS_PER_HOUR_SCHEMA = "hour timestamp_ntz, est_users double, entries bigint"
 
 
 def approx_distinct_users_per_hour(spark: SparkSession, tables_dir: str, lg_k: int = 14,
-                                   root: str | None = None) -> DataFrame:
+                                   root: str | None = None,
+                                   source: DataFrame | None = None) -> DataFrame:
     """Streaming estimate of distinct users per local hour (HLL sketch state)."""
     folders = job_folders(spark, "users_per_hour", root)
-    recs = distinct_stream(table_stream(spark, tables_dir), ACCESS_TOPIC)
+    recs = distinct_stream(_records(spark, tables_dir, source), ACCESS_TOPIC)
     texts = recs.select(*TOPIC_RECORD_ID, "kafka_ts", message_text().alias("text")) \
         .where(F.col("text").isNotNull())
     out = (entries_of(texts).groupBy(F.date_trunc("hour", "local_ts").alias("hour"))
@@ -308,11 +324,12 @@ WINDOW_RULE_SCHEMA = "window_start timestamp, window_end timestamp, rule_id stri
 
 
 def windowed_rule_counts(spark: SparkSession, tables_dir: str, status: str = "404",
-                         ip_path: str = IP_FILE, root: str | None = None) -> DataFrame:
+                         ip_path: str = IP_FILE, root: str | None = None,
+                         source: DataFrame | None = None) -> DataFrame:
     """Flagship matches per one-minute window of record time and rule, as state."""
     rules = status_ip_age_rules(spark, tables_dir, status, ip_path)
     folders = job_folders(spark, "windowed_rules", root)
-    frame = event_frame(distinct_stream(table_stream(spark, tables_dir), EVENTS_TOPIC),
+    frame = event_frame(distinct_stream(_records(spark, tables_dir, source), EVENTS_TOPIC),
                         rule_fields(rules))
     routed = fan_out(frame.where(F.col("reject_reason").isNull()), rules)
     counts = (routed.groupBy(F.window("kafka_ts", "1 minute").alias("w"), "rule_id")
@@ -327,10 +344,11 @@ def windowed_rule_counts(spark: SparkSession, tables_dir: str, status: str = "40
 SLIDING_SCHEMA = "window_start timestamp, window_end timestamp, ip string, events bigint"
 
 
-def sliding_404_counts_per_ip(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def sliding_404_counts_per_ip(spark: SparkSession, tables_dir: str, root: str | None = None,
+                              source: DataFrame | None = None) -> DataFrame:
     """404 events per client ip in 5-minute windows sliding by one minute."""
     folders = job_folders(spark, "sliding_404", root)
-    frame = event_frame(distinct_stream(table_stream(spark, tables_dir), EVENTS_TOPIC),
+    frame = event_frame(distinct_stream(_records(spark, tables_dir, source), EVENTS_TOPIC),
                         ["STATUS", "ip"])
     ev = F.col("event")
     hits = frame.where(F.col("reject_reason").isNull() & Rule("s", "STATUS", STRING, "404").matches(ev))
@@ -345,7 +363,8 @@ def sliding_404_counts_per_ip(spark: SparkSession, tables_dir: str, root: str |
 
 
 def watermarked_window_counts(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes",
-                              root: str | None = None) -> DataFrame:
+                              root: str | None = None,
+                              source: DataFrame | None = None) -> DataFrame:
     """Per-minute event counts by the events' own time, with a lateness limit.
 
     Windows are emitted once the watermark (latest event time seen minus
@@ -353,7 +372,7 @@ def watermarked_window_counts(spark: SparkSession, tables_dir: str, lateness: st
     dropped by the watermark.  Events without a readable time are left out.
     """
     folders = job_folders(spark, "watermarked_windows", root)
-    frame = event_frame(distinct_stream(table_stream(spark, tables_dir), EVENTS_TOPIC), ["ts"])
+    frame = event_frame(distinct_stream(_records(spark, tables_dir, source), EVENTS_TOPIC), ["ts"])
     timed = (frame.where(F.col("reject_reason").isNull())
              .select(event_instant().alias("event_ts")).where(F.col("event_ts").isNotNull()))
     counts = (timed.withWatermark("event_ts", lateness)
