@@ -8,8 +8,8 @@ string content or the member's text *as written* (``18.50`` stays ``18.50``).
 Spark's JSON readers cannot express this: ``parse_json`` accepts trailing text
 and refuses repeated names, and every built-in renders numbers in canonical
 form.  So one Arrow-batched function parses each message once, on the
-executors, and returns the members as a map of ``(type, text)`` structs that
-all later rules read with built-in expressions.
+executors, and returns the members' types and texts as plain string columns
+that all later rules read with built-in expressions.
 """
 
 from __future__ import annotations
@@ -25,15 +25,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MEMBER = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("text", T.StringType()),
-])
+def _type_field(name: str) -> str:
+    return f"type:{name}"
+
+
+def _text_field(name: str) -> str:
+    return f"text:{name}"
+
+
+def parsed_event_type(names: Iterable[str] | None) -> T.StructType:
+    """Result type of the parser.
+
+    With ``names``: ``is_object`` and, per name, flat ``type:<name>`` and
+    ``text:<name>`` strings (null when the member is absent).  Without: the
+    ``names`` and ``types`` of all top-level members as two string arrays.
+    Flat strings and string arrays cross from Python to the JVM as plain
+    Arrow buffers.
+    """
+    fields = [T.StructField("is_object", T.BooleanType())]
+    if names is None:
+        fields += [T.StructField("names", T.ArrayType(T.StringType())),
+                   T.StructField("types", T.ArrayType(T.StringType()))]
+    else:
+        for n in names:
+            fields += [T.StructField(_type_field(n), T.StringType()),
+                       T.StructField(_text_field(n), T.StringType())]
+    return T.StructType(fields)
 
-PARSED_EVENT = T.StructType([
-    T.StructField("is_object", T.BooleanType()),
-    T.StructField("members", T.MapType(T.StringType(), MEMBER)),
-])
 
 JSON_TYPES = ("string", "number", "boolean", "null", "object", "array")
 
@@ -109,22 +127,39 @@ def parse_members(text: str | None, names: frozenset[str] | None,
 
 
 def event_parser(names: Iterable[str] | None = None):
-    """Pandas UDF: message text -> ``PARSED_EVENT`` struct.
+    """Pandas UDF: message text -> ``parsed_event_type(names)`` struct.
 
     Restricting ``names`` keeps the result small when a job reads only a few
     members (the routing rules read three).
     """
-    wanted = None if names is None else frozenset(names)
+    wanted = None if names is None else tuple(dict.fromkeys(names))
+    wanted_set = None if wanted is None else frozenset(wanted)
 
-    @F.pandas_udf(PARSED_EVENT)
+    @F.pandas_udf(parsed_event_type(wanted))
     def parse_event(texts: pd.Series) -> pd.DataFrame:
         decoder = strict_decoder()
-        flags, maps = [], []
+        flags = []
+        if wanted is None:
+            all_names, all_types = [], []
+            for t in texts:
+                ok, members = parse_members(t, None, decoder)
+                flags.append(ok)
+                all_names.append(list(members) if ok else None)
+                all_types.append([m["type"] for m in members.values()] if ok else None)
+            return pd.DataFrame({"is_object": flags, "names": all_names, "types": all_types})
+        cols = {n: ([], []) for n in wanted}
         for t in texts:
-            ok, members = parse_members(t, wanted, decoder)
+            ok, members = parse_members(t, wanted_set, decoder)
             flags.append(ok)
-            maps.append(members)
-        return pd.DataFrame({"is_object": flags, "members": maps})
+            for n, (kinds, literals) in cols.items():
+                m = members.get(n) if ok else None
+                kinds.append(None if m is None else m["type"])
+                literals.append(None if m is None else m["text"])
+        out = {"is_object": flags}
+        for n, (kinds, literals) in cols.items():
+            out[_type_field(n)] = kinds
+            out[_text_field(n)] = literals
+        return pd.DataFrame(out)
 
     return parse_event
 
@@ -134,23 +169,25 @@ def parse_event(text: Column, names: Iterable[str] | None = None) -> Column:
     return event_parser(names)(text)
 
 
-def member(event: Column, name: str) -> Column:
-    """The ``(type, text)`` struct of a top-level member; null when absent."""
-    return F.try_element_at(event["members"], F.lit(name))
+def all_members(event: Column) -> Column:
+    """Array of ``(name, type)`` structs of every top-level member."""
+    return F.arrays_zip(event["names"].alias("name"), event["types"].alias("type"))
 
 
 def member_type(event: Column, name: str) -> Column:
-    return member(event, name)["type"]
+    """JSON type of a top-level member; null when absent."""
+    return event.getField(_type_field(name))
 
 
 def member_text(event: Column, name: str) -> Column:
-    return member(event, name)["text"]
+    """Text of a member: string content, number literal, 'true'/'false';
+    null for JSON null, objects, arrays and absent members."""
+    return event.getField(_text_field(name))
 
 
 def string_member(event: Column, name: str) -> Column:
     """Content of the member when it is a JSON string, else null."""
-    m = member(event, name)
-    return F.when(m["type"] == "string", m["text"])
+    return F.when(member_type(event, name) == "string", member_text(event, name))
 
 
 def text_form(event: Column, name: str) -> Column:
@@ -160,9 +197,9 @@ def text_form(event: Column, name: str) -> Column:
     ``false``, JSON null and a missing member ``null``; objects and arrays
     have no text form and give SQL null (they never equal an operand).
     """
-    m = member(event, name)
-    return (F.when(m.isNull() | (m["type"] == "null"), F.lit("null"))
-            .when(m["type"].isin("string", "number", "boolean"), m["text"]))
+    kind = member_type(event, name)
+    return (F.when(kind.isNull() | (kind == "null"), F.lit("null"))
+            .when(kind.isin("string", "number", "boolean"), member_text(event, name)))
 
 
 # Executors run this module's parser; ship it with the UDF so that they do

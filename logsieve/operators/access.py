@@ -10,10 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logsieve.functions.stamps import epoch_ms_in_zone, leading_token, parse_stamp
 
 
+ENTRY = T.StructType([T.StructField("local_ts", T.TimestampNTZType()),
+                      T.StructField("day", T.DateType()),
+                      T.StructField("api", T.StringType()),
+                      T.StructField("user_name", T.StringType()),
+                      T.StructField("flow", T.LongType())])
+
+
 def stamp_columns(text: Column, zone: str) -> dict[str, Column]:
     """daystr, local_ts and epoch_ms of a line's leading stamp."""
     daystr = leading_token(text)
@@ -26,18 +34,22 @@ def tokens(text: Column) -> Column:
     return F.split(F.regexp_replace(text, r"^[ \t]+|[ \t]+$", ""), r"[ \t]+")
 
 
-def with_entry_columns(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add local_ts, day, api, user_name and flow; null when not an entry."""
-    t = tokens(F.col(text_col))
+def entries(df: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """One row per access line that is an entry, with local_ts, day, api,
+    user_name and flow added to the ``keep`` columns.
+
+    Lines are tokenised once; non-entries produce no row through ``inline``
+    of an empty result, so no filter re-evaluates the parse.
+    """
+    keep = keep if keep is not None else [c for c in df.columns if c != text_col]
+    tokenised = df.select(*keep, tokens(F.col(text_col)).alias("_tokens"))
+    t = F.col("_tokens")
     flow_text = F.get(t, 3)
     local_ts = parse_stamp(F.get(t, 0))
     flow = F.when(flow_text.rlike(r"^[0-9]+$"), flow_text.try_cast("long"))
     is_entry = (F.size(t) == 4) & local_ts.isNotNull() & flow.isNotNull()
-    return df.select(
-        "*",
-        F.when(is_entry, local_ts).alias("local_ts"),
-        F.when(is_entry, F.to_date(local_ts)).alias("day"),
-        F.when(is_entry, F.get(t, 1)).alias("api"),
-        F.when(is_entry, F.get(t, 2)).alias("user_name"),
-        F.when(is_entry, flow).alias("flow"),
-    )
+    entry = F.struct(local_ts.alias("local_ts"), F.to_date(local_ts).alias("day"),
+                     F.get(t, 1).alias("api"), F.get(t, 2).alias("user_name"),
+                     flow.alias("flow"))
+    none = F.array().cast(T.ArrayType(ENTRY))
+    return tokenised.select(*keep, F.inline(F.when(is_entry, F.array(entry)).otherwise(none)))

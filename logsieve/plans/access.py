@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.functions.stamps import DEFAULT_ZONE
-from logsieve.operators.access import stamp_columns, with_entry_columns
+from logsieve.operators.access import entries, stamp_columns
 from logsieve.session import run_folder
 from logsieve.sinks.tables import overwrite_partitions, upsert_by_key, write_table
 from logsieve.sources.records import (ACCESS_TOPIC, TOPIC_RECORD_ID, distinct_records,
-                                      message_text, read_records, topic_records)
+                                      message_text, read_records, spread, topic_records)
 
 ENTRY_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts", "local_ts", "day", "api",
                  "user_name", "flow"]
@@ -25,15 +25,14 @@ ENTRY_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts", "local_ts", "day
 
 def access_texts(records: DataFrame, topic: str = ACCESS_TOPIC) -> DataFrame:
     """Access deliveries with non-null, valid UTF-8 text."""
-    return (topic_records(records, topic)
-            .select(*TOPIC_RECORD_ID, "kafka_ts", message_text().alias("text"))
+    recs = spread(topic_records(records, topic).select(*TOPIC_RECORD_ID, "kafka_ts", "value"))
+    return (recs.select(*TOPIC_RECORD_ID, "kafka_ts", message_text().alias("text"))
             .where(F.col("text").isNotNull()))
 
 
 def entries_of(texts: DataFrame) -> DataFrame:
     """Typed entries of access texts (copies not dropped)."""
-    return (with_entry_columns(texts).where(F.col("user_name").isNotNull())
-            .select(*ENTRY_COLUMNS))
+    return entries(texts, "text", ["kafka_partition", "kafka_offset", "kafka_ts"])
 
 
 def access_entries(spark: SparkSession, tables_dir: str, topic: str = ACCESS_TOPIC) -> DataFrame:

@@ -13,13 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.functions.json_members import (member_text, member_type, parse_event,
-                                             string_member)
+from logsieve.functions.json_members import (all_members, member_text, member_type,
+                                             parse_event, string_member)
 from logsieve.functions.stamps import floor_div, utc_day, utc_hour_start, utc_text_instant
 from logsieve.operators.quarantine import reject_reason
 from logsieve.operators.rules import STRING, TEXT, Rule, trimmed
 from logsieve.sources.records import (EVENTS_TOPIC, TOPIC_RECORD_ID, distinct_records,
-                                      message_text, read_records, topic_records)
+                                      message_text, read_records, spread, topic_records)
 
 JSON_MEMBERS = ("STATUS", "ip", "age")
 
@@ -31,7 +31,8 @@ def event_frame(records: DataFrame, names: Sequence[str] | None,
     ``keep_value`` keeps the raw bytes too, for quarantine tables.
     """
     text = message_text()
-    base = records.select(*TOPIC_RECORD_ID, *extra, "value", text.alias("kafka_value"))
+    narrow = spread(records.select(*TOPIC_RECORD_ID, *extra, "value"))
+    base = narrow.select(*TOPIC_RECORD_ID, *extra, "value", text.alias("kafka_value"))
     parsed = base.withColumn("event", parse_event(F.col("kafka_value"), names))
     reason = reject_reason(F.col("value"), F.col("kafka_value"), is_json_topic=True,
                            is_object=F.col("event.is_object"))
@@ -130,8 +131,9 @@ def approx_distinct_ips_per_day(spark: SparkSession, tables_dir: str, topic: str
 def json_field_type_counts(spark: SparkSession, tables_dir: str, topic: str = EVENTS_TOPIC) -> DataFrame:
     """Events per top-level member name and JSON type (last repeated value)."""
     members = events(spark, tables_dir, None, topic, extra=()).select(
-        *TOPIC_RECORD_ID, F.explode(F.col("event.members")).alias("field", "m"))
-    rows = members.select(*TOPIC_RECORD_ID, "field", F.col("m.type").alias("json_type"))
+        *TOPIC_RECORD_ID, F.explode(all_members(F.col("event"))).alias("m"))
+    rows = members.select(*TOPIC_RECORD_ID, F.col("m.name").alias("field"),
+                          F.col("m.type").alias("json_type"))
     return (distinct_records(rows, TOPIC_RECORD_ID + ["field"])
             .groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("events")))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logsieve.functions.text import utf8_text
 from logsieve.sources.tables import read_table
@@ -38,6 +39,45 @@ def message_text(value: str | Column = "value") -> Column:
     return utf8_text(c)
 
 
+def _groupable(dt: T.DataType) -> bool:
+    if isinstance(dt, T.MapType):
+        return False
+    if isinstance(dt, T.StructType):
+        return all(_groupable(f.dataType) for f in dt.fields)
+    if isinstance(dt, T.ArrayType):
+        return _groupable(dt.elementType)
+    return True
+
+
 def distinct_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Drop replayed deliveries: one row per record id (or ``keys``)."""
-    return df.dropDuplicates(keys or RECORD_ID)
+    """Drop replayed deliveries: one row per record id (or ``keys``).
+
+    A replayed delivery is an exact copy of its record, so every column
+    derived from it is equal too, and ``distinct`` over the derived columns
+    keeps one row per record id.  It runs as a hash aggregate (partial on
+    every task, no sort), where ``dropDuplicates`` needs ``first`` buffers
+    and sorts both sides of the shuffle.  Frames holding maps, which cannot
+    be grouped, fall back to ``dropDuplicates`` on the keys.
+    """
+    keys = keys or RECORD_ID
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"record id columns missing: {missing}")
+    if all(_groupable(f.dataType) for f in df.schema.fields):
+        return df.distinct()
+    return df.dropDuplicates(keys)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-row work at least one task per core.
+
+    A large log is read in far more splits than there are cores, and this is
+    a no-op.  A log in a few big files is read by a few tasks only; spreading
+    it round-robin before expensive per-row parsing lets every core work.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
