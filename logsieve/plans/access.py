@@ -184,3 +184,113 @@ def approx_flow_quantiles_per_api(spark: SparkSession, tables_dir: str,
             .agg(F.count(F.lit(1)).alias("entries"), q.alias("q"))
             .select("api", "entries", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
                     F.col("q")[2].alias("p99")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the input tables; the tests run it on
+# DuckDB and compare the rows with the jobs above.
+
+ACCESS_TEXTS_SQL = r"""
+access_texts AS (
+  SELECT * FROM (SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts, try(decode(value)) AS text
+                 FROM kafka_records WHERE topic = 'access_log')
+  WHERE text IS NOT NULL)"""
+
+ACCESS_ENTRIES_SQL = "WITH " + ACCESS_TEXTS_SQL + r""",
+tokenised AS (
+  SELECT *, regexp_split_to_array(regexp_replace(text, '^[ \t]+|[ \t]+$', '', 'g'), '[ \t]+') AS tok
+  FROM access_texts),
+parsed AS (
+  SELECT kafka_partition, kafka_offset, kafka_ts,
+         CASE WHEN regexp_full_match(tok[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}[0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(tok[1], '%Y-%m-%d%H:%M:%S') END AS local_ts,
+         tok[2] AS api, tok[3] AS user_name,
+         CASE WHEN regexp_full_match(tok[4], '[0-9]+') THEN try_cast(tok[4] AS BIGINT) END AS flow
+  FROM tokenised WHERE len(tok) = 4),
+entries AS (
+  SELECT kafka_partition, kafka_offset, kafka_ts, local_ts, CAST(local_ts AS DATE) AS day,
+         api, user_name, flow
+  FROM parsed WHERE local_ts IS NOT NULL AND flow IS NOT NULL)
+"""
+
+PARSE_ACCESS_ENTRIES_SQL = ACCESS_ENTRIES_SQL + "SELECT * FROM entries"
+
+USER_REQUEST_STATS_SQL = ACCESS_ENTRIES_SQL + r"""
+SELECT user_name, count(*) AS requests, CAST(sum(flow) AS BIGINT) AS total_flow,
+       max(flow) AS max_flow, min(day) AS first_day, max(day) AS last_day
+FROM entries GROUP BY user_name
+"""
+
+USER_DAY_REQUEST_STATS_SQL = ACCESS_ENTRIES_SQL + r"""
+SELECT day, user_name, count(*) AS requests, CAST(sum(flow) AS BIGINT) AS total_flow,
+       count(DISTINCT api) AS apis
+FROM entries GROUP BY day, user_name
+"""
+
+DAY_REQUEST_STATS_SQL = ACCESS_ENTRIES_SQL + r"""
+SELECT day, count(*) AS requests, count(DISTINCT user_name) AS users,
+       count(DISTINCT api) AS apis, CAST(sum(flow) AS BIGINT) AS total_flow
+FROM entries GROUP BY day
+"""
+
+TOP_USERS_BY_FLOW_SQL = ACCESS_ENTRIES_SQL + r"""
+SELECT CAST(row_number() OVER (ORDER BY total_flow DESC, user_name) AS INTEGER) AS rank,
+       user_name, total_flow, requests
+FROM (SELECT user_name, CAST(sum(flow) AS BIGINT) AS total_flow, count(*) AS requests
+      FROM entries GROUP BY user_name)
+ORDER BY rank LIMIT 10
+"""
+
+TOP_USERS_PER_DAY_SQL = ACCESS_ENTRIES_SQL + r"""
+SELECT day, rank, user_name, total_flow, requests FROM (
+  SELECT day, user_name, total_flow, requests,
+         CAST(row_number() OVER (PARTITION BY day ORDER BY total_flow DESC, user_name) AS INTEGER) AS rank
+  FROM (SELECT day, user_name, CAST(sum(flow) AS BIGINT) AS total_flow, count(*) AS requests
+        FROM entries GROUP BY day, user_name))
+WHERE rank <= 3
+"""
+
+TOP_APIS_PER_DAY_SQL = ACCESS_ENTRIES_SQL + r"""
+SELECT day, rank, api, requests, total_flow FROM (
+  SELECT day, api, requests, total_flow,
+         CAST(row_number() OVER (PARTITION BY day ORDER BY requests DESC, api) AS INTEGER) AS rank
+  FROM (SELECT day, api, count(*) AS requests, CAST(sum(flow) AS BIGINT) AS total_flow
+        FROM entries GROUP BY day, api))
+WHERE rank <= 3
+"""
+
+FLOW_ROLLUP_DAY_API_SQL = ACCESS_ENTRIES_SQL + r"""
+SELECT CAST(2 - grouping(day) - grouping(api) AS INTEGER) AS level, day, api,
+       count(*) AS requests, CAST(sum(flow) AS BIGINT) AS total_flow
+FROM entries GROUP BY ROLLUP (day, api)
+"""
+
+CUMULATIVE_USER_FLOW_SQL = ACCESS_ENTRIES_SQL + r"""
+SELECT user_name, day, day_flow,
+       CAST(sum(day_flow) OVER (PARTITION BY user_name ORDER BY day) AS BIGINT) AS running_flow,
+       CAST(row_number() OVER (PARTITION BY user_name ORDER BY day) AS INTEGER) AS active_day_no
+FROM (SELECT user_name, day, CAST(sum(flow) AS BIGINT) AS day_flow FROM entries GROUP BY user_name, day)
+"""
+
+PARSE_LOG_TIMESTAMP_SQL = "WITH " + ACCESS_TEXTS_SQL + r""",
+stamped AS (
+  SELECT kafka_partition, kafka_offset, regexp_extract(text, '^[^ \t]*') AS daystr FROM access_texts),
+parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(daystr, '[0-9]{4}-[0-9]{2}-[0-9]{2}[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 THEN try_strptime(daystr, '%Y-%m-%d%H:%M:%S') END AS local_ts
+  FROM stamped)
+SELECT kafka_partition, kafka_offset, daystr, local_ts,
+       epoch_ms(timezone('Asia/Shanghai', local_ts)) AS epoch_ms
+FROM parsed
+"""
+
+DERIVE_LOG_DAY_SQL = "WITH " + ACCESS_TEXTS_SQL + r""",
+parsed AS (
+  SELECT kafka_partition, kafka_offset,
+         CASE WHEN regexp_full_match(regexp_extract(text, '^[^ \t]*'),
+                                     '[0-9]{4}-[0-9]{2}-[0-9]{2}[0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN CAST(try_strptime(regexp_extract(text, '^[^ \t]*'), '%Y-%m-%d%H:%M:%S') AS DATE)
+         END AS day
+  FROM access_texts)
+SELECT kafka_partition, kafka_offset, day, strftime(day, '%Y-%m-%d') AS day_text FROM parsed
+"""

@@ -116,3 +116,40 @@ def kv_zip_value(spark: SparkSession, tables_dir: str, path: str, key: str) -> s
     lines = kv_zip_lines(entries).where(F.col("key") == F.lit(key))
     row = last_value_per_key(lines, ["path", "entry_index", "line_no"]).select("value").first()
     return None if row is None else row["value"]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the lookup tables; the tests run it on
+# DuckDB and compare the rows with the jobs above.
+
+KV_DIRECTORY_LINES_SQL = r"""
+WITH files AS (SELECT path, string_split_regex(decode(content), '\r\n|\r|\n') AS lines FROM kv_dir_files),
+numbered AS (SELECT path, i AS line_no, lines[i] AS line
+             FROM files, LATERAL (SELECT unnest(range(1, len(lines) + 1)) AS i)),
+parts AS (SELECT path, line_no, string_split(regexp_replace(line, ':+$', ''), ':') AS p FROM numbered),
+kv AS (
+  SELECT path, CAST(line_no AS INTEGER) AS line_no,
+         regexp_replace(p[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS key,
+         regexp_replace(p[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS value
+  FROM parts WHERE len(p) >= 2)
+"""
+
+PARSE_KV_DIRECTORY_SQL = KV_DIRECTORY_LINES_SQL + "SELECT * FROM kv"
+
+LAST_VALUE_PER_LOOKUP_KEY_SQL = KV_DIRECTORY_LINES_SQL + r"""
+SELECT key, value, n_lines FROM (
+  SELECT key, value, count(*) OVER (PARTITION BY key) AS n_lines,
+         row_number() OVER (PARTITION BY key ORDER BY path DESC, line_no DESC) AS pos
+  FROM kv)
+WHERE pos = 1
+"""
+
+LOOKUP_KEY_CONFLICTS_SQL = KV_DIRECTORY_LINES_SQL + r""",
+winners AS (SELECT key, value AS winner FROM (
+  SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY path DESC, line_no DESC) AS pos FROM kv)
+  WHERE pos = 1)
+SELECT k.key, count(DISTINCT value) AS n_values, count(DISTINCT path) AS n_files, w.winner,
+       list_sort(list(DISTINCT value)) AS "values"
+FROM kv k JOIN winners w USING (key)
+GROUP BY k.key, w.winner HAVING count(DISTINCT value) >= 2
+"""

@@ -143,3 +143,87 @@ def hourly_volume(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_if(F.col("value").isNull()).alias("null_values"),
                  F.coalesce(F.sum(F.octet_length("value").cast("long")), F.lit(0)).alias("bytes")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the input tables, one statement per job
+# above; the tests run them on DuckDB and compare the rows with Spark's.
+
+DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM kafka_records"
+
+PROJECT_MESSAGE_VALUE_SQL = r"""
+SELECT DISTINCT kafka_partition, kafka_offset, try(decode(value)) AS value_text
+FROM kafka_records WHERE topic = 'access_log'
+"""
+
+MESSAGE_LENGTH_STATS_SQL = r"""
+WITH r AS (SELECT DISTINCT topic, kafka_partition, kafka_offset,
+                           CAST(octet_length(value) AS BIGINT) AS n FROM kafka_records)
+SELECT topic, kafka_partition, count(*) AS records,
+       count(*) FILTER (WHERE n IS NULL) AS null_values,
+       count(*) FILTER (WHERE n = 0) AS empty_values,
+       min(n) AS min_bytes, max(n) AS max_bytes, CAST(sum(n) AS BIGINT) AS total_bytes,
+       min(kafka_offset) AS min_offset, max(kafka_offset) AS max_offset
+FROM r GROUP BY topic, kafka_partition
+"""
+
+MESSAGES_PER_KEY_SQL = r"""
+WITH r AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, key FROM kafka_records)
+SELECT topic, key, count(*) AS records,
+       count(*) / sum(count(*)) OVER (PARTITION BY topic) AS share,
+       count(DISTINCT kafka_partition) AS partitions
+FROM r GROUP BY topic, key
+"""
+
+HEAVY_HITTER_KEYS_SQL = r"""
+WITH r AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, key FROM kafka_records),
+     c AS (SELECT key, count(*) AS est_records FROM r GROUP BY key)
+SELECT key, est_records FROM c WHERE est_records >= 0.05 * (SELECT count(*) FROM r)
+"""
+
+KEY_SESSIONS_SQL = r"""
+WITH r AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, key, kafka_ts
+           FROM kafka_records WHERE key IS NOT NULL),
+     g AS (SELECT *, CASE WHEN lag(kafka_ts) OVER w IS NULL
+                           OR epoch_us(kafka_ts) - epoch_us(lag(kafka_ts) OVER w) > 1800000000
+                          THEN 1 ELSE 0 END AS opens
+           FROM r WINDOW w AS (PARTITION BY key ORDER BY kafka_ts)),
+     s AS (SELECT *, sum(opens) OVER (PARTITION BY key ORDER BY kafka_ts, opens DESC
+                                      ROWS UNBOUNDED PRECEDING) AS session_no FROM g)
+SELECT key, min(kafka_ts) AS session_start, max(kafka_ts) AS session_end,
+       count(*) AS records, count(DISTINCT topic) AS topics
+FROM s GROUP BY key, session_no
+"""
+
+FLAG_MESSAGES_CONTAINING_SQL = r"""
+SELECT DISTINCT kafka_partition, kafka_offset, try(decode(value)) AS kafka_value
+FROM kafka_records
+WHERE topic = 'access_log' AND contains(try(decode(value)), '404')
+"""
+
+SELECT_FROM_MESSAGE_VIEW_SQL = r"""
+SELECT day FROM (SELECT DISTINCT kafka_partition, kafka_offset, try(decode(value)) AS day
+                 FROM kafka_records WHERE topic = 'access_log')
+WHERE day IS NOT NULL
+"""
+
+HOURLY_MESSAGE_VOLUME_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM kafka_records)
+SELECT topic, to_timestamp(floor(epoch(kafka_ts) / 3600) * 3600) AS hour_start,
+       count(*) AS records, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS bytes
+FROM r GROUP BY 1, 2
+"""
+
+READ_TOPIC_STREAM_SQL = r"""
+SELECT DISTINCT key, value, topic, kafka_partition AS partition, kafka_offset AS "offset",
+       kafka_ts AS "timestamp"
+FROM kafka_records WHERE topic = 'access_log'
+"""
+
+ARCHIVE_ACCESS_MESSAGES_SQL = r"""
+SELECT kafka_partition, kafka_offset, kafka_value
+FROM (SELECT DISTINCT kafka_partition, kafka_offset, try(decode(value)) AS kafka_value
+      FROM kafka_records WHERE topic = 'access_log')
+WHERE kafka_value IS NOT NULL
+"""
