@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.operators.lookups import (key_conflicts, kv_directory_lines, kv_zip_lines,
-                                        last_value_per_key, properties, zip_entries)
+                                        last_value_per_key, properties, property_entries,
+                                        zip_entries)
 from logsieve.session import run_folder
 from logsieve.sinks.tables import write_table
 from logsieve.sources.tables import read_table
@@ -80,6 +81,26 @@ def parse_kv_zip(spark: SparkSession, tables_dir: str, path: str | None = None,
     return kv_zip_lines(entries)
 
 
+def unreadable_lookup_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives that cannot be opened: ``path, error``, one row each."""
+    return (zip_lookup_entries(spark, tables_dir).where(F.col("error").isNotNull())
+            .select("path", "error"))
+
+
+def properties_key_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys set more than once in the same properties file.
+
+    ``path, key, n_entries, n_values, winner``: how often the key appears,
+    how many distinct values it takes and the one a reader ends up with.
+    """
+    entries = property_entries(read_table(spark, tables_dir, PROPERTIES_FILES))
+    return (entries.groupBy("path", "key").agg(
+                F.count(F.lit(1)).alias("n_entries"),
+                F.count_distinct("value").alias("n_values"),
+                F.max_by("value", F.col("entry_no")).alias("winner"))
+            .where(F.col("n_entries") >= 2))
+
+
 # ------------------------------------------------------------------ operands
 
 

@@ -76,6 +76,17 @@ def heavy_hitter_keys(spark: SparkSession, tables_dir: str, share: float = 0.05)
             .where(F.col("est_records") >= F.lit(share) * total))
 
 
+def replayed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay rate per topic and partition: deliveries, distinct records, and
+    records delivered more than once."""
+    per_record = (read_records(spark, tables_dir).groupBy(*RECORD_ID)
+                  .agg(F.count(F.lit(1)).alias("copies")))
+    return per_record.groupBy("topic", "kafka_partition").agg(
+        F.sum("copies").alias("deliveries"),
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("copies") > 1).alias("replayed_records"))
+
+
 def key_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Activity sessions per message key, split at gaps over ``gap_minutes``."""
     recs = distinct_records(

@@ -583,3 +583,31 @@ def test_equal_ciphertext_groups(spark, folder):
             for c, rs in acc.items() if len(rs) >= 2]
     got = [(c, a, b, list(ids)) for c, a, b, ids in rows(secrets.equal_ciphertext_groups(spark, folder))]
     assert sorted(got) == sorted(want)
+
+
+# --------------------------------------------------------- monitoring jobs
+
+def test_replayed_deliveries(spark, folder):
+    copies = Counter((r["topic"], r["kafka_partition"], r["kafka_offset"])
+                     for r in B.table(folder, "kafka_records"))
+    acc = defaultdict(lambda: [0, 0, 0])
+    for (t, p, _), n in copies.items():
+        a = acc[(t, p)]
+        a[0] += n
+        a[1] += 1
+        a[2] += n > 1
+    same(records.replayed_deliveries(spark, folder), [(*k, *v) for k, v in acc.items()])
+
+
+def test_unreadable_lookup_archives(spark, folder):
+    _, bad = B.kv_zip(folder)
+    assert sorted(r.path for r in lookups.unreadable_lookup_archives(spark, folder).collect()) == sorted(bad)
+
+
+def test_properties_key_overrides(spark, folder):
+    acc = defaultdict(list)
+    for f in B.table(folder, "props_files"):
+        for k, v in B.load_properties(f["content"]):
+            acc[(f["path"], k)].append(v)
+    want = [(p, k, len(vs), len(set(vs)), vs[-1]) for (p, k), vs in acc.items() if len(vs) >= 2]
+    same(lookups.properties_key_overrides(spark, folder), want)
