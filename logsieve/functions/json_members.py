@@ -161,7 +161,10 @@ def event_parser(names: Iterable[str] | None = None):
             out[_text_field(n)] = literals
         return pd.DataFrame(out)
 
-    return parse_event
+    # The parser is deterministic, but marking it otherwise keeps the
+    # optimizer from copying it into filters pushed below a repartition,
+    # which would parse every message twice.
+    return parse_event.asNondeterministic()
 
 
 def parse_event(text: Column, names: Iterable[str] | None = None) -> Column:

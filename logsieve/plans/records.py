@@ -17,7 +17,7 @@ from logsieve.session import run_folder
 from logsieve.sinks.tables import write_table
 from logsieve.sources.records import (ACCESS_TOPIC, EVENTS_TOPIC, RECORD_ID, TOPIC_RECORD_ID,
                                       distinct_records, message_text, read_records,
-                                      topic_records)
+                                      spread, topic_records)
 from logsieve.functions.json_members import parse_event
 
 
@@ -54,10 +54,13 @@ def message_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def messages_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per topic and key (null key included) and the key's share."""
     recs = distinct_records(read_records(spark, tables_dir).select(*RECORD_ID, "key"))
-    per_key = recs.groupBy("topic", "key").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct("kafka_partition").alias("partitions"))
-    per_topic = recs.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_records"))
+    per_partition = recs.groupBy("topic", "key", "kafka_partition").agg(
+        F.count(F.lit(1)).alias("n"))
+    per_key = per_partition.groupBy("topic", "key").agg(
+        F.sum("n").alias("records"), F.count(F.lit(1)).alias("partitions")).checkpoint()
+    # Topic totals come from the saved per-key counts, so the record scan and
+    # its de-duplication run once; the totals are one row per topic.
+    per_topic = per_key.groupBy("topic").agg(F.sum("records").alias("topic_records"))
     return (per_key.join(per_topic, "topic")
             .select("topic", "key", "records",
                     (F.col("records") / F.col("topic_records")).alias("share"),
@@ -71,9 +74,9 @@ def heavy_hitter_keys(spark: SparkSession, tables_dir: str, share: float = 0.05)
     hot key costs no more than a cold one.
     """
     recs = distinct_records(read_records(spark, tables_dir).select(*RECORD_ID, "key"))
-    total = recs.select(F.count(F.lit(1))).scalar()
-    return (recs.groupBy("key").agg(F.count(F.lit(1)).alias("est_records"))
-            .where(F.col("est_records") >= F.lit(share) * total))
+    per_key = recs.groupBy("key").agg(F.count(F.lit(1)).alias("est_records")).checkpoint()
+    total = per_key.select(F.sum("est_records")).scalar()
+    return per_key.where(F.col("est_records") >= F.lit(share) * total)
 
 
 def replayed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +102,7 @@ def quarantine_verdicts(spark: SparkSession, tables_dir: str,
                         json_topics: tuple[str, ...] = (EVENTS_TOPIC,),
                         max_bytes: int = 65536) -> DataFrame:
     """Every record with its reject reason (null when accepted) and raw value."""
-    recs = read_records(spark, tables_dir)
+    recs = spread(read_records(spark, tables_dir).select(*RECORD_ID, "value"))
     text = message_text()
     is_json = F.col("topic").isin(list(json_topics)) if json_topics else F.lit(False)
     # Only JSON-topic messages within the byte limit go through the parser.
