@@ -82,20 +82,17 @@ def _clean(s: str) -> str:
     return _SURROGATE.sub("\ufffd", s)
 
 
+_KIND = {str: "string", _Number: "number", bool: "boolean", type(None): "null",
+         _Object: "object", list: "array"}
+
+
 def _typed(value) -> tuple[str, str | None]:
-    if value is None:
-        return "null", None
-    if value is True:
-        return "boolean", "true"
-    if value is False:
-        return "boolean", "false"
-    if isinstance(value, _Number):
-        return "number", str(value)
-    if isinstance(value, str):
-        return "string", value
-    if isinstance(value, _Object):
-        return "object", None
-    return "array", None
+    kind = _KIND[type(value)]
+    if kind == "boolean":
+        return kind, "true" if value else "false"
+    if kind in ("string", "number"):
+        return kind, str(value)
+    return kind, None
 
 
 def parse_members(text: str | None, names: frozenset[str] | None,
@@ -133,7 +130,6 @@ def event_parser(names: Iterable[str] | None = None):
     members (the routing rules read three).
     """
     wanted = None if names is None else tuple(dict.fromkeys(names))
-    wanted_set = None if wanted is None else frozenset(wanted)
 
     @F.pandas_udf(parsed_event_type(wanted))
     def parse_event(texts: pd.Series) -> pd.DataFrame:
@@ -147,18 +143,44 @@ def event_parser(names: Iterable[str] | None = None):
                 all_names.append(list(members) if ok else None)
                 all_types.append([m["type"] for m in members.values()] if ok else None)
             return pd.DataFrame({"is_object": flags, "names": all_names, "types": all_types})
-        cols = {n: ([], []) for n in wanted}
+        wanted_set = frozenset(wanted)
+        kinds = {n: [] for n in wanted}
+        literals = {n: [] for n in wanted}
         for t in texts:
-            ok, members = parse_members(t, wanted_set, decoder)
-            flags.append(ok)
-            for n, (kinds, literals) in cols.items():
-                m = members.get(n) if ok else None
-                kinds.append(None if m is None else m["type"])
-                literals.append(None if m is None else m["text"])
+            doc = None
+            if t is not None:
+                try:
+                    doc = decoder.decode(t)
+                except (ValueError, RecursionError):
+                    doc = None
+            if type(doc) is not _Object:
+                flags.append(False)
+                for n in wanted:
+                    kinds[n].append(None)
+                    literals[n].append(None)
+                continue
+            flags.append(True)
+            escaped = "\\u" in t
+            found = {}
+            for name, value in doc:  # later pairs overwrite earlier ones
+                if escaped:
+                    name = _clean(name)
+                if name in wanted_set:
+                    found[name] = value
+            for n in wanted:
+                if n not in found:
+                    kinds[n].append(None)
+                    literals[n].append(None)
+                    continue
+                kind, literal = _typed(found[n])
+                if escaped and literal is not None:
+                    literal = _clean(literal)
+                kinds[n].append(kind)
+                literals[n].append(literal)
         out = {"is_object": flags}
-        for n, (kinds, literals) in cols.items():
-            out[_type_field(n)] = kinds
-            out[_text_field(n)] = literals
+        for n in wanted:
+            out[_type_field(n)] = kinds[n]
+            out[_text_field(n)] = literals[n]
         return pd.DataFrame(out)
 
     # The parser is deterministic, but marking it otherwise keeps the
