@@ -170,7 +170,15 @@ def route_status_ip_age_zip_lookup(spark: SparkSession, tables_dir: str, status:
 
 def routing_service(spark: SparkSession, records: DataFrame, rules: Sequence[Rule],
                     root: str, seconds: int = 50, topic: str = EVENTS_TOPIC) -> StreamingQuery:
-    """Long-running routing on a processing-time trigger."""
+    """Long-running routing on a processing-time trigger (50 s by default;
+    use 1 s for the single status rule)."""
+    return start_routing(records, rules, JobFolders(root), every(seconds), topic)
+
+
+def status_service(spark: SparkSession, records: DataFrame, root: str, status: str = "404",
+                   seconds: int = 1, topic: str = EVENTS_TOPIC) -> StreamingQuery:
+    """Long-running single-rule routing of STATUS strings, every second."""
+    rules = [Rule("status", "STATUS", STRING, trimmed(status))]
     return start_routing(records, rules, JobFolders(root), every(seconds), topic)
 
 
@@ -203,6 +211,12 @@ def start_archive(records: DataFrame, folders: JobFolders, trigger: dict,
     return _start(msgs, folders, trigger, batch=write)
 
 
+def archive_service(spark: SparkSession, records: DataFrame, root: str, seconds: int = 10,
+                    topic: str = ACCESS_TOPIC) -> StreamingQuery:
+    """Long-running archive of the access topic, every ten seconds."""
+    return start_archive(records, JobFolders(root), every(seconds), topic)
+
+
 def archive_access_messages(spark: SparkSession, tables_dir: str, topic: str = ACCESS_TOPIC,
                             root: str | None = None,
                             source: DataFrame | None = None) -> DataFrame:
