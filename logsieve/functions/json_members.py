@@ -230,3 +230,8 @@ def text_form(event: Column, name: str) -> Column:
 # Executors run this module's parser; ship it with the UDF so that they do
 # not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def with_event(df, text_col: str, names: Iterable[str] | None, out_col: str = "event"):
+    """Add the parsed event struct of ``text_col`` as ``out_col``."""
+    return df.withColumn(out_col, parse_event(F.col(text_col), names))

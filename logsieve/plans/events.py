@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.functions.json_members import (all_members, member_text, member_type,
-                                             parse_event, string_member)
+                                             string_member, with_event)
 from logsieve.functions.stamps import floor_div, utc_day, utc_hour_start, utc_text_instant
 from logsieve.operators.quarantine import reject_reason
 from logsieve.operators.rules import STRING, TEXT, Rule, trimmed
@@ -33,7 +33,7 @@ def event_frame(records: DataFrame, names: Sequence[str] | None,
     text = message_text()
     narrow = spread(records.select(*TOPIC_RECORD_ID, *extra, "value"))
     base = narrow.select(*TOPIC_RECORD_ID, *extra, "value", text.alias("kafka_value"))
-    parsed = base.withColumn("event", parse_event(F.col("kafka_value"), names))
+    parsed = with_event(base, "kafka_value", names)
     reason = reject_reason(F.col("value"), F.col("kafka_value"), is_json_topic=True,
                            is_object=F.col("event.is_object"))
     out = parsed.withColumn("reject_reason", reason)

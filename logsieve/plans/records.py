@@ -18,7 +18,7 @@ from logsieve.sinks.tables import write_table
 from logsieve.sources.records import (ACCESS_TOPIC, EVENTS_TOPIC, RECORD_ID, TOPIC_RECORD_ID,
                                       distinct_records, message_text, read_records,
                                       spread, topic_records)
-from logsieve.functions.json_members import parse_event
+from logsieve.functions.json_members import with_event
 
 
 def project_message_value(spark: SparkSession, tables_dir: str, topic: str = ACCESS_TOPIC) -> DataFrame:
@@ -103,13 +103,15 @@ def quarantine_verdicts(spark: SparkSession, tables_dir: str,
                         max_bytes: int = 65536) -> DataFrame:
     """Every record with its reject reason (null when accepted) and raw value."""
     recs = spread(read_records(spark, tables_dir).select(*RECORD_ID, "value"))
-    text = message_text()
     is_json = F.col("topic").isin(list(json_topics)) if json_topics else F.lit(False)
+    texts = recs.select(*RECORD_ID, "value", message_text().alias("text"))
     # Only JSON-topic messages within the byte limit go through the parser.
-    parsed = parse_event(F.when(is_json & (F.octet_length("value") <= max_bytes), text), names=())
-    reason = reject_reason(F.col("value"), text, is_json_topic=is_json,
-                           is_object=parsed["is_object"], max_bytes=max_bytes)
-    return distinct_records(recs.select(*RECORD_ID, "value", reason.alias("reject_reason")))
+    parsed = with_event(texts.withColumn(
+        "json_text", F.when(is_json & (F.octet_length("value") <= max_bytes), F.col("text"))),
+        "json_text", (), "parsed")
+    reason = reject_reason(F.col("value"), F.col("text"), is_json_topic=is_json,
+                           is_object=F.col("parsed.is_object"), max_bytes=max_bytes)
+    return distinct_records(parsed.select(*RECORD_ID, "value", reason.alias("reject_reason")))
 
 
 def quarantine_invalid_messages(spark: SparkSession, tables_dir: str,
