@@ -53,9 +53,6 @@ def parsed_event_type(names: Iterable[str] | None) -> T.StructType:
     return T.StructType(fields)
 
 
-JSON_TYPES = ("string", "number", "boolean", "null", "object", "array")
-
-
 class _Object(list):
     """A parsed JSON object as its (name, value) pairs in document order."""
 

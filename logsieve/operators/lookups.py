@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsieve.functions.text import LINE_BREAK, control_trim, utf8_replaced
+from logsieve.functions.text import control_trim, lines, utf8_replaced
 
 # ---------------------------------------------------------------- key:value
 
@@ -39,7 +39,7 @@ def kv_lines(files: DataFrame, text: Column, keys: list[str], trim: bool) -> Dat
     ``keys`` are carried along (path, entry columns).  Lines with fewer than
     two parts give no row; parts after the second are ignored.
     """
-    exploded = files.select(*keys, F.posexplode(F.split(text, LINE_BREAK)).alias("pos", "line"))
+    exploded = files.select(*keys, F.posexplode(lines(text)).alias("pos", "line"))
     parts = _kv_parts(F.col("line"))
     key, value = F.get(parts, 0), F.get(parts, 1)
     if trim:
@@ -118,7 +118,7 @@ def _logical_lines(physical: Column) -> Column:
         return F.when(acc["cont"] & (acc["cur"] != ""), F.array_append(acc["done"], acc["cur"])) \
             .otherwise(acc["done"])
 
-    return F.aggregate(F.split(physical, LINE_BREAK), init, step, finish)
+    return F.aggregate(lines(physical), init, step, finish)
 
 
 def _unescape(s: Column) -> Column:

@@ -7,12 +7,9 @@ labelled, never dropped silently and never allowed to fail the batch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logsieve.functions.json_members import parse_event
 
 NULL_VALUE = "null_value"
 NOT_UTF8 = "not_utf8"
@@ -35,13 +32,3 @@ def reject_reason(value: Column, text: Column, *, is_json_topic: Column | bool,
         reason = reason.when(json_topic & ~F.coalesce(is_object, F.lit(False)),
                              F.lit(NOT_JSON_OBJECT))
     return reason
-
-
-def json_topic_flag(topic: Column, json_topics: Sequence[str]) -> Column:
-    return topic.isin(list(json_topics)) if json_topics else F.lit(False)
-
-
-def event_verdict(text: Column, names: Sequence[str] | None, parse_when: Column | None = None) -> Column:
-    """Parsed event struct, computed only for rows where ``parse_when`` holds."""
-    parsed = parse_event(text, names)
-    return parsed if parse_when is None else F.when(parse_when, parsed)

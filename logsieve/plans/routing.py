@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from logsieve.operators.rules import STRING, Rule, fan_out, flagship_rules, rule_fields
 from logsieve.plans.events import event_frame, events
-from logsieve.plans.lookups import (AGE_ZIP, IP_FILE, kv_directory_value, kv_zip_value,
-                                    properties_value)
+from logsieve.plans.lookups import IP_FILE, kv_directory_value, kv_zip_value, properties_value
 from logsieve.session import run_folder
 from logsieve.sinks.tables import overwrite_partitions, write_table
 from logsieve.sources.records import (EVENTS_TOPIC, TOPIC_RECORD_ID, distinct_records,
@@ -25,7 +24,6 @@ from logsieve.sources.records import (EVENTS_TOPIC, TOPIC_RECORD_ID, distinct_re
 ROUTED_KEY = TOPIC_RECORD_ID + ["rule_id"]
 ROUTED_COLUMNS = ["kafka_partition", "kafka_offset", "rule_id", "kafka_value"]
 ROUTED_SCHEMA = "kafka_partition int, kafka_offset bigint, rule_id string, kafka_value string"
-RULE_IDS = ("status", "ip", "age")
 
 
 def status_ip_rules(spark: SparkSession, tables_dir: str, status: str = "404",

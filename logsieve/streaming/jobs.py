@@ -33,11 +33,11 @@ from logsieve.operators.access import stamp_columns
 from logsieve.operators.rules import STRING, Rule, fan_out, rule_fields, trimmed
 from logsieve.plans.access import entries_of
 from logsieve.plans.events import approx_distinct, event_frame, event_instant
-from logsieve.plans.lookups import IP_FILE
+from logsieve.plans.lookups import AGE_ZIP, IP_FILE
 from logsieve.plans.records import hourly_volume
 from logsieve.plans.routing import (ROUTED_COLUMNS, ROUTED_SCHEMA, status_ip_age_rules,
                                     status_ip_rules)
-from logsieve.sinks.tables import write_batch
+from logsieve.sinks.tables import read_batches, write_batch
 from logsieve.sources.records import (ACCESS_TOPIC, EVENTS_TOPIC, RECORD_ID, TOPIC_RECORD_ID,
                                       message_text)
 from logsieve.sources.stream import table_stream
@@ -54,14 +54,6 @@ def distinct_stream(records: DataFrame, topic: str | None) -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of all ``batch_id=N`` folders under ``path`` (empty when none)."""
-    try:
-        return spark.read.schema(schema + ", batch_id bigint").parquet(path).drop("batch_id")
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], schema)
-
-
 def read_latest(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """Newest row per key over the ``batch_id=N`` folders of an update stream."""
     try:
@@ -156,7 +148,7 @@ def route_status_ip_age_messages(spark: SparkSession, tables_dir: str, status: s
 
 def route_status_ip_age_zip_lookup(spark: SparkSession, tables_dir: str, status: str = "404",
                                    ip_path: str = IP_FILE,
-                                   age_zip: str = "file:/data/lookup/zip/age_nested.zip",
+                                   age_zip: str = AGE_ZIP,
                                    topic: str = EVENTS_TOPIC, root: str | None = None,
                                    source: DataFrame | None = None) -> DataFrame:
     """The flagship routing with the age operand read from a ZIP archive.
