@@ -183,7 +183,7 @@ def approx_flow_quantiles_per_api(spark: SparkSession, tables_dir: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the input tables; the tests run it on
+# Equivalent SQL (DuckDB dialect) over the input tables; the tests run it on
 # DuckDB and compare the rows with the jobs above.
 
 ACCESS_TEXTS_SQL = r"""

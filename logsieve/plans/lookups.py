@@ -140,7 +140,7 @@ def kv_zip_value(spark: SparkSession, tables_dir: str, path: str, key: str) -> s
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the lookup tables; the tests run it on
+# Equivalent SQL (DuckDB dialect) over the lookup tables; the tests run it on
 # DuckDB and compare the rows with the jobs above.
 
 KV_DIRECTORY_LINES_SQL = r"""

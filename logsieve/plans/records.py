@@ -162,7 +162,7 @@ def hourly_volume(records: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the input tables, one statement per job
+# Equivalent SQL (DuckDB dialect) over the input tables, one statement per job
 # above; the tests run them on DuckDB and compare the rows with Spark's.
 
 DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM kafka_records"

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, run by DuckDB over the same tables."""
+"""Jobs against their equivalent SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -78,7 +78,7 @@ def duck_rows(folder, sql):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder_name", ["sf01", "odd"])
-def test_job_equals_reference_sql(spark, request, name, folder_name):
+def test_job_equals_equivalent_sql(spark, request, name, folder_name):
     folder = request.getfixturevalue(folder_name)
     job, sql = CASES[name]
     got, want = spark_rows(job(spark, folder)), duck_rows(folder, sql)
