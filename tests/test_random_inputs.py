@@ -49,7 +49,7 @@ def test_properties_files_match_model(spark, scratch):
     assert got == want, (list(want - got)[:3], list(got - want)[:3])
 
 
-KV_PIECES = ["age", "Age", ":", "::", " ", "\t", "18", "x", "﻿", "名前", "\x00", "a b"]
+KV_PIECES = ["age", "Age", ":", "::", " ", "\t", "18", "x", "\ufeff", "\u540d\u524d", "\x00", "a b"]
 
 
 def test_kv_lines_match_model(spark, scratch):
@@ -65,8 +65,8 @@ def test_kv_lines_match_model(spark, scratch):
 
 
 ACCESS_PIECES = ["2026-03-0108:00:00", "2026-02-3010:00:00", "20260301", "2026-03-01 08:00:00",
-                 "search", "u_é", "u_é", "12", "0", "-3", "99999999999999999999",
-                 "9223372036854775807", "9223372036854775808", "404", "+7", "１２"]
+                 "search", "u_\u00e9", "u_e\u0301", "12", "0", "-3", "99999999999999999999",
+                 "9223372036854775807", "9223372036854775808", "404", "+7", "\uff11\uff12"]
 
 
 def test_access_lines_match_model(spark, scratch):
