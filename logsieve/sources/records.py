@@ -69,15 +69,16 @@ def distinct_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give per-row work at least one task per core.
+    """Give per-row work one task per core when the scan leaves most idle.
 
     A large log is read in far more splits than there are cores, and this is
-    a no-op.  A log in a few big files is read by a few tasks only; spreading
-    it round-robin before expensive per-row parsing lets every core work.
+    a no-op.  A log in a few big files is read by a few tasks only; when they
+    would keep less than half of the cores busy, spreading the rows
+    round-robin before expensive per-row parsing costs less than it saves.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if 2 * df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
