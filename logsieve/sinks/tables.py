@@ -60,6 +60,8 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list
     if current is None:
         overwrite_partitions(updates, path, partition_by)
         return
+    # The updates feed three branches below; compute them once.
+    updates = updates.checkpoint(eager=True)
     touched = updates.select(*partition_by).distinct()
     kept = (current.join(touched, partition_by, "left_semi")
             .join(updates.select(*keys), keys, "left_anti"))
