@@ -149,44 +149,46 @@ def backfill_routed_messages(spark: SparkSession, tables_dir: str, from_offset:
     quarantine = quarantine or run_folder(spark, "routed_backfill_quarantine")
     rules = status_ip_age_rules(spark, tables_dir, status, ip_path)
 
-    offset = F.col("kafka_offset")
-    in_range = offset >= F.lit(from_offset)
-    if to_offset is not None:
-        in_range = in_range & (offset < F.lit(to_offset))
-    recs = topic_records(read_records(spark, tables_dir), topic).where(in_range)
-    frame = event_frame(recs, rule_fields(rules), extra=())
-
-    rejects = distinct_records(frame.where(F.col("reject_reason").isNotNull())
-                               .select(*TOPIC_RECORD_ID, "reject_reason", "kafka_value"),
-                               TOPIC_RECORD_ID)
-    write_table(rejects, quarantine, mode="overwrite")
+    def in_range(df: DataFrame) -> F.Column:
+        cond = df["kafka_offset"] >= F.lit(from_offset)
+        return cond if to_offset is None else cond & (df["kafka_offset"] < F.lit(to_offset))
 
-    block = F.floor(F.col("kafka_offset") / F.lit(OFFSET_BLOCK)).cast("long").alias("offset_block")
-    fresh = route(frame.where(F.col("reject_reason").isNull()), rules).select("*", block)
-    parts = ["kafka_partition", "offset_block"]
+    recs = topic_records(read_records(spark, tables_dir), topic)
+    # The parsed range feeds the quarantine and the routed rows: keep it
+    # between the two writes instead of parsing twice.
+    frame = event_frame(recs.where(in_range(recs)), rule_fields(rules), extra=()).persist()
     try:
-        current = spark.read.parquet(target)
-    except Exception:  # first run: no table yet
-        current = None
-    if current is None:
-        overwrite_partitions(fresh, target, parts)
-    else:
-        lo = F.lit(from_offset)
-        outside = current.where(~((F.col("kafka_offset") >= lo) & (
-            F.col("kafka_offset") < F.lit(to_offset) if to_offset is not None else F.lit(True))))
-        # Blocks the range can touch in any partition.
-        hi_block = (F.lit(to_offset - 1) if to_offset is not None else F.lit(2**62)) / F.lit(OFFSET_BLOCK)
-        touched = F.col("offset_block").between(F.lit(from_offset // OFFSET_BLOCK), F.floor(hi_block))
-        kept = outside.where(touched).select(*ROUTED_COLUMNS, "offset_block")
-        merged = kept.unionByName(fresh).checkpoint(eager=True)
-        # Touched partitions left with no row cannot be replaced by a dynamic
-        # overwrite; empty them one by one (one row per kafka partition and
-        # block, so the list is small).
-        emptied = (current.where(touched).select(*parts).distinct()
-                   .join(merged.select(*parts).distinct(), parts, "left_anti").collect())
-        overwrite_partitions(merged, target, parts)
-        for p in emptied:
-            (spark.createDataFrame([], current.select(*ROUTED_COLUMNS).schema)
-             .write.mode("overwrite")
-             .parquet(f"{target}/kafka_partition={p[0]}/offset_block={p[1]}"))
+        rejects = distinct_records(frame.where(F.col("reject_reason").isNotNull())
+                                   .select(*TOPIC_RECORD_ID, "reject_reason", "kafka_value"),
+                                   TOPIC_RECORD_ID)
+        write_table(rejects, quarantine, mode="overwrite")
+
+        block = F.floor(F.col("kafka_offset") / F.lit(OFFSET_BLOCK)).cast("long").alias("offset_block")
+        fresh = route(frame.where(F.col("reject_reason").isNull()), rules).select("*", block)
+        parts = ["kafka_partition", "offset_block"]
+        try:
+            current = spark.read.parquet(target)
+        except Exception:  # first run: no table yet
+            current = None
+        if current is None:
+            overwrite_partitions(fresh, target, parts)
+        else:
+            # Blocks the range can touch, in every kafka partition.
+            last = (to_offset - 1) if to_offset is not None else 2**62
+            touched = F.col("offset_block").between(from_offset // OFFSET_BLOCK, last // OFFSET_BLOCK)
+            kept = (current.where(touched & ~in_range(current))
+                    .select(*ROUTED_COLUMNS, "offset_block"))
+            merged = kept.unionByName(fresh).checkpoint(eager=True)
+            # Touched partitions left with no row cannot be replaced by a
+            # dynamic overwrite; empty them one by one (one row per kafka
+            # partition and block, so the list is small).
+            emptied = (current.where(touched).select(*parts).distinct()
+                       .join(merged.select(*parts).distinct(), parts, "left_anti").collect())
+            overwrite_partitions(merged, target, parts)
+            for p in emptied:
+                (spark.createDataFrame([], current.select(*ROUTED_COLUMNS).schema)
+                 .write.mode("overwrite")
+                 .parquet(f"{target}/kafka_partition={p[0]}/offset_block={p[1]}"))
+    finally:
+        frame.unpersist()
     return spark.read.parquet(target).select(*ROUTED_COLUMNS)

@@ -611,3 +611,13 @@ def test_properties_key_overrides(spark, folder):
             acc[(f["path"], k)].append(v)
     want = [(p, k, len(vs), len(set(vs)), vs[-1]) for (p, k), vs in acc.items() if len(vs) >= 2]
     same(lookups.properties_key_overrides(spark, folder), want)
+
+
+def test_backfill_replaces_stale_rows_in_range_only(spark, sf01, scratch):
+    target = f"{scratch}/routed"
+    routing.backfill_routed_messages(spark, sf01, target=target, status="200")
+    got = routing.backfill_routed_messages(spark, sf01, 3, 40, target=target, status="404")
+    old, new = B.flagship(sf01, status="200"), B.flagship(sf01, status="404")
+    want = [r for r in old if not 3 <= r[1] < 40] + [r for r in new if 3 <= r[1] < 40]
+    same(got, want)
+    assert any(r[2] == "status" and 3 <= r[1] < 40 for r in old)
