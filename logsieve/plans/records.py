@@ -102,16 +102,17 @@ def quarantine_verdicts(spark: SparkSession, tables_dir: str,
                         json_topics: tuple[str, ...] = (EVENTS_TOPIC,),
                         max_bytes: int = 65536) -> DataFrame:
     """Every record with its reject reason (null when accepted) and raw value."""
-    recs = spread(read_records(spark, tables_dir).select(*RECORD_ID, "value"))
+    recs = spread(read_records(spark, tables_dir).select(*RECORD_ID, "kafka_ts", "value"))
     is_json = F.col("topic").isin(list(json_topics)) if json_topics else F.lit(False)
-    texts = recs.select(*RECORD_ID, "value", message_text().alias("text"))
+    texts = recs.select(*RECORD_ID, "kafka_ts", "value", message_text().alias("text"))
     # Only JSON-topic messages within the byte limit go through the parser.
     parsed = with_event(texts.withColumn(
         "json_text", F.when(is_json & (F.octet_length("value") <= max_bytes), F.col("text"))),
         "json_text", (), "parsed")
     reason = reject_reason(F.col("value"), F.col("text"), is_json_topic=is_json,
                            is_object=F.col("parsed.is_object"), max_bytes=max_bytes)
-    return distinct_records(parsed.select(*RECORD_ID, "value", reason.alias("reject_reason")))
+    return distinct_records(parsed.select(*RECORD_ID, "kafka_ts", "value",
+                                          reason.alias("reject_reason")))
 
 
 def quarantine_invalid_messages(spark: SparkSession, tables_dir: str,
@@ -132,6 +133,15 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records")))
 
 
+def quarantine_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records per topic, reason and UTC hour of arrival, to see when
+    bad input started."""
+    v = quarantine_verdicts(spark, tables_dir).where(F.col("reject_reason").isNotNull())
+    return (v.groupBy("topic", "reject_reason",
+                      utc_hour_start(F.col("kafka_ts")).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
 def flag_messages_containing(spark: SparkSession, tables_dir: str, topic: str = ACCESS_TOPIC,
                              needle: str = "404") -> DataFrame:
     """Messages whose text contains ``needle`` anywhere (case-sensitive)."""

@@ -62,6 +62,14 @@ def route_status_ip_age_batch(spark: SparkSession, tables_dir: str, status: str
                            topic)
 
 
+def route_counts_per_partition(spark: SparkSession, tables_dir: str, status: str = "404",
+                               ip_path: str = IP_FILE, topic: str = EVENTS_TOPIC) -> DataFrame:
+    """Flagship rows per kafka partition and rule, to spot a producer partition
+    sending most of the matches."""
+    routed = route_status_ip_age_batch(spark, tables_dir, status, ip_path, topic)
+    return routed.groupBy("kafka_partition", "rule_id").agg(F.count(F.lit(1)).alias("matches"))
+
+
 def match_ip_lookup(spark: SparkSession, tables_dir: str, path: str = IP_FILE,
                     topic: str = EVENTS_TOPIC) -> DataFrame:
     """Events whose ip is the JSON string stored under key ``ip`` in ``path``."""

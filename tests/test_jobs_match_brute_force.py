@@ -621,3 +621,14 @@ def test_backfill_replaces_stale_rows_in_range_only(spark, sf01, scratch):
     want = [r for r in old if not 3 <= r[1] < 40] + [r for r in new if 3 <= r[1] < 40]
     same(got, want)
     assert any(r[2] == "status" and 3 <= r[1] < 40 for r in old)
+
+
+def test_quarantine_by_hour(spark, folder):
+    want = Counter((r["topic"], _verdict(r), B.micros(B.utc_hour(r["kafka_ts"])))
+                   for r in B.distinct(folder) if _verdict(r) is not None)
+    same(records.quarantine_by_hour(spark, folder), [(*k, n) for k, n in want.items()])
+
+
+def test_route_counts_per_partition(spark, folder):
+    want = Counter((p, rid) for p, _, rid, _ in B.flagship(folder))
+    same(routing.route_counts_per_partition(spark, folder), [(*k, n) for k, n in want.items()])
