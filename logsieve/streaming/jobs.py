@@ -47,11 +47,20 @@ QUARANTINE_SCHEMA = ("kafka_partition int, kafka_offset bigint, reject_reason st
                      "kafka_value string, value binary")
 
 
-def distinct_stream(records: DataFrame, topic: str | None) -> DataFrame:
-    """Records of ``topic`` (all topics when None), each record id once."""
+def distinct_stream(records: DataFrame, topic: str | None, max_delay: str | None = None) -> DataFrame:
+    """Records of ``topic`` (all topics when None), each record id once.
+
+    By default every record id seen is kept as state, so a copy is dropped
+    however late it comes and no late original is lost.  A service whose
+    records are never later than ``max_delay`` (e.g. ``"6 hours"``) can bound
+    that state: copies share their record time, so ids are forgotten once the
+    watermark passes them, and records later than ``max_delay`` are dropped.
+    """
     if topic is not None:
         records = records.where(F.col("topic") == F.lit(topic))
-    return records.dropDuplicates(RECORD_ID)
+    if max_delay is None:
+        return records.dropDuplicates(RECORD_ID)
+    return records.withWatermark("kafka_ts", max_delay).dropDuplicatesWithinWatermark(RECORD_ID)
 
 
 def read_latest(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
@@ -80,13 +89,14 @@ def _start(df: DataFrame, folders: JobFolders, trigger: dict, *, mode: str = "ap
 
 def start_routing(records: DataFrame, rules: Sequence[Rule], folders: JobFolders,
                   trigger: dict, topic: str = EVENTS_TOPIC,
-                  table: str = "routed") -> StreamingQuery:
+                  table: str = "routed", max_delay: str | None = None) -> StreamingQuery:
     """Route events into ``table`` once per matching rule; quarantine the rest.
 
     Lookup operands are already literals in ``rules``: they were read once,
-    before the stream started.
+    before the stream started.  ``max_delay`` bounds the de-duplication
+    state (see ``distinct_stream``).
     """
-    frame = event_frame(distinct_stream(records, topic), rule_fields(rules), extra=(),
+    frame = event_frame(distinct_stream(records, topic, max_delay), rule_fields(rules), extra=(),
                         keep_value=True)
     routed_path, quarantine_path = folders.table(table), folders.table("quarantine")
 
@@ -161,10 +171,12 @@ def route_status_ip_age_zip_lookup(spark: SparkSession, tables_dir: str, status:
 
 
 def routing_service(spark: SparkSession, records: DataFrame, rules: Sequence[Rule],
-                    root: str, seconds: int = 50, topic: str = EVENTS_TOPIC) -> StreamingQuery:
+                    root: str, seconds: int = 50, topic: str = EVENTS_TOPIC,
+                    max_delay: str | None = None) -> StreamingQuery:
     """Long-running routing on a processing-time trigger (50 s by default;
     use 1 s for the single status rule)."""
-    return start_routing(records, rules, JobFolders(root), every(seconds), topic)
+    return start_routing(records, rules, JobFolders(root), every(seconds), topic,
+                         max_delay=max_delay)
 
 
 def status_service(spark: SparkSession, records: DataFrame, root: str, status: str = "404",
@@ -180,9 +192,10 @@ ARCHIVE_SCHEMA = "kafka_partition int, kafka_offset bigint, kafka_value string"
 
 
 def start_archive(records: DataFrame, folders: JobFolders, trigger: dict,
-                  topic: str = ACCESS_TOPIC, table: str = "kafka_to_spark") -> StreamingQuery:
+                  topic: str = ACCESS_TOPIC, table: str = "kafka_to_spark",
+                  max_delay: str | None = None) -> StreamingQuery:
     """Archive every usable message of ``topic`` unchanged; set aside null / non-UTF-8."""
-    msgs = distinct_stream(records, topic).select(
+    msgs = distinct_stream(records, topic, max_delay).select(
         *TOPIC_RECORD_ID, "value", message_text().alias("kafka_value"))
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(F.col("kafka_value").isNull(), F.lit("not_utf8")))

@@ -99,3 +99,12 @@ def test_routing_resumes_after_stop_and_replay(spark, sf01, scratch):
     assert got == want
     quarantined = jobs.read_batches(spark, folders.table("quarantine"), jobs.QUARANTINE_SCHEMA)
     assert quarantined.count() == len(B.distinct(sf01, "api_events")) - len(B.events(sf01))
+
+
+def test_bounded_dedup_state_drops_copies_within_delay(spark, sf01, landed, scratch):
+    folders = JobFolders(f"{scratch}/bounded")
+    rules = routing.status_ip_age_rules(spark, sf01)
+    wait(jobs.start_routing(source(spark, landed), rules, folders, DRAIN, max_delay="7 days"))
+    out = jobs.read_batches(spark, folders.table("routed"), routing.ROUTED_SCHEMA)
+    got = keyed(out, ["kafka_partition", "kafka_offset", "rule_id", "kafka_value"])
+    assert got == B.multiset(B.flagship(sf01))
