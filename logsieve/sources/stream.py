@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.sources.records import RECORDS
+from logsieve.sources.tables import table_path
 
 RECORD_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, "
                  "kafka_ts timestamp, key binary, value binary")
@@ -28,9 +29,26 @@ def folder_stream(spark: SparkSession, folder: str, file_glob: str | None = None
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The message-log table of ``tables_dir`` read as a stream."""
-    return folder_stream(spark, tables_dir, file_glob=f"{RECORDS}.parquet")
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def table_stream(spark: SparkSession, tables_dir: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The message-log table of ``tables_dir`` read as a stream.
+
+    The table is a folder of Parquet files (as Spark writes tables) or a
+    single Parquet file; a file source needs a folder, so a single file is
+    read through its parent folder with a name filter.
+    """
+    path = table_path(tables_dir, RECORDS)
+    if _is_directory(spark, path):
+        return folder_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    return folder_stream(spark, tables_dir, file_glob=f"{RECORDS}.parquet",
+                         max_files_per_trigger=max_files_per_trigger)
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,

@@ -108,3 +108,15 @@ def test_bounded_dedup_state_drops_copies_within_delay(spark, sf01, landed, scra
     out = jobs.read_batches(spark, folders.table("routed"), routing.ROUTED_SCHEMA)
     got = keyed(out, ["kafka_partition", "kafka_offset", "rule_id", "kafka_value"])
     assert got == B.multiset(B.flagship(sf01))
+
+
+def test_table_stream_reads_a_table_folder(spark, sf01, scratch):
+    # The same records written as a folder of part files, as Spark writes tables.
+    folder = f"{scratch}/tables"
+    spark.read.parquet(f"{sf01}/kafka_records.parquet").repartition(3) \
+        .write.parquet(f"{folder}/kafka_records.parquet")
+    for t in ("props_files", "kv_dir_files"):
+        spark.read.parquet(f"{sf01}/{t}.parquet").write.parquet(f"{folder}/{t}.parquet")
+    got = keyed(jobs.route_status_ip_age_messages(spark, folder),
+                ["kafka_partition", "kafka_offset", "rule_id", "kafka_value"])
+    assert got == B.multiset(B.flagship(sf01))
