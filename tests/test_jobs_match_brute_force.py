@@ -632,3 +632,20 @@ def test_quarantine_by_hour(spark, folder):
 def test_route_counts_per_partition(spark, folder):
     want = Counter((p, rid) for p, _, rid, _ in B.flagship(folder))
     same(routing.route_counts_per_partition(spark, folder), [(*k, n) for k, n in want.items()])
+
+
+ZONE_SENSITIVE = [test_status_counts_per_day, test_error_rate_per_hour, test_ip_activity,
+                  test_parse_event_time, test_parse_log_timestamp, test_derive_log_day,
+                  test_parse_access_entries, test_hourly_message_volume,
+                  test_windowed_rule_counts, test_sliding_404_counts_per_ip,
+                  test_approx_distinct_ips_per_day, test_key_sessions]
+
+
+@pytest.mark.parametrize("check", ZONE_SENSITIVE, ids=lambda f: f.__name__)
+def test_results_do_not_depend_on_session_zone(spark, sf01, check):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        check(spark, sf01)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
