@@ -63,7 +63,12 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.load().select(
+    return from_kafka_columns(reader.load())
+
+
+def from_kafka_columns(df: DataFrame) -> DataFrame:
+    """Kafka source columns renamed to the message-log record columns."""
+    return df.select(
         F.col("topic"), F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("kafka_ts"),
         F.col("key"), F.col("value"))
