@@ -63,17 +63,69 @@ def distinct_stream(records: DataFrame, topic: str | None, max_delay: str | None
     return records.withWatermark("kafka_ts", max_delay).dropDuplicatesWithinWatermark(RECORD_ID)
 
 
+def _snapshot_root(path: str) -> str:
+    # A leading underscore keeps the snapshots out of reads of ``path``.
+    return f"{path}/_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, path: str, schema: str):
+    """(batch id, rows) of the newest snapshot, or (None, None)."""
+    try:
+        snaps = spark.read.schema(schema + ", upto bigint").parquet(_snapshot_root(path))
+        upto = snaps.agg(F.max("upto")).first()[0]
+    except Exception:  # no snapshot yet
+        return None, None
+    if upto is None:
+        return None, None
+    return upto, snaps.where(F.col("upto") == upto).drop("upto")
+
+
 def read_latest(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """Newest row per key over the ``batch_id=N`` folders of an update stream."""
+    """Newest row per key of an update stream's output.
+
+    Rows come from the newest snapshot (see ``snapshot_latest``) and the
+    ``batch_id=N`` folders written after it.
+    """
     try:
         rows = spark.read.schema(schema + ", batch_id bigint").parquet(path)
     except Exception:
-        return spark.createDataFrame([], schema)
+        rows = spark.createDataFrame([], schema + ", batch_id bigint")
+    upto, snapshot = _latest_snapshot(spark, path, schema)
+    if upto is not None:
+        rows = (rows.where(F.col("batch_id") > F.lit(upto))
+                .unionByName(snapshot.withColumn("batch_id", F.lit(upto).cast("bigint"))))
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def snapshot_latest(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> int | None:
+    """Fold an update stream's output into a snapshot of the newest row per key.
+
+    Later reads start from the snapshot and only the batches after it, so a
+    long-running stream's output stays cheap to read.  Returns the last
+    batch id the snapshot covers (None when nothing was written yet).
+    """
+    try:
+        upto = spark.read.schema(schema + ", batch_id bigint").parquet(path) \
+            .agg(F.max("batch_id")).first()[0]
+    except Exception:
+        return None
+    if upto is None:
+        return None
+    batches = spark.read.schema(schema + ", batch_id bigint").parquet(path)
+    values = [c for c in batches.columns if c not in keys and c != "batch_id"]
+    prior_upto, prior = _latest_snapshot(spark, path, schema)
+    upto_rows = batches.where(F.col("batch_id") <= F.lit(upto))
+    if prior_upto is not None:
+        upto_rows = (upto_rows.where(F.col("batch_id") > F.lit(prior_upto))
+                     .unionByName(prior.withColumn("batch_id", F.lit(prior_upto).cast("bigint"))))
+    frozen = (upto_rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+              .select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]))
+    frozen.write.mode("overwrite").parquet(f"{_snapshot_root(path)}/upto={upto}")
+    return upto
+
+
 def _start(df: DataFrame, folders: JobFolders, trigger: dict, *, mode: str = "append",
            batch: Callable | None = None, fmt: str | None = None, path: str | None = None,
            partition_by: Sequence[str] = ()) -> StreamingQuery:

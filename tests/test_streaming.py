@@ -120,3 +120,20 @@ def test_table_stream_reads_a_table_folder(spark, sf01, scratch):
     got = keyed(jobs.route_status_ip_age_messages(spark, folder),
                 ["kafka_partition", "kafka_offset", "rule_id", "kafka_value"])
     assert got == B.multiset(B.flagship(sf01))
+
+
+def test_snapshot_keeps_newest_rows_and_later_batches(spark, sf01, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/hourly"
+    land(sf01, landing, range(2))
+    jobs.hourly_message_volume(spark, sf01, root=root, source=source(spark, landing))
+    path = f"{root}/volume"
+    upto = jobs.snapshot_latest(spark, path, jobs.HOURLY_SCHEMA, ["topic", "hour_start"])
+    assert upto is not None
+    land(sf01, landing, range(2, PARTS))
+    out = jobs.hourly_message_volume(spark, sf01, root=root, source=source(spark, landing))
+    assert sum(r.records for r in out.collect()) == len(B.distinct(sf01))
+    # A second snapshot builds on the first and changes nothing visible.
+    jobs.snapshot_latest(spark, path, jobs.HOURLY_SCHEMA, ["topic", "hour_start"])
+    again = jobs.read_latest(spark, path, jobs.HOURLY_SCHEMA, ["topic", "hour_start"])
+    assert keyed(again, ["topic", "hour_start", "records", "bytes"]) == \
+        keyed(out, ["topic", "hour_start", "records", "bytes"])
