@@ -1,0 +1 @@
+"""Column functions: text, JSON members, stamps and the legacy cipher."""

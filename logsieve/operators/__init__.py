@@ -1,0 +1 @@
+"""DataFrame operators: quarantine, rules, access lines, lookups, sessions."""

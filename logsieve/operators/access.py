@@ -31,6 +31,7 @@ def stamp_columns(text: Column, zone: str) -> dict[str, Column]:
 
 
 def tokens(text: Column) -> Column:
+    """Tokens of a line split at runs of spaces and tabs, edges ignored."""
     return F.split(F.regexp_replace(text, r"^[ \t]+|[ \t]+$", ""), r"[ \t]+")
 
 

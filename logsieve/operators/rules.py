@@ -29,6 +29,7 @@ _EDGE_CHARS = "".join(chr(i) for i in range(0x21))
 
 
 def trimmed(operand: str | None) -> str | None:
+    """The operand without edge characters up to U+0020."""
     return None if operand is None else operand.strip(_EDGE_CHARS)
 
 
@@ -55,6 +56,7 @@ class Rule:
 
 
 def rule_fields(rules: Sequence[Rule]) -> list[str]:
+    """The member names the rules read (the parser returns only these)."""
     return sorted({r.field for r in rules})
 
 

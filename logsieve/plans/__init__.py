@@ -1,0 +1 @@
+"""Batch jobs, one function per report or table, taking the tables folder."""

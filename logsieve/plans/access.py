@@ -32,6 +32,7 @@ def entries_of(texts: DataFrame) -> DataFrame:
 
 
 def access_entries(spark: SparkSession, tables_dir: str, topic: str = ACCESS_TOPIC) -> DataFrame:
+    """Typed entries of the access topic, one per record."""
     return distinct_records(entries_of(access_texts(read_records(spark, tables_dir), topic)),
                             TOPIC_RECORD_ID)
 
@@ -61,6 +62,7 @@ def derive_log_day(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZON
 
 
 def user_stats(entries: DataFrame) -> DataFrame:
+    """Requests, total and largest flow, first and last day per user."""
     return entries.groupBy("user_name").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum("flow").alias("total_flow"),
@@ -80,6 +82,7 @@ def user_request_stats(spark: SparkSession, tables_dir: str, target: str | None
 
 
 def user_day_stats(entries: DataFrame) -> DataFrame:
+    """Requests, total flow and distinct apis per (day, user)."""
     return entries.groupBy("day", "user_name").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum("flow").alias("total_flow"),

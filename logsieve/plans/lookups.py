@@ -60,6 +60,7 @@ def lookup_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zip_lookup_entries(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """File entries of the lookup archives (all, or the one at ``path``)."""
     return zip_entries(_files(spark, tables_dir, KV_ZIP_ARCHIVES, path))
 
 

@@ -52,6 +52,7 @@ def route(events_df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def routed_messages(spark: SparkSession, tables_dir: str, rules: Sequence[Rule],
                     topic: str = EVENTS_TOPIC) -> DataFrame:
+    """Events of ``topic`` routed by ``rules``, one row per event and matching rule."""
     return route(events(spark, tables_dir, rule_fields(rules), topic, extra=()), rules)
 
 

@@ -1,0 +1 @@
+"""Where results go: Parquet tables, idempotent batch folders, JDBC."""

@@ -19,6 +19,7 @@ _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 def write_table(df: DataFrame, path: str, mode: str = "append",
                 partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as a Parquet table folder."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -1,0 +1 @@
+"""Input tables and record streams."""

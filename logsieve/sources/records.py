@@ -25,6 +25,7 @@ EVENTS_TOPIC = "api_events"
 
 
 def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message-log table (one row per delivery)."""
     return read_table(spark, tables_dir, RECORDS)
 
 

@@ -1,0 +1 @@
+"""Structured Streaming jobs and how they are run."""

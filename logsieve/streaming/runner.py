@@ -20,6 +20,7 @@ DRAIN = {"availableNow": True}
 
 
 def every(seconds: int) -> dict:
+    """A processing-time trigger firing every ``seconds``."""
     return {"processingTime": f"{seconds} seconds"}
 
 
@@ -37,6 +38,7 @@ class JobFolders:
 
 
 def job_folders(spark: SparkSession, name: str, root: str | None = None) -> JobFolders:
+    """Folders of a job at ``root``, or a fresh one under the checkpoint folder."""
     return JobFolders(root or run_folder(spark, name))
 
 
