@@ -22,6 +22,7 @@ and return the resulting table.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ from logsieve.plans.lookups import AGE_ZIP, IP_FILE
 from logsieve.plans.records import hourly_volume
 from logsieve.plans.routing import (ROUTED_COLUMNS, ROUTED_SCHEMA, status_ip_age_rules,
                                     status_ip_rules)
-from logsieve.sinks.tables import read_batches, write_batch
+from logsieve.sinks.tables import append_jdbc, read_batches, write_batch
 from logsieve.sources.records import (ACCESS_TOPIC, EVENTS_TOPIC, RECORD_ID, TOPIC_RECORD_ID,
                                       message_text)
 from logsieve.sources.stream import table_stream
@@ -139,14 +140,31 @@ def _start(df: DataFrame, folders: JobFolders, trigger: dict, *, mode: str = "ap
 
 # ------------------------------------------------------------------ routing
 
+@dataclass(frozen=True)
+class JdbcTarget:
+    """A database table that also receives each batch's ``kafka_value`` rows.
+
+    JDBC appends are at-least-once: a batch replayed after a crash appends
+    its rows again.  The Parquet output beside it stays exactly-once.
+    """
+    url: str
+    table: str
+    properties: dict = field(default_factory=dict)
+
+    def append(self, rows: DataFrame) -> None:
+        append_jdbc(rows, self.url, self.table, self.properties)
+
+
 def start_routing(records: DataFrame, rules: Sequence[Rule], folders: JobFolders,
                   trigger: dict, topic: str = EVENTS_TOPIC,
-                  table: str = "routed", max_delay: str | None = None) -> StreamingQuery:
+                  table: str = "routed", max_delay: str | None = None,
+                  jdbc: JdbcTarget | None = None) -> StreamingQuery:
     """Route events into ``table`` once per matching rule; quarantine the rest.
 
     Lookup operands are already literals in ``rules``: they were read once,
     before the stream started.  ``max_delay`` bounds the de-duplication
-    state (see ``distinct_stream``).
+    state (see ``distinct_stream``); ``jdbc`` also appends the routed
+    messages to a database table.
     """
     frame = event_frame(distinct_stream(records, topic, max_delay), rule_fields(rules), extra=(),
                         keep_value=True)
@@ -156,7 +174,10 @@ def start_routing(records: DataFrame, rules: Sequence[Rule], folders: JobFolders
         batch.persist()
         try:
             accepted = batch.where(F.col("reject_reason").isNull())
-            write_batch(fan_out(accepted, rules).select(*ROUTED_COLUMNS), routed_path, batch_id)
+            routed = fan_out(accepted, rules).select(*ROUTED_COLUMNS)
+            write_batch(routed, routed_path, batch_id)
+            if jdbc is not None:
+                jdbc.append(routed)
             rejected = batch.where(F.col("reject_reason").isNotNull()).select(
                 *TOPIC_RECORD_ID, "reject_reason", "kafka_value", "value")
             write_batch(rejected, quarantine_path, batch_id)
@@ -224,11 +245,11 @@ def route_status_ip_age_zip_lookup(spark: SparkSession, tables_dir: str, status:
 
 def routing_service(spark: SparkSession, records: DataFrame, rules: Sequence[Rule],
                     root: str, seconds: int = 50, topic: str = EVENTS_TOPIC,
-                    max_delay: str | None = None) -> StreamingQuery:
+                    max_delay: str | None = None, jdbc: JdbcTarget | None = None) -> StreamingQuery:
     """Long-running routing on a processing-time trigger (50 s by default;
     use 1 s for the single status rule)."""
     return start_routing(records, rules, JobFolders(root), every(seconds), topic,
-                         max_delay=max_delay)
+                         max_delay=max_delay, jdbc=jdbc)
 
 
 def status_service(spark: SparkSession, records: DataFrame, root: str, status: str = "404",
@@ -245,7 +266,7 @@ ARCHIVE_SCHEMA = "kafka_partition int, kafka_offset bigint, kafka_value string"
 
 def start_archive(records: DataFrame, folders: JobFolders, trigger: dict,
                   topic: str = ACCESS_TOPIC, table: str = "kafka_to_spark",
-                  max_delay: str | None = None) -> StreamingQuery:
+                  max_delay: str | None = None, jdbc: JdbcTarget | None = None) -> StreamingQuery:
     """Archive every usable message of ``topic`` unchanged; set aside null / non-UTF-8."""
     msgs = distinct_stream(records, topic, max_delay).select(
         *TOPIC_RECORD_ID, "value", message_text().alias("kafka_value"))
@@ -257,8 +278,10 @@ def start_archive(records: DataFrame, folders: JobFolders, trigger: dict,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_batch(batch.where(F.col("reject_reason").isNull())
-                        .select(*TOPIC_RECORD_ID, "kafka_value"), archive_path, batch_id)
+            archived = batch.where(F.col("reject_reason").isNull()).select(*TOPIC_RECORD_ID, "kafka_value")
+            write_batch(archived, archive_path, batch_id)
+            if jdbc is not None:
+                jdbc.append(archived)
             write_batch(batch.where(F.col("reject_reason").isNotNull())
                         .select(*TOPIC_RECORD_ID, "reject_reason", "kafka_value", "value"),
                         quarantine_path, batch_id)
@@ -269,9 +292,9 @@ def start_archive(records: DataFrame, folders: JobFolders, trigger: dict,
 
 
 def archive_service(spark: SparkSession, records: DataFrame, root: str, seconds: int = 10,
-                    topic: str = ACCESS_TOPIC) -> StreamingQuery:
+                    topic: str = ACCESS_TOPIC, jdbc: JdbcTarget | None = None) -> StreamingQuery:
     """Long-running archive of the access topic, every ten seconds."""
-    return start_archive(records, JobFolders(root), every(seconds), topic)
+    return start_archive(records, JobFolders(root), every(seconds), topic, jdbc=jdbc)
 
 
 def archive_access_messages(spark: SparkSession, tables_dir: str, topic: str = ACCESS_TOPIC,
