@@ -16,7 +16,10 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # no SparkContext on the client (Spark Connect)
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; logsieve keeps checkpoints and "
@@ -24,12 +27,6 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(work_root(spark))
-
-
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` (never reused)."""
     return f"{work_root(spark)}/logsieve/{name}-{uuid.uuid4().hex[:12]}"

@@ -30,9 +30,12 @@ def folder_stream(spark: SparkSession, folder: str, file_glob: str | None = None
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    except Exception:  # no JVM on the client (Spark Connect): tables are folders
+        return True
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
