@@ -456,14 +456,19 @@ def sliding_404_counts_per_ip(spark: SparkSession, tables_dir: str, root: str |
     return read_latest(spark, path, SLIDING_SCHEMA, ["window_start", "window_end", "ip"])
 
 
+EVENT_WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, events bigint"
+
+
 def watermarked_window_counts(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes",
                               root: str | None = None,
                               source: DataFrame | None = None) -> DataFrame:
     """Per-minute event counts by the events' own time, with a lateness limit.
 
-    Windows are emitted once the watermark (latest event time seen minus
-    ``lateness``) passes their end; records arriving for a closed window are
-    dropped by the watermark.  Events without a readable time are left out.
+    The watermark trails the latest event time seen by ``lateness``.  A
+    record older than the watermark of the previous micro-batch arrives after
+    its window closed and is dropped, and closed windows leave the state.
+    Counts are emitted as they change, so the newest windows appear too.
+    Events without a readable time are left out.
     """
     folders = job_folders(spark, "watermarked_windows", root)
     frame = event_frame(distinct_stream(_records(spark, tables_dir, source), EVENTS_TOPIC), ["ts"])
@@ -475,5 +480,5 @@ def watermarked_window_counts(spark: SparkSession, tables_dir: str, lateness: st
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "events"))
     path = folders.table("event_windows")
-    wait(_start(counts, folders, DRAIN, fmt="parquet", path=path))
-    return spark.read.parquet(path)
+    wait(_start(counts, folders, DRAIN, mode="update", batch=lambda df, bid: write_batch(df, path, bid)))
+    return read_latest(spark, path, EVENT_WINDOW_SCHEMA, ["window_start", "window_end"])

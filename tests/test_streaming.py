@@ -137,3 +137,30 @@ def test_snapshot_keeps_newest_rows_and_later_batches(spark, sf01, scratch):
     again = jobs.read_latest(spark, path, jobs.HOURLY_SCHEMA, ["topic", "hour_start"])
     assert keyed(again, ["topic", "hour_start", "records", "bytes"]) == \
         keyed(out, ["topic", "hour_start", "records", "bytes"])
+
+
+def test_watermark_drops_records_after_their_window_closed(spark, scratch):
+    import datetime as dt
+    import pyarrow as pa
+    from test_edge_cases import RECORD_SCHEMA as ARROW_RECORDS
+
+    # Made-up events in three files.  Spark drops a record once it is older
+    # than the watermark of the previous micro-batch: the third file's record
+    # from 08:50 is dropped, its 10:35 record is kept.
+    t0 = dt.datetime(2026, 3, 1, 10, 0, tzinfo=dt.timezone.utc)
+
+    def event(i, minutes):
+        ts = (t0 + dt.timedelta(minutes=minutes)).strftime("%Y-%m-%d %H:%M:%S")
+        return {"topic": "api_events", "kafka_partition": 0, "kafka_offset": i, "kafka_ts": t0,
+                "key": None, "value": f'{{"id":{i},"ts":"{ts}"}}'.encode()}
+
+    landing = f"{scratch}/landing"
+    files = [[event(i, m) for i, m in enumerate([0, 5, 30, 30])], [event(5, 40)],
+             [event(10, -70), event(11, 35)]]
+    for n, rows in enumerate(files):
+        os.makedirs(f"{landing}/c{n}")
+        pq.write_table(pa.Table.from_pylist(rows, ARROW_RECORDS), f"{landing}/c{n}/part.parquet")
+    out = jobs.watermarked_window_counts(spark, scratch, root=f"{scratch}/job",
+                                         source=source(spark, landing))
+    got = {(r.window_start.hour, r.window_start.minute): r.events for r in out.collect()}
+    assert got == {(10, 0): 1, (10, 5): 1, (10, 30): 2, (10, 40): 1, (10, 35): 1}
