@@ -38,8 +38,10 @@ def access_entries(spark: SparkSession, tables_dir: str, topic: str = ACCESS_TOP
 
 
 def parse_access_entries(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Well-formed access lines as typed entries (the zone only affects epoch
-    values, which entries do not carry)."""
+    """Well-formed access lines as typed entries: stamp, day, api, user, flow.
+
+    The zone only affects epoch values, which entries do not carry.
+    """
     return access_entries(spark, tables_dir)
 
 
