@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.functions.json_members import (all_members, member_text, member_type,
@@ -104,7 +104,7 @@ def ip_activity(spark: SparkSession, tables_dir: str, topic: str = EVENTS_TOPIC)
         F.max("kafka_ts").alias("last_seen"))
 
 
-def approx_distinct(col: str, lg_k: int = 14) -> F.Column:
+def approx_distinct(col: str, lg_k: int = 14) -> Column:
     """Distinct-count estimate from a mergeable HLL sketch.
 
     The sketch keeps exact hash lists while a group is small and switches to
@@ -154,7 +154,7 @@ def error_rate_per_hour(spark: SparkSession, tables_dir: str, topic: str = EVENT
 _MIN_MS, _MAX_MS = -62135596800000, 253402300799999
 
 
-def event_instant(event_col: str = "event") -> F.Column:
+def event_instant(event_col: str = "event") -> Column:
     """The event's own ``ts``: UTC 'yyyy-MM-dd HH:mm:ss' text or epoch ms integer."""
     ev = F.col(event_col)
     kind, text = member_type(ev, "ts"), member_text(ev, "ts")

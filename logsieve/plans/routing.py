@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.operators.rules import STRING, Rule, fan_out, flagship_rules, rule_fields
@@ -158,7 +158,7 @@ def backfill_routed_messages(spark: SparkSession, tables_dir: str, from_offset:
     quarantine = quarantine or run_folder(spark, "routed_backfill_quarantine")
     rules = status_ip_age_rules(spark, tables_dir, status, ip_path)
 
-    def in_range(df: DataFrame) -> F.Column:
+    def in_range(df: DataFrame) -> Column:
         cond = df["kafka_offset"] >= F.lit(from_offset)
         return cond if to_offset is None else cond & (df["kafka_offset"] < F.lit(to_offset))
 
