@@ -230,5 +230,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def with_event(df, text_col: str, names: Iterable[str] | None, out_col: str = "event"):
-    """Add the parsed event struct of ``text_col`` as ``out_col``."""
-    return df.withColumn(out_col, parse_event(F.col(text_col), names))
+    """Add the parsed event struct of ``text_col`` as ``out_col``.
+
+    A JSON object starts with '{' after optional whitespace; other texts are
+    not sent to the parser at all (they parse as non-objects either way).
+    """
+    text = F.col(text_col)
+    candidate = F.when(text.rlike(r"^[ \t\r\n]*\{"), text)
+    return df.withColumn(out_col, parse_event(candidate, names))
