@@ -178,3 +178,20 @@ def late_event_report(spark: SparkSession, tables_dir: str, threshold_ms: int =
     return (parse_event_time(spark, tables_dir, topic)
             .where(F.col("lag_ms") > F.lit(threshold_ms))
             .withColumn("late_hours", floor_div(F.col("lag_ms"), 3_600_000)))
+
+
+def event_lag_quantiles_per_hour(spark: SparkSession, tables_dir: str, accuracy: int = 10_000,
+                                 topic: str = EVENTS_TOPIC) -> DataFrame:
+    """How late events reach the log, per UTC hour of arrival.
+
+    ``events`` with a readable event time, approximate p50 / p95 / p99 of
+    their lag in milliseconds (rank error at most 1/``accuracy`` of the
+    hour's events) and the exact largest lag.
+    """
+    lags = parse_event_time(spark, tables_dir, topic).where(F.col("lag_ms").isNotNull())
+    q = F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], accuracy)
+    return (lags.groupBy(utc_hour_start(F.col("kafka_ts")).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("events"), q.alias("q"), F.max("lag_ms").alias("max_lag_ms"))
+            .select("hour_start", "events", F.col("q")[0].alias("p50_lag_ms"),
+                    F.col("q")[1].alias("p95_lag_ms"), F.col("q")[2].alias("p99_lag_ms"),
+                    "max_lag_ms"))

@@ -649,3 +649,21 @@ def test_results_do_not_depend_on_session_zone(spark, sf01, check):
         check(spark, sf01)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_event_lag_quantiles_per_hour(spark, folder):
+    lags = defaultdict(list)
+    for r, _, m in B.events(folder):
+        ets = B.event_ts(m)
+        if ets is not None:
+            k = B.micros(r["kafka_ts"])
+            lags[B.micros(B.utc_hour(r["kafka_ts"]))].append((k - B.micros(ets)) // 1000)
+    got = {r[0]: r[1:] for r in rows(events.event_lag_quantiles_per_hour(spark, folder))}
+    assert set(got) == set(lags)
+    for hour, ls in lags.items():
+        ls.sort()
+        n, (events_, p50, p95, p99, top) = len(ls), got[hour]
+        assert events_ == n and top == ls[-1]
+        for q, v in zip((0.5, 0.95, 0.99), (p50, p95, p99)):
+            ranks = [i + 1 for i, x in enumerate(ls) if x == v]
+            assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= max(1, 0.01 * n)
