@@ -253,3 +253,11 @@ FROM (SELECT DISTINCT kafka_partition, kafka_offset, try(decode(value)) AS kafka
       FROM kafka_records WHERE topic = 'access_log')
 WHERE kafka_value IS NOT NULL
 """
+
+REPLAYED_DELIVERIES_SQL = r"""
+WITH c AS (SELECT topic, kafka_partition, kafka_offset, count(*) AS copies
+           FROM kafka_records GROUP BY topic, kafka_partition, kafka_offset)
+SELECT topic, kafka_partition, CAST(sum(copies) AS BIGINT) AS deliveries, count(*) AS records,
+       count(*) FILTER (WHERE copies > 1) AS replayed_records
+FROM c GROUP BY topic, kafka_partition
+"""

@@ -45,6 +45,7 @@ CASES = {
     "parse_kv_directory": (lookups.parse_kv_directory, lookups.PARSE_KV_DIRECTORY_SQL),
     "last_value_per_lookup_key": (lookups.last_value_per_lookup_key, lookups.LAST_VALUE_PER_LOOKUP_KEY_SQL),
     "lookup_key_conflicts": (lookups.lookup_key_conflicts, lookups.LOOKUP_KEY_CONFLICTS_SQL),
+    "replayed_deliveries": (records.replayed_deliveries, records.REPLAYED_DELIVERIES_SQL),
 }
 
 
