@@ -55,3 +55,17 @@ def equal_ciphertext_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.count_distinct("account_id").alias("n_accounts"),
                 F.array_sort(F.collect_list("field_id")).alias("field_ids"))
             .where(F.col("n_fields") >= 2))
+
+
+# Equivalent SQL (DuckDB dialect) of ``equal_ciphertext_groups``; the tests
+# run it on DuckDB and compare the rows.
+EQUAL_CIPHERTEXT_GROUPS_SQL = r"""
+WITH n AS (
+  SELECT field_id, account_id,
+         regexp_replace(regexp_replace(stored_cipher, '[\r\n]', '', 'g'),
+                        '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS cipher
+  FROM account_secrets WHERE stored_cipher IS NOT NULL)
+SELECT cipher, count(*) AS n_fields, count(DISTINCT account_id) AS n_accounts,
+       list_sort(list(field_id)) AS field_ids
+FROM n WHERE cipher <> '' GROUP BY cipher HAVING count(*) >= 2
+"""

@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsieve.plans import access, lookups, records
+from logsieve.plans import access, lookups, records, secrets
 from logsieve.streaming import jobs
 
-TABLES = ["kafka_records", "kv_dir_files"]
+TABLES = ["kafka_records", "kv_dir_files", "account_secrets"]
 
 CASES = {
     "project_message_value": (records.project_message_value, records.PROJECT_MESSAGE_VALUE_SQL),
@@ -46,6 +46,7 @@ CASES = {
     "last_value_per_lookup_key": (lookups.last_value_per_lookup_key, lookups.LAST_VALUE_PER_LOOKUP_KEY_SQL),
     "lookup_key_conflicts": (lookups.lookup_key_conflicts, lookups.LOOKUP_KEY_CONFLICTS_SQL),
     "replayed_deliveries": (records.replayed_deliveries, records.REPLAYED_DELIVERIES_SQL),
+    "equal_ciphertext_groups": (secrets.equal_ciphertext_groups, secrets.EQUAL_CIPHERTEXT_GROUPS_SQL),
 }
 
 
