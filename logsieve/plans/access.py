@@ -295,3 +295,15 @@ parsed AS (
   FROM access_texts)
 SELECT kafka_partition, kafka_offset, day, strftime(day, '%Y-%m-%d') AS day_text FROM parsed
 """
+
+# The archive by day folder lives in the streaming jobs; its rows are the
+# archived access texts with the local day of their stamp, or 'unparsed'.
+ARCHIVE_ACCESS_TO_DAY_FOLDERS_SQL = "WITH " + ACCESS_TEXTS_SQL + r"""
+SELECT kafka_partition, kafka_offset, text AS kafka_value,
+       coalesce(CASE WHEN regexp_full_match(regexp_extract(text, '^[^ \t]*'),
+                                            '[0-9]{4}-[0-9]{2}-[0-9]{2}[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                     THEN strftime(try_strptime(regexp_extract(text, '^[^ \t]*'), '%Y-%m-%d%H:%M:%S'),
+                                   '%Y-%m-%d') END,
+                'unparsed') AS day_text
+FROM access_texts
+"""

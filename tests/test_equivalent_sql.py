@@ -47,6 +47,8 @@ CASES = {
     "lookup_key_conflicts": (lookups.lookup_key_conflicts, lookups.LOOKUP_KEY_CONFLICTS_SQL),
     "replayed_deliveries": (records.replayed_deliveries, records.REPLAYED_DELIVERIES_SQL),
     "equal_ciphertext_groups": (secrets.equal_ciphertext_groups, secrets.EQUAL_CIPHERTEXT_GROUPS_SQL),
+    "archive_access_to_day_folders": (jobs.archive_access_to_day_folders,
+                                      access.ARCHIVE_ACCESS_TO_DAY_FOLDERS_SQL),
 }
 
 
