@@ -25,6 +25,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
 def _type_field(name: str) -> str:
     return f"type:{name}"
 
@@ -70,6 +71,7 @@ def strict_decoder() -> json.JSONDecoder:
     return json.JSONDecoder(object_pairs_hook=_Object, parse_float=_Number,
                             parse_int=_Number, parse_constant=_no_constants)
 
+
 _SURROGATE = re.compile("[\ud800-\udfff]")
 
 

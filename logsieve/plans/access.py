@@ -19,6 +19,7 @@ from logsieve.sinks.tables import overwrite_partitions, upsert_by_key, write_tab
 from logsieve.sources.records import (ACCESS_TOPIC, TOPIC_RECORD_ID, distinct_records,
                                       message_text, read_records, spread, topic_records)
 
+
 def access_texts(records: DataFrame, topic: str = ACCESS_TOPIC) -> DataFrame:
     """Access deliveries with non-null, valid UTF-8 text."""
     recs = spread(topic_records(records, topic).select(*TOPIC_RECORD_ID, "kafka_ts", "value"))
