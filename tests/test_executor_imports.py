@@ -12,8 +12,6 @@ import sys
 import tempfile
 from pathlib import Path
 
-from conftest import data_dir
-
 REPO = Path(__file__).resolve().parents[1]
 
 SCRIPT = """
@@ -33,7 +31,7 @@ print(events.filter_status_string(spark, {tables!r}).count(),
 def test_jobs_run_when_workers_cannot_import_the_package():
     workdir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
-    code = SCRIPT.format(repo=str(REPO), tables=f"{data_dir()}/sf0.001")
+    code = SCRIPT.format(repo=str(REPO), tables=f"{os.environ['TEST_DATA_DIR']}/sf0.001")
     out = subprocess.run([sys.executable, "-c", code], cwd=workdir, env=env, capture_output=True,
                          text=True, timeout=600)
     assert out.returncode == 0, out.stderr[-2000:]
