@@ -226,3 +226,22 @@ def test_replayed_records_count_once(spark, scratch):
     assert records.dedupe_replayed_records(spark, folder).count() == 1
     assert access.user_request_stats(spark, folder).first().requests == 1
     assert jobs.stream_dedupe_by_offset(spark, folder).count() == 1
+
+
+def test_missing_lookup_files_stop_the_job(spark, event_tables):
+    from logsieve.plans import routing as routing_plans
+    with pytest.raises(lookups.LookupUnavailable):
+        lookups.properties_value(spark, event_tables, "file:/data/conf/missing.txt", "ip")
+    with pytest.raises(lookups.LookupUnavailable):
+        lookups.kv_zip_value(spark, event_tables, "file:/data/lookup/zip/missing.zip", "age")
+    with pytest.raises(lookups.LookupUnavailable):
+        routing_plans.status_ip_rules(spark, event_tables, ip_path="file:/data/conf/missing.txt")
+
+
+def test_lookup_without_key_switches_the_rule_off(spark, scratch):
+    folder = write_tables(scratch, [("api_events", b'{"ip":"192.0.2.1","age":"null"}')],
+                          props=[("file:/data/conf/ip.txt", b"region=west\n")],
+                          kv=[("file:/data/lookup/age/a.txt", b"tier:1\n")])
+    rules = routing.status_ip_age_rules(spark, folder)
+    assert [r.operand for r in rules] == ["404", None, None]
+    assert routing.route_status_ip_age_batch(spark, folder).count() == 0
