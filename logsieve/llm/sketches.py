@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logsieve.llm.tables import saved
 from logsieve.llm.words import SPACES
 from logsieve.sources.tables import read_table
 
@@ -87,8 +88,9 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     values = F.struct(*columns)
     firsts = docs.groupBy("stretch").agg(F.max("place").alias("place"))
     downward = Window.orderBy(F.desc("stretch"))
-    links = firsts.select("place", F.coalesce(F.lag("stretch").over(downward),
-                                              F.min("stretch").over(Window.partitionBy())).alias("stretch"))
+    # Written first, so that Spark knows this table's size and need not shuffle the texts to find a few rows.
+    links = saved(firsts.select("place", F.coalesce(
+        F.lag("stretch").over(downward), F.min("stretch").over(Window.partitionBy())).alias("stretch")), "stretches")
     heads = (docs.drop("stretch").join(links, "place").groupBy("stretch")
              .agg(F.min(values).alias("head")))
     inside = Window.partitionBy("stretch").orderBy(F.desc("place"), *columns)
