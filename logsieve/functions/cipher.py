@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.text import control_trim
 
-_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+_BASE64 = r"\A(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
 def _key_bytes(secret: str, what: str) -> Column:

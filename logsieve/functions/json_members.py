@@ -72,6 +72,61 @@ def strict_decoder() -> json.JSONDecoder:
                             parse_int=_Number, parse_constant=_no_constants)
 
 
+_JSON_TOKEN = re.compile(
+    r'[ \t\n\r]*(?:(?P<mark>[][{},:])|(?P<string>"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")'
+    r'|(?P<scalar>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|true|false|null)|(?P<end>\Z))')
+_AFTER_VALUE = {"": "end", "[": ",]", "{": ",}"}
+
+
+def _decode_deep(text: str, decoder: json.JSONDecoder):
+    """Decode a text nested too deeply for ``decoder``; inner objects and arrays come back empty.
+
+    Open brackets are kept in a list instead of nested calls, so any depth can be read.
+    """
+    at, opened, wanted = 0, [], "value"
+    top, name = None, None
+    while True:
+        token = _JSON_TOKEN.match(text, at)
+        if token is None:
+            raise ValueError("not JSON")
+        at, kind, mark = token.end(), token.lastgroup, token["mark"]
+        if kind == "end":
+            if wanted != "end":
+                raise ValueError("text ends early")
+            return top
+        if mark and mark in "]}" and mark in wanted:
+            opened.pop()
+        elif mark and mark in ",:" and mark in wanted:
+            wanted = "value" if mark == ":" or opened[-1] == "[" else "name"
+            continue
+        elif kind == "string" and wanted.startswith("name"):
+            if len(opened) == 1:
+                name = decoder.decode(token[kind])
+            wanted = ":"
+            continue
+        elif wanted.startswith("value") and (kind != "mark" or mark in "[{"):
+            value = _Object() if mark == "{" else [] if mark else decoder.decode(token[kind])
+            if not opened:
+                top = value
+            elif len(opened) == 1 and isinstance(top, _Object):
+                top.append((name, value))
+            if mark:
+                opened.append(mark)
+                wanted = "value]" if mark == "[" else "name}"
+                continue
+        else:
+            raise ValueError("not JSON")
+        wanted = _AFTER_VALUE[opened[-1] if opened else ""]
+
+
+def decode_message(text: str, decoder: json.JSONDecoder):
+    """The decoded text, however deeply nested; ``ValueError`` if it is not JSON."""
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        return _decode_deep(text, decoder)
+
+
 _SURROGATE = re.compile("[\ud800-\udfff]")
 
 
@@ -103,8 +158,8 @@ def parse_members(text: str | None, names: frozenset[str] | None,
     if text is None:
         return False, None
     try:
-        doc = (decoder or strict_decoder()).decode(text)
-    except (ValueError, RecursionError):
+        doc = decode_message(text, decoder or strict_decoder())
+    except ValueError:
         return False, None
     if not isinstance(doc, _Object):
         return False, None
@@ -149,8 +204,8 @@ def event_parser(names: Iterable[str] | None = None):
             doc = None
             if t is not None:
                 try:
-                    doc = decoder.decode(t)
-                except (ValueError, RecursionError):
+                    doc = decode_message(t, decoder)
+                except ValueError:
                     doc = None
             if type(doc) is not _Object:
                 flags.append(False)

@@ -32,7 +32,7 @@ def stamp_columns(text: Column, zone: str) -> dict[str, Column]:
 
 def tokens(text: Column) -> Column:
     """Tokens of a line split at runs of spaces and tabs, edges ignored."""
-    return F.split(F.regexp_replace(text, r"^[ \t]+|[ \t]+$", ""), r"[ \t]+")
+    return F.split(F.regexp_replace(text, r"\A[ \t]+|[ \t]+\z", ""), r"[ \t]+")
 
 
 def entries(df: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def entries(df: DataFrame, text_col: str = "text", keep: list[str] | None = None
     t = F.col("_tokens")
     flow_text = F.get(t, 3)
     local_ts = parse_stamp(F.get(t, 0))
-    flow = F.when(flow_text.rlike(r"^[0-9]+$"), flow_text.try_cast("long"))
+    flow = F.when(flow_text.rlike(r"\A[0-9]+\z"), flow_text.try_cast("long"))
     is_entry = (F.size(t) == 4) & local_ts.isNotNull() & flow.isNotNull()
     entry = F.struct(local_ts.alias("local_ts"), F.to_date(local_ts).alias("day"),
                      F.get(t, 1).alias("api"), F.get(t, 2).alias("user_name"),

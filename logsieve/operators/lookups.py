@@ -77,9 +77,9 @@ def key_conflicts(rows: DataFrame, order: list[str]) -> DataFrame:
 _WS = "[ \\t\\f]"
 # Key up to the first unescaped '=', ':' or blank; blanks, at most one
 # separator and blanks again; the rest of the line is the value.
-_PROPERTY = (r"^((?:\\[\s\S]|[^\\=: \t\f])*)"
+_PROPERTY = (r"\A((?:[^\\=: \t\f]++|\\[\s\S])*+)"
              rf"(?:{_WS}*[=:]{_WS}*|{_WS}+)?"
-             r"([\s\S]*)$")
+             r"([\s\S]*)\z")
 # Escape tokens: a UTF-16 surrogate pair, one \uXXXX, a backslash and any
 # character, or a run of plain characters.
 _ESCAPE_TOKEN = (r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
@@ -111,7 +111,8 @@ def _logical_lines(physical: Column) -> Column:
                                       F.lit(False).alias("cont")))
                 .when(more, F.struct(acc["done"].alias("done"), cut.alias("cur"),
                                      F.lit(True).alias("cont")))
-                .otherwise(F.struct(F.array_append(acc["done"], body).alias("done"),
+                .otherwise(F.struct(F.when(body == "", acc["done"])
+                                    .otherwise(F.array_append(acc["done"], body)).alias("done"),
                                     F.lit("").alias("cur"), F.lit(False).alias("cont"))))
 
     def finish(acc):
@@ -177,10 +178,8 @@ def _read_archive(path: str, content: bytes) -> list[tuple]:
 
 def _archive_batches(batches):
     for pdf in batches:
-        rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            rows.extend(_read_archive(path, bytes(content)))
-        yield pd.DataFrame(rows, columns=ZIP_ENTRY.fieldNames())
+            yield pd.DataFrame(_read_archive(path, bytes(content)), columns=ZIP_ENTRY.fieldNames())
 
 
 def zip_entries(archives: DataFrame) -> DataFrame:

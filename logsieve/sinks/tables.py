@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
@@ -26,6 +28,16 @@ def write_table(df: DataFrame, path: str, mode: str = "append",
     writer.parquet(path)
 
 
+def existing_table(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame | None:
+    """The table at ``path``, or None if there is none yet.  Any other read error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch so that replaying it leaves one copy."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -33,10 +45,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows of all ``batch_id=N`` folders under ``path`` (empty when none)."""
-    try:
-        return spark.read.schema(schema + ", batch_id bigint").parquet(path).drop("batch_id")
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], schema)
+    rows = existing_table(spark, path, schema + ", batch_id bigint")
+    return spark.createDataFrame([], schema) if rows is None else rows.drop("batch_id")
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -54,10 +64,7 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list
     materialised with a reliable checkpoint before the overwrite, so the
     write never reads the files it replaces.
     """
-    try:
-        current = spark.read.parquet(path)
-    except Exception:  # no table yet
-        current = None
+    current = existing_table(spark, path, updates.schema)
     if current is None:
         overwrite_partitions(updates, path, partition_by)
         return

@@ -66,7 +66,7 @@ def members(text: str | None):
                            parse_constant=_bad_constant)
     try:
         doc = dec.decode(text)
-    except (ValueError, RecursionError):
+    except ValueError:
         return None
     if not isinstance(doc, _Obj):
         return None
