@@ -17,13 +17,12 @@ from logsieve.operators.access import entries, stamp_columns
 from logsieve.session import run_folder
 from logsieve.sinks.tables import overwrite_partitions, upsert_by_key, write_table
 from logsieve.sources.records import (ACCESS_TOPIC, TOPIC_RECORD_ID, distinct_records,
-                                      message_text, read_records, spread, topic_records)
+                                      message_text, read_records, topic_records)
 
 
 def access_texts(records: DataFrame, topic: str = ACCESS_TOPIC) -> DataFrame:
     """Access deliveries with non-null, valid UTF-8 text."""
-    recs = spread(topic_records(records, topic).select(*TOPIC_RECORD_ID, "kafka_ts", "value"))
-    return (recs.select(*TOPIC_RECORD_ID, "kafka_ts", message_text().alias("text"))
+    return (topic_records(records, topic).select(*TOPIC_RECORD_ID, "kafka_ts", message_text().alias("text"))
             .where(F.col("text").isNotNull()))
 
 
@@ -68,7 +67,7 @@ def user_stats(entries: DataFrame) -> DataFrame:
     """Requests, total and largest flow, first and last day per user."""
     return entries.groupBy("user_name").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.sum("flow").alias("total_flow"),
+        F.try_sum("flow").alias("total_flow"),
         F.max("flow").alias("max_flow"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"))
@@ -80,15 +79,16 @@ def user_request_stats(spark: SparkSession, tables_dir: str, target: str | None
     Written as table ``t_user_stat``, replacing its previous content.
     """
     target = target or run_folder(spark, "t_user_stat")
-    write_table(user_stats(access_entries(spark, tables_dir)), target, mode="overwrite")
-    return spark.read.parquet(target)
+    stats = user_stats(access_entries(spark, tables_dir))
+    write_table(stats, target, mode="overwrite")
+    return spark.read.schema(stats.schema).parquet(target)
 
 
 def user_day_stats(entries: DataFrame) -> DataFrame:
     """Requests, total flow and distinct apis per (day, user)."""
     return entries.groupBy("day", "user_name").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.sum("flow").alias("total_flow"),
+        F.try_sum("flow").alias("total_flow"),
         F.count_distinct("api").alias("apis"))
 
 
@@ -101,7 +101,7 @@ def user_day_request_stats(spark: SparkSession, tables_dir: str, target: str | N
     target = target or run_folder(spark, "t_user_day_stat")
     stats = user_day_stats(access_entries(spark, tables_dir))
     upsert_by_key(spark, stats, target, ["day", "user_name"], ["day"])
-    return spark.read.parquet(target).select("day", "user_name", "requests", "total_flow", "apis")
+    return spark.read.schema(stats.schema).parquet(target).select("day", "user_name", "requests", "total_flow", "apis")
 
 
 def day_request_stats(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -114,9 +114,9 @@ def day_request_stats(spark: SparkSession, tables_dir: str, target: str | None =
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("user_name").alias("users"),
         F.count_distinct("api").alias("apis"),
-        F.sum("flow").alias("total_flow"))
+        F.try_sum("flow").alias("total_flow"))
     overwrite_partitions(stats, target, ["day"])
-    return spark.read.parquet(target).select("day", "requests", "users", "apis", "total_flow")
+    return spark.read.schema(stats.schema).parquet(target).select("day", "requests", "users", "apis", "total_flow")
 
 
 def _ranked(df: DataFrame, part: list[str], order: list, k: int) -> DataFrame:
@@ -132,8 +132,9 @@ def top_users_by_flow(spark: SparkSession, tables_dir: str, k: int = 10,
     top = stats.orderBy(F.col("total_flow").desc(), F.col("user_name")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("total_flow").desc(), F.col("user_name"))))
-    write_table(ranked.select("rank", "user_name", "total_flow", "requests"), target, mode="overwrite")
-    return spark.read.parquet(target)
+    stats = ranked.select("rank", "user_name", "total_flow", "requests")
+    write_table(stats, target, mode="overwrite")
+    return spark.read.schema(stats.schema).parquet(target)
 
 
 def top_users_per_day(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
@@ -146,7 +147,7 @@ def top_users_per_day(spark: SparkSession, tables_dir: str, k: int = 3) -> DataF
 def top_apis_per_day(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """For each local day, the ``k`` most requested apis."""
     per_api = access_entries(spark, tables_dir).groupBy("day", "api").agg(
-        F.count(F.lit(1)).alias("requests"), F.sum("flow").alias("total_flow"))
+        F.count(F.lit(1)).alias("requests"), F.try_sum("flow").alias("total_flow"))
     return _ranked(per_api, ["day"], [F.col("requests").desc(), F.col("api")], k) \
         .select("day", "rank", "api", "requests", "total_flow")
 
@@ -154,8 +155,14 @@ def top_apis_per_day(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFr
 def flow_rollup_day_api(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and flow per (day, api), per day and in total, in one result."""
     rolled = access_entries(spark, tables_dir).rollup("day", "api").agg(
-        F.count(F.lit(1)).alias("requests"), F.sum("flow").alias("total_flow"),
+        F.count(F.lit(1)).alias("requests"), F.try_sum("flow").alias("total_flow"),
         F.grouping_id().alias("gid"))
+    # A rollup of no rows has no grand total; add the one of an empty log.
+    none = rolled.groupBy().agg(F.count(F.lit(1)).alias("rows")).where("rows = 0").select(
+        F.lit(None).cast("date").alias("day"), F.lit(None).cast("string").alias("api"),
+        F.lit(0).cast("long").alias("requests"), F.lit(None).cast("long").alias("total_flow"),
+        F.lit(3).cast("long").alias("gid"))
+    rolled = rolled.unionByName(none)
     level = F.when(F.col("gid") == 0, 2).when(F.col("gid") == 1, 1).otherwise(0)
     return rolled.select(level.cast("int").alias("level"), "day", "api", "requests", "total_flow")
 
@@ -170,7 +177,7 @@ def cumulative_user_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Window.partitionBy("user_name").orderBy("day")
     return stats.select(
         "user_name", "day", F.col("total_flow").alias("day_flow"),
-        F.sum("total_flow").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("running_flow"),
+        F.try_sum("total_flow").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("running_flow"),
         F.row_number().over(w).alias("active_day_no"))
 
 

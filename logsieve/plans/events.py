@@ -19,7 +19,7 @@ from logsieve.functions.stamps import floor_div, utc_day, utc_hour_start, utc_te
 from logsieve.operators.quarantine import reject_reason
 from logsieve.operators.rules import STRING, TEXT, Rule, trimmed
 from logsieve.sources.records import (EVENTS_TOPIC, TOPIC_RECORD_ID, distinct_records,
-                                      message_text, read_records, spread, topic_records)
+                                      message_text, read_records, topic_records)
 
 JSON_MEMBERS = ("STATUS", "ip", "age")
 
@@ -31,8 +31,7 @@ def event_frame(records: DataFrame, names: Sequence[str] | None,
     ``keep_value`` keeps the raw bytes too, for quarantine tables.
     """
     text = message_text()
-    narrow = spread(records.select(*TOPIC_RECORD_ID, *extra, "value"))
-    base = narrow.select(*TOPIC_RECORD_ID, *extra, "value", text.alias("kafka_value"))
+    base = records.select(*TOPIC_RECORD_ID, *extra, "value", text.alias("kafka_value"))
     parsed = with_event(base, "kafka_value", names)
     reason = reject_reason(F.col("value"), F.col("kafka_value"), is_json_topic=True,
                            is_object=F.col("event.is_object"))
@@ -104,12 +103,13 @@ def ip_activity(spark: SparkSession, tables_dir: str, topic: str = EVENTS_TOPIC)
         F.max("kafka_ts").alias("last_seen"))
 
 
-def approx_distinct(col: str, lg_k: int = 14) -> Column:
+def approx_distinct(col: Column | str, lg_k: int = 14) -> Column:
     """Distinct-count estimate from a mergeable HLL sketch.
 
     The sketch keeps exact hash lists while a group is small and switches to
     2^lg_k registers (about 0.8 % standard error at 14) when it grows, so
-    small and large groups both stay within a few percent.
+    small and large groups both stay within a few percent.  The sketch skips
+    empty strings: give values a constant prefix where they count.
     """
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
@@ -125,23 +125,22 @@ def approx_distinct_ips_per_day(spark: SparkSession, tables_dir: str, topic: str
     rows = events(spark, tables_dir, ["ip"], topic).select(
         utc_day(F.col("kafka_ts")).alias("day"), string_member(ev, "ip").alias("ip"))
     return (rows.where(F.col("ip").isNotNull()).groupBy("day")
-            .agg(approx_distinct("ip", lg_k).alias("est_ips")))
+            .agg(approx_distinct(F.concat(F.lit("="), "ip"), lg_k).alias("est_ips")))
 
 
 def json_field_type_counts(spark: SparkSession, tables_dir: str, topic: str = EVENTS_TOPIC) -> DataFrame:
     """Events per top-level member name and JSON type (last repeated value)."""
-    members = events(spark, tables_dir, None, topic, extra=()).select(
-        *TOPIC_RECORD_ID, F.explode(all_members(F.col("event"))).alias("m"))
-    rows = members.select(*TOPIC_RECORD_ID, F.col("m.name").alias("field"),
-                          F.col("m.type").alias("json_type"))
-    return (distinct_records(rows, TOPIC_RECORD_ID + ["field"])
+    members = distinct_records(events(spark, tables_dir, None, topic, extra=()).select(
+        *TOPIC_RECORD_ID, all_members(F.col("event")).alias("members")), TOPIC_RECORD_ID)
+    return (members.select(F.explode("members").alias("m"))
+            .select(F.col("m.name").alias("field"), F.col("m.type").alias("json_type"))
             .groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("events")))
 
 
 def error_rate_per_hour(spark: SparkSession, tables_dir: str, topic: str = EVENTS_TOPIC) -> DataFrame:
     """Share of events per UTC hour whose STATUS string is a 4xx or 5xx code."""
     ev = F.col("event")
-    is_error = F.coalesce(string_member(ev, "STATUS").rlike(r"^[45][0-9]{2}$"), F.lit(False))
+    is_error = F.coalesce(string_member(ev, "STATUS").rlike(r"\A[45][0-9]{2}\z"), F.lit(False))
     rows = events(spark, tables_dir, ["STATUS"], topic).select(
         *TOPIC_RECORD_ID, utc_hour_start(F.col("kafka_ts")).alias("hour_start"),
         is_error.alias("is_error"))

@@ -7,6 +7,8 @@ have been derived, so the de-duplication shuffle moves narrow rows.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,7 @@ from logsieve.operators.sessions import sessions
 from logsieve.session import run_folder
 from logsieve.sinks.tables import write_table
 from logsieve.sources.records import (ACCESS_TOPIC, EVENTS_TOPIC, RECORD_ID, TOPIC_RECORD_ID,
-                                      distinct_records, message_text, read_records,
-                                      spread, topic_records)
+                                      distinct_records, message_text, read_records, topic_records)
 from logsieve.functions.json_members import with_event
 
 
@@ -76,7 +77,7 @@ def heavy_hitter_keys(spark: SparkSession, tables_dir: str, share: float = 0.05)
     recs = distinct_records(read_records(spark, tables_dir).select(*RECORD_ID, "key"))
     per_key = recs.groupBy("key").agg(F.count(F.lit(1)).alias("est_records")).checkpoint()
     total = per_key.select(F.sum("est_records")).scalar()
-    return per_key.where(F.col("est_records") >= F.lit(share) * total)
+    return per_key.where(F.col("est_records") >= F.lit(Decimal(str(share))) * F.lit(total))
 
 
 def replayed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,8 +102,8 @@ def key_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) ->
 def quarantine_verdicts(spark: SparkSession, tables_dir: str,
                         json_topics: tuple[str, ...] = (EVENTS_TOPIC,),
                         max_bytes: int = 65536) -> DataFrame:
-    """Every record with its reject reason (null when accepted) and raw value."""
-    recs = spread(read_records(spark, tables_dir).select(*RECORD_ID, "kafka_ts", "value"))
+    """Every delivery with its reject reason (null when accepted) and raw value; copies are not dropped."""
+    recs = read_records(spark, tables_dir)
     is_json = F.col("topic").isin(list(json_topics)) if json_topics else F.lit(False)
     texts = recs.select(*RECORD_ID, "kafka_ts", "value", message_text().alias("text"))
     # Only JSON-topic messages within the byte limit go through the parser.
@@ -111,8 +112,7 @@ def quarantine_verdicts(spark: SparkSession, tables_dir: str,
         "json_text", (), "parsed")
     reason = reject_reason(F.col("value"), F.col("text"), is_json_topic=is_json,
                            is_object=F.col("parsed.is_object"), max_bytes=max_bytes)
-    return distinct_records(parsed.select(*RECORD_ID, "kafka_ts", "value",
-                                          reason.alias("reject_reason")))
+    return parsed.select(*RECORD_ID, "kafka_ts", "value", reason.alias("reject_reason"))
 
 
 def quarantine_invalid_messages(spark: SparkSession, tables_dir: str,
@@ -120,6 +120,9 @@ def quarantine_invalid_messages(spark: SparkSession, tables_dir: str,
                                 max_bytes: int = 65536, quarantine: str | None = None) -> DataFrame:
     """Label every record accepted or rejected; write rejects to a quarantine table."""
     verdicts = quarantine_verdicts(spark, tables_dir, json_topics, max_bytes)
+    kept_value = F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value")
+    # Both results below come from this one pass over the messages.
+    verdicts = distinct_records(verdicts.select(*RECORD_ID, "kafka_ts", kept_value, "reject_reason")).checkpoint()
     quarantine = quarantine or run_folder(spark, "quarantine")
     write_table(verdicts.where(F.col("reject_reason").isNotNull()), quarantine, mode="overwrite")
     return verdicts.select(*RECORD_ID, F.col("reject_reason").isNull().alias("accepted"),
@@ -128,7 +131,7 @@ def quarantine_invalid_messages(spark: SparkSession, tables_dir: str,
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per topic and reject reason, 'accepted' counted as a reason."""
-    v = quarantine_verdicts(spark, tables_dir)
+    v = distinct_records(quarantine_verdicts(spark, tables_dir).drop("value"))
     return (v.groupBy("topic", F.coalesce("reject_reason", F.lit("accepted")).alias("reject_reason"))
             .agg(F.count(F.lit(1)).alias("records")))
 
@@ -136,7 +139,8 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected records per topic, reason and UTC hour of arrival, to see when
     bad input started."""
-    v = quarantine_verdicts(spark, tables_dir).where(F.col("reject_reason").isNotNull())
+    v = distinct_records(quarantine_verdicts(spark, tables_dir).drop("value")
+                         .where(F.col("reject_reason").isNotNull()))
     return (v.groupBy("topic", "reject_reason",
                       utc_hour_start(F.col("kafka_ts")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("records")))

@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.operators.rules import STRING, Rule, fan_out, flagship_rules, rule_fields
+from logsieve.operators.rules import matched_rule_ids, STRING, Rule, fan_out, flagship_rules, rule_fields
 from logsieve.plans.events import event_frame, events
 from logsieve.plans.lookups import IP_FILE, kv_directory_value, kv_zip_value, properties_value
 from logsieve.session import run_folder
-from logsieve.sinks.tables import overwrite_partitions, write_table
+from logsieve.sinks.tables import existing_table, overwrite_partitions, write_table
 from logsieve.sources.records import (EVENTS_TOPIC, TOPIC_RECORD_ID, distinct_records,
                                       read_records, topic_records)
 
@@ -163,9 +163,11 @@ def backfill_routed_messages(spark: SparkSession, tables_dir: str, from_offset:
         return cond if to_offset is None else cond & (df["kafka_offset"] < F.lit(to_offset))
 
     recs = topic_records(read_records(spark, tables_dir), topic)
-    # The parsed range feeds the quarantine and the routed rows: keep it
+    # The matches and rejects of the range feed the quarantine and the routed rows: keep it
     # between the two writes instead of parsing twice.
-    frame = event_frame(recs.where(in_range(recs)), rule_fields(rules), extra=()).persist()
+    frame = event_frame(recs.where(in_range(recs)), rule_fields(rules), extra=())
+    matching = F.size(F.array_compact(matched_rule_ids(F.col("event"), rules))) > 0
+    frame = frame.where(F.col("reject_reason").isNotNull() | matching).persist()
     try:
         rejects = distinct_records(frame.where(F.col("reject_reason").isNotNull())
                                    .select(*TOPIC_RECORD_ID, "reject_reason", "kafka_value"),
@@ -175,10 +177,7 @@ def backfill_routed_messages(spark: SparkSession, tables_dir: str, from_offset:
         block = F.floor(F.col("kafka_offset") / F.lit(OFFSET_BLOCK)).cast("long").alias("offset_block")
         fresh = route(frame.where(F.col("reject_reason").isNull()), rules).select("*", block)
         parts = ["kafka_partition", "offset_block"]
-        try:
-            current = spark.read.parquet(target)
-        except Exception:  # first run: no table yet
-            current = None
+        current = existing_table(spark, target, fresh.schema)
         if current is None:
             overwrite_partitions(fresh, target, parts)
         else:
@@ -200,4 +199,4 @@ def backfill_routed_messages(spark: SparkSession, tables_dir: str, from_offset:
                  .parquet(f"{target}/kafka_partition={p[0]}/offset_block={p[1]}"))
     finally:
         frame.unpersist()
-    return spark.read.parquet(target).select(*ROUTED_COLUMNS)
+    return spark.read.schema(fresh.schema).parquet(target).select(*ROUTED_COLUMNS)

@@ -67,23 +67,3 @@ def distinct_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     if all(_groupable(f.dataType) for f in df.schema.fields):
         return df.distinct()
     return df.dropDuplicates(keys)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give per-row work one task per core when the scan leaves most idle.
-
-    A large log is read in far more splits than there are cores, and this is
-    a no-op.  A log in a few big files is read by a few tasks only; when they
-    would keep less than half of the cores busy, spreading the rows
-    round-robin before expensive per-row parsing costs less than it saves.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect): leave as is
-        return df
-    if 2 * splits >= cores:
-        return df
-    return df.repartition(cores)

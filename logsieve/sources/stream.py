@@ -16,16 +16,25 @@ from logsieve.sources.tables import table_path
 
 RECORD_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, "
                  "kafka_ts timestamp, key binary, value binary")
+#: Input of one micro-batch, in bytes.
+BATCH_BYTES = 100 << 30
 
 
 def folder_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet record files of ``folder`` as a stream, oldest files first."""
+                  max_files_per_trigger: int | None = None,
+                  max_bytes_per_trigger: int | None = BATCH_BYTES) -> DataFrame:
+    """Parquet record files of ``folder`` as a stream, oldest files first.
+
+    A micro-batch ends after ``max_files_per_trigger`` files if given, else
+    after about ``max_bytes_per_trigger``, also when a backlog is drained.
+    """
     reader = spark.readStream.schema(RECORD_SCHEMA).option("latestFirst", "false")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder)
 
 

@@ -31,14 +31,14 @@ from pyspark.sql.streaming import StreamingQuery
 from logsieve.functions.json_members import string_member
 from logsieve.functions.stamps import DEFAULT_ZONE
 from logsieve.operators.access import stamp_columns
-from logsieve.operators.rules import STRING, Rule, fan_out, rule_fields, trimmed
+from logsieve.operators.rules import STRING, Rule, matched_rule_ids, rule_fields, trimmed
 from logsieve.plans.access import entries_of
 from logsieve.plans.events import approx_distinct, event_frame, event_instant
 from logsieve.plans.lookups import AGE_ZIP, IP_FILE
 from logsieve.plans.records import hourly_volume
 from logsieve.plans.routing import (ROUTED_COLUMNS, ROUTED_SCHEMA, status_ip_age_rules,
                                     status_ip_rules)
-from logsieve.sinks.tables import append_jdbc, read_batches, write_batch
+from logsieve.sinks.tables import append_jdbc, existing_table, read_batches, write_batch
 from logsieve.sources.records import (ACCESS_TOPIC, EVENTS_TOPIC, RECORD_ID, TOPIC_RECORD_ID,
                                       message_text)
 from logsieve.sources.stream import table_stream
@@ -64,6 +64,22 @@ def distinct_stream(records: DataFrame, topic: str | None, max_delay: str | None
     return records.withWatermark("kafka_ts", max_delay).dropDuplicatesWithinWatermark(RECORD_ID)
 
 
+def drop_copies(rows: DataFrame, max_delay: str | None = None) -> DataFrame:
+    """Rows derived from one topic's records, each record once.
+
+    Copies of a record are equal, so they can be dropped after parsing and
+    filtering: only ids of rows that are left enter the state, and no raw
+    message is shuffled.  ``max_delay`` works as in ``distinct_stream``.
+    """
+    if max_delay is None:
+        return rows.dropDuplicates(TOPIC_RECORD_ID)
+    return rows.withWatermark("kafka_ts", max_delay).dropDuplicatesWithinWatermark(TOPIC_RECORD_ID)
+
+
+def _topic(records: DataFrame, topic: str) -> DataFrame:
+    return records.where(F.col("topic") == F.lit(topic))
+
+
 def _snapshot_root(path: str) -> str:
     # A leading underscore keeps the snapshots out of reads of ``path``.
     return f"{path}/_snapshots"
@@ -71,11 +87,8 @@ def _snapshot_root(path: str) -> str:
 
 def _latest_snapshot(spark: SparkSession, path: str, schema: str):
     """(batch id, rows) of the newest snapshot, or (None, None)."""
-    try:
-        snaps = spark.read.schema(schema + ", upto bigint").parquet(_snapshot_root(path))
-        upto = snaps.agg(F.max("upto")).first()[0]
-    except Exception:  # no snapshot yet
-        return None, None
+    snaps = existing_table(spark, _snapshot_root(path), schema + ", upto bigint")
+    upto = None if snaps is None else snaps.agg(F.max("upto")).first()[0]
     if upto is None:
         return None, None
     return upto, snaps.where(F.col("upto") == upto).drop("upto")
@@ -87,9 +100,8 @@ def read_latest(spark: SparkSession, path: str, schema: str, keys: Sequence[str]
     Rows come from the newest snapshot (see ``snapshot_latest``) and the
     ``batch_id=N`` folders written after it.
     """
-    try:
-        rows = spark.read.schema(schema + ", batch_id bigint").parquet(path)
-    except Exception:
+    rows = existing_table(spark, path, schema + ", batch_id bigint")
+    if rows is None:
         rows = spark.createDataFrame([], schema + ", batch_id bigint")
     upto, snapshot = _latest_snapshot(spark, path, schema)
     if upto is not None:
@@ -107,14 +119,10 @@ def snapshot_latest(spark: SparkSession, path: str, schema: str, keys: Sequence[
     long-running stream's output stays cheap to read.  Returns the last
     batch id the snapshot covers (None when nothing was written yet).
     """
-    try:
-        upto = spark.read.schema(schema + ", batch_id bigint").parquet(path) \
-            .agg(F.max("batch_id")).first()[0]
-    except Exception:
-        return None
+    batches = existing_table(spark, path, schema + ", batch_id bigint")
+    upto = None if batches is None else batches.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
-    batches = spark.read.schema(schema + ", batch_id bigint").parquet(path)
     values = [c for c in batches.columns if c not in keys and c != "batch_id"]
     prior_upto, prior = _latest_snapshot(spark, path, schema)
     upto_rows = batches.where(F.col("batch_id") <= F.lit(upto))
@@ -166,15 +174,19 @@ def start_routing(records: DataFrame, rules: Sequence[Rule], folders: JobFolders
     state (see ``distinct_stream``); ``jdbc`` also appends the routed
     messages to a database table.
     """
-    frame = event_frame(distinct_stream(records, topic, max_delay), rule_fields(rules), extra=(),
-                        keep_value=True)
+    frame = event_frame(_topic(records, topic), rule_fields(rules), keep_value=True)
+    rejected = F.col("reject_reason").isNotNull()
+    frame = frame.select(*TOPIC_RECORD_ID, "kafka_ts", "kafka_value", "reject_reason",
+                         F.when(rejected, F.col("value")).alias("value"),
+                         F.array_compact(matched_rule_ids(F.col("event"), rules)).alias("rule_ids"))
+    frame = drop_copies(frame.where(rejected | (F.size("rule_ids") > 0)), max_delay)
     routed_path, quarantine_path = folders.table(table), folders.table("quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             accepted = batch.where(F.col("reject_reason").isNull())
-            routed = fan_out(accepted, rules).select(*ROUTED_COLUMNS)
+            routed = accepted.withColumn("rule_id", F.explode("rule_ids")).select(*ROUTED_COLUMNS)
             write_batch(routed, routed_path, batch_id)
             if jdbc is not None:
                 jdbc.append(routed)
@@ -323,7 +335,7 @@ def archive_access_to_day_folders(spark: SparkSession, tables_dir: str, zone: st
     out = msgs.withColumn("day_text", day_text)
     path = folders.table("archive")
     wait(_start(out, folders, DRAIN, fmt="parquet", path=path, partition_by=["day_text"]))
-    return spark.read.parquet(path).select(*TOPIC_RECORD_ID, "kafka_value", "day_text")
+    return spark.read.schema(out.schema).parquet(path).select(*TOPIC_RECORD_ID, "kafka_value", "day_text")
 
 
 # --------------------------------------------------------- record streams
@@ -338,7 +350,7 @@ def read_topic_stream(spark: SparkSession, tables_dir: str, topic: str = ACCESS_
         F.col("kafka_offset").alias("offset"), F.col("kafka_ts").alias("timestamp"))
     path = folders.table("records")
     wait(_start(out, folders, DRAIN, fmt="parquet", path=path))
-    return spark.read.parquet(path)
+    return spark.read.schema(out.schema).parquet(path)
 
 
 def stream_dedupe_by_offset(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -348,7 +360,7 @@ def stream_dedupe_by_offset(spark: SparkSession, tables_dir: str, root: str | No
     out = distinct_stream(_records(spark, tables_dir, source), None)
     path = folders.table("records")
     wait(_start(out, folders, DRAIN, fmt="parquet", path=path))
-    return spark.read.parquet(path)
+    return spark.read.schema(out.schema).parquet(path)
 
 
 HOURLY_SCHEMA = "topic string, hour_start timestamp, records bigint, null_values bigint, bytes bigint"
@@ -380,11 +392,11 @@ def streaming_user_day_stats(spark: SparkSession, tables_dir: str, root: str | N
     and stays as small as the number of apis.
     """
     folders = job_folders(spark, "user_day_stream", root)
-    recs = distinct_stream(_records(spark, tables_dir, source), ACCESS_TOPIC)
+    recs = _topic(_records(spark, tables_dir, source), ACCESS_TOPIC)
     texts = recs.select(*TOPIC_RECORD_ID, "kafka_ts", message_text().alias("text")) \
         .where(F.col("text").isNotNull())
-    stats = entries_of(texts).groupBy("day", "user_name").agg(
-        F.count(F.lit(1)).alias("requests"), F.sum("flow").alias("total_flow"),
+    stats = drop_copies(entries_of(texts)).groupBy("day", "user_name").agg(
+        F.count(F.lit(1)).alias("requests"), F.try_sum("flow").alias("total_flow"),
         F.collect_set("api").alias("api_set"))
     out = stats.select("day", "user_name", "requests", "total_flow",
                        F.size("api_set").cast("long").alias("apis"))
@@ -401,10 +413,10 @@ def approx_distinct_users_per_hour(spark: SparkSession, tables_dir: str, lg_k: i
                                    source: DataFrame | None = None) -> DataFrame:
     """Streaming estimate of distinct users per local hour (HLL sketch state)."""
     folders = job_folders(spark, "users_per_hour", root)
-    recs = distinct_stream(_records(spark, tables_dir, source), ACCESS_TOPIC)
+    recs = _topic(_records(spark, tables_dir, source), ACCESS_TOPIC)
     texts = recs.select(*TOPIC_RECORD_ID, "kafka_ts", message_text().alias("text")) \
         .where(F.col("text").isNotNull())
-    out = (entries_of(texts).groupBy(F.date_trunc("hour", "local_ts").alias("hour"))
+    out = (drop_copies(entries_of(texts)).groupBy(F.date_trunc("hour", "local_ts").alias("hour"))
            .agg(approx_distinct("user_name", lg_k).alias("est_users"),
                 F.count(F.lit(1)).alias("entries")))
     path = folders.table("users_per_hour")
@@ -423,9 +435,12 @@ def windowed_rule_counts(spark: SparkSession, tables_dir: str, status: str = "40
     """Flagship matches per one-minute window of record time and rule, as state."""
     rules = status_ip_age_rules(spark, tables_dir, status, ip_path)
     folders = job_folders(spark, "windowed_rules", root)
-    frame = event_frame(distinct_stream(_records(spark, tables_dir, source), EVENTS_TOPIC),
-                        rule_fields(rules))
-    routed = fan_out(frame.where(F.col("reject_reason").isNull()), rules)
+    frame = event_frame(_topic(_records(spark, tables_dir, source), EVENTS_TOPIC), rule_fields(rules))
+    matches = (frame.where(F.col("reject_reason").isNull())
+               .select(*TOPIC_RECORD_ID, "kafka_ts",
+                       F.array_compact(matched_rule_ids(F.col("event"), rules)).alias("rule_ids"))
+               .where(F.size("rule_ids") > 0))
+    routed = drop_copies(matches).withColumn("rule_id", F.explode("rule_ids"))
     counts = (routed.groupBy(F.window("kafka_ts", "1 minute").alias("w"), "rule_id")
               .agg(F.count(F.lit(1)).alias("matches"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -442,11 +457,11 @@ def sliding_404_counts_per_ip(spark: SparkSession, tables_dir: str, root: str |
                               source: DataFrame | None = None) -> DataFrame:
     """404 events per client ip in 5-minute windows sliding by one minute."""
     folders = job_folders(spark, "sliding_404", root)
-    frame = event_frame(distinct_stream(_records(spark, tables_dir, source), EVENTS_TOPIC),
-                        ["STATUS", "ip"])
+    frame = event_frame(_topic(_records(spark, tables_dir, source), EVENTS_TOPIC), ["STATUS", "ip"])
     ev = F.col("event")
     hits = frame.where(F.col("reject_reason").isNull() & Rule("s", "STATUS", STRING, "404").matches(ev))
-    hits = hits.select("kafka_ts", string_member(ev, "ip").alias("ip")).where(F.col("ip").isNotNull())
+    hits = drop_copies(hits.select(*TOPIC_RECORD_ID, "kafka_ts", string_member(ev, "ip").alias("ip"))
+                       .where(F.col("ip").isNotNull()))
     counts = (hits.groupBy(F.window("kafka_ts", "5 minutes", "1 minute").alias("w"), "ip")
               .agg(F.count(F.lit(1)).alias("events"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -460,7 +475,7 @@ EVENT_WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, events bigi
 
 
 def watermarked_window_counts(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes",
-                              root: str | None = None,
+                              max_ahead: str = "1 hour", root: str | None = None,
                               source: DataFrame | None = None) -> DataFrame:
     """Per-minute event counts by the events' own time, with a lateness limit.
 
@@ -468,12 +483,16 @@ def watermarked_window_counts(spark: SparkSession, tables_dir: str, lateness: st
     record older than the watermark of the previous micro-batch arrives after
     its window closed and is dropped, and closed windows leave the state.
     Counts are emitted as they change, so the newest windows appear too.
-    Events without a readable time are left out.
+    Events without a readable time are left out, and so are those dated more
+    than ``max_ahead`` after their record: one wrong clock would otherwise move
+    the watermark past all others.
     """
     folders = job_folders(spark, "watermarked_windows", root)
-    frame = event_frame(distinct_stream(_records(spark, tables_dir, source), EVENTS_TOPIC), ["ts"])
+    frame = event_frame(_topic(_records(spark, tables_dir, source), EVENTS_TOPIC), ["ts"])
     timed = (frame.where(F.col("reject_reason").isNull())
-             .select(event_instant().alias("event_ts")).where(F.col("event_ts").isNotNull()))
+             .select(*TOPIC_RECORD_ID, "kafka_ts", event_instant().alias("event_ts"))
+             .where(F.col("event_ts") <= F.col("kafka_ts") + F.expr(f"interval {max_ahead}")))
+    timed = drop_copies(timed).select("event_ts")
     counts = (timed.withWatermark("event_ts", lateness)
               .groupBy(F.window("event_ts", "1 minute").alias("w"))
               .agg(F.count(F.lit(1)).alias("events"))

@@ -1,10 +1,9 @@
 """Stop-and-resume run of the flagship routing stream.
 
-The message table is laid down as time-ordered chunk folders in a landing
-area, the way a log shipper delivers files.  The routing stream runs three
-times on one checkpoint: after the first half has landed, after the rest
-has landed, and once more with nothing new.  The routed table must then
-equal the batch result, every (partition, offset, rule) exactly once.
+The first half of the record times lands as files and is routed; the stream
+stops.  After the rest has landed it starts again on the same checkpoint, and once
+more with nothing new.  The routed table then equals the batch result: every
+(partition, offset, rule) exactly once.
 """
 
 from __future__ import annotations
@@ -18,37 +17,20 @@ from logsieve.sources.stream import folder_stream
 from logsieve.streaming.jobs import read_batches, start_routing
 from logsieve.streaming.runner import DRAIN, job_folders, wait
 
-CHUNKS = 4
-
-
-def chunked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The message table with a ``chunk`` column: CHUNKS spans of record time."""
-    recs = read_records(spark, tables_dir)
-    lo, hi = recs.agg(F.min(F.unix_micros("kafka_ts")), F.max(F.unix_micros("kafka_ts"))).first()
-    width = max(1, (hi - lo) // CHUNKS + 1)
-    chunk = F.floor((F.unix_micros("kafka_ts") - F.lit(lo)) / F.lit(width)).cast("int")
-    return recs.withColumn("chunk", chunk).checkpoint(eager=True)
-
-
 def resume_routing_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagship matches after the stream was stopped half-way and started again."""
     folders = job_folders(spark, "resume_routing")
     landing = folders.table("landing")
-    staged = chunked(spark, tables_dir)
-
-    def land(chunks: range) -> None:
-        for i in chunks:
-            (staged.where(F.col("chunk") == i).drop("chunk").coalesce(1)
-             .write.parquet(f"{landing}/c{i:05d}"))
+    records = read_records(spark, tables_dir)
+    middle = F.lit(records.select(F.min("kafka_ts") + (F.max("kafka_ts") - F.min("kafka_ts")) / 2).first()[0])
 
     def run() -> None:
         rules = status_ip_age_rules(spark, tables_dir)  # lookups re-read at each start
-        source = folder_stream(spark, f"{landing}/*", max_files_per_trigger=1)
-        wait(start_routing(source, rules, folders, DRAIN))
+        wait(start_routing(folder_stream(spark, f"{landing}/*"), rules, folders, DRAIN))
 
-    half = CHUNKS // 2
-    land(range(half))
+    records.where(F.col("kafka_ts") < middle).write.parquet(f"{landing}/first")
     run()
-    land(range(half, CHUNKS))
+    records.where(F.coalesce(F.col("kafka_ts") >= middle, F.lit(True))).write.parquet(f"{landing}/second")
     run()
     run()
     return read_batches(spark, folders.table("routed"), ROUTED_SCHEMA)
