@@ -4,7 +4,9 @@ Training counts every byte with its up to four preceding bytes over all training
 texts.  To predict a byte, the model looks for it after the longest context it
 knows; each miss costs an escape and moves on to the next shorter context, where
 the bytes already ruled out no longer take part (symbol exclusion).  The code
-length of a text is the sum over its bytes and one end mark.
+length of a text is the sum over its bytes and one end mark.  The trie grows with
+the corpus and is never in one place: tasks look up the most frequent grams, and
+the rest meet their branch of the trie in a join.
 
 Beside it stands a unigram word model with add-one smoothing over exact counts.
 """
@@ -15,9 +17,10 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.llm.labelled import id_remainder
@@ -26,10 +29,12 @@ from logsieve.llm.words import LOWER, Block, blocks, text_bytes
 from logsieve.sources.tables import read_table
 
 ORDER = 4
-#: Contexts with their next byte that the trie keeps, most frequent first; bounds what is sent to every task.
-TRIE_NODES = 1 << 20
-#: Words whose counts are sent to every task; all others are joined.
-COMMON_WORDS = 1 << 18
+#: Kinds of counts.
+WORDS, GRAMS = 0, 1
+#: Entries sent to every task, most frequent first; all others are joined.
+COMMON_WORDS, COMMON_GRAMS = 1 << 18, 1 << 20
+#: Distinct grams in one part of the trie, about.
+PART_GRAMS = 1 << 18
 _END_WORD = np.uint64(0)
 
 
@@ -86,7 +91,7 @@ class Lookup:
     """A hash table from 64-bit codes to rows of numbers, queried by whole arrays."""
 
     def __init__(self, codes: np.ndarray, *values: np.ndarray) -> None:
-        self.shift = np.uint64(64 - max(int(2 * len(codes)).bit_length(), 1))
+        self.shift = np.uint64(64 - max((2 * len(codes) - 1).bit_length(), 1))
         size = 1 << (64 - int(self.shift))
         self.codes = np.zeros(size, np.uint64)  # code + 1; 0 is free
         row = np.zeros(size, np.int64)
@@ -165,73 +170,107 @@ class Trie:
         return out
 
 
-def build_trie(counted: DataFrame, nodes: int = TRIE_NODES) -> Trie:
-    """The most frequent nodes of all orders.  Every kept node's shorter contexts are kept too."""
-    orders = [counted.select(F.lit(order).alias("order"), F.col("code").bitwiseAND((1 << 8 * (order + 1)) - 1).alias("code"),
-                             "count") for order in range(ORDER + 1)]
-    every = orders[0]
-    for more in orders[1:]:
-        every = every.union(more)
-    top = (every.groupBy("order", "code").agg(F.sum("count").alias("count")).orderBy(F.desc("count"))
-           .limit(nodes + 1).toPandas())
-    if len(top) > nodes:  # ties with the first one left out go too, or a shorter context could be missing
-        top = top[top["count"] > top["count"].iloc[-1]]
-    return Trie(top["order"].to_numpy(), top["code"].to_numpy().astype(np.uint64), top["count"].to_numpy())
+def gram_logs(trained: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``code, log``: for every wanted gram the log10 probability of its last byte after the others.
+
+    The trie is split by the two bytes before the predicted one, so every task
+    has whole branches from order 2 on.  The shorter orders, at most 65,792
+    nodes, go to all tasks.
+    """
+    pairs = (trained.groupBy(F.col("code").bitwiseAND(0xFFFF).alias("code")).agg(F.sum("count").alias("count"))
+             .toArrow())
+    codes, counts = pairs["code"].to_numpy().astype(np.uint64), pairs["count"].to_numpy()
+    short = [_summed(codes & np.uint64(0xFF), counts), _summed(codes, counts)]
+    parts = 1 + trained.count() // PART_GRAMS
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        codes, counts = rows["code"].to_numpy().astype(np.uint64), rows["count"].to_numpy()
+        seen = counts > 0
+        nodes = [*short, *(_summed(codes[seen] & np.uint64((1 << 8 * (order + 1)) - 1), counts[seen])
+                           for order in range(2, ORDER + 1))]
+        trie = Trie(np.repeat(np.arange(ORDER + 1), [len(c) for c, _ in nodes]), *map(np.concatenate, zip(*nodes, strict=True)))
+        asked = codes[~seen]
+        return pd.DataFrame({"code": asked.astype(np.int64), "log": trie.log10(asked)})
+
+    branch = F.shiftright("code", 8).bitwiseAND(0xFFFF)
+    return (trained.select("code", "count").union(wanted.select("code", F.lit(0).cast("long")))
+            .groupBy(F.pmod(F.xxhash64(branch), F.lit(parts)).alias("part")).applyInPandas(run, "code bigint, log double"))
+
+
+def _most_frequent(counted: DataFrame, log: Column, most: int) -> Lookup:
+    """The ``log`` of the ``most`` most frequent codes, for every task."""
+    found = counted.withColumn("log", log).orderBy(F.desc("count"), "code").limit(most).select("code", "log").toArrow()
+    return Lookup(found["code"].to_numpy().astype(np.int64).view(np.uint64), found["log"].to_numpy().astype(np.float64))
+
+
+def _per_document(doc: np.ndarray, codes: np.ndarray, kind: int) -> tuple[np.ndarray, ...]:
+    """Document, kind, code and number of each distinct code of a document; ``doc`` is sorted."""
+    order = np.lexsort((codes, doc))
+    doc, codes = doc[order], codes[order]
+    first = np.flatnonzero(np.append(True, (codes[1:] != codes[:-1]) | (doc[1:] != doc[:-1])))[:len(codes)]
+    return doc[first], np.full(len(first), kind), codes[first].view(np.int64), np.diff(np.append(first, len(codes)))
 
 
-def score(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score(docs: DataFrame, training: DataFrame, common_words: int = COMMON_WORDS, common_grams: int = COMMON_GRAMS) -> DataFrame:
     """Score every row of ``docs`` by models of all texts in ``training``.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``, the
     scores as log10 probabilities.  A null text is an empty one: just its end.
-    Without training texts every byte is equally likely.
+    Without training texts every byte is equally likely.  ``common_words`` and
+    ``common_grams`` say how many entries are looked up inside the tasks; all
+    others are joined, with the same result.
     """
     counted = saved(count_corpus(training), "corpus-counts")
-    words = counted.where("kind = 0").select("code", "count")
+    words, trained = (counted.where(F.col("kind") == kind).select("code", "count") for kind in (WORDS, GRAMS))
     tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = words.orderBy(F.desc("count"), "code").limit(COMMON_WORDS).toPandas()
-    ends = words.where(F.col("code") == int(_END_WORD)).first()
-    common = common[common["code"] != int(_END_WORD)]
-    table = Lookup(common["code"].to_numpy().astype(np.int64).view(np.uint64),
-                   np.log10(common["count"].to_numpy(np.float64) + 1))
-    end_log = float(np.log10((ends["count"] if ends else 0) + 1))
-    trie = build_trie(counted.where("kind = 1"))
-    names = ["doc_id", "n_tokens", "n_known", "known_log", "score", "rare"]
-    rare_type = pa.struct([("code", pa.int64()), ("times", pa.int32())])
+    after = Window.partitionBy(F.shiftright("code", 8))
+    word_log = F.log10(F.col("count") + 1)
+    gram_log = F.log10(F.col("count") / (F.sum("count").over(after) + F.count("*").over(after)))
+    tables = [_most_frequent(words, word_log, common_words), _most_frequent(trained, gram_log, common_grams)]
+    names = ["doc_id", "n_tokens", "n_known", "known_log", "score", "others"]
+    other = pa.struct([("kind", pa.int32()), ("code", pa.int64()), ("times", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
-                codes, owner = grams(block)
-                bits = np.bincount(owner, weights=trie.log10(codes), minlength=block.docs)
-                hashes, doc = block.hashes(LOWER), block.owner
-                at = table.find(hashes)
-                hit = at >= 0
-                known = np.bincount(doc[hit], weights=table.values[0][at[hit]], minlength=block.docs) + end_log
-                # The rest goes to a join, each word once per document.
-                doc, rest = doc[~hit], hashes[~hit]
-                order = np.lexsort((rest, doc))
-                doc, rest = doc[order], rest[order]
-                first = np.flatnonzero(np.append(True, (rest[1:] != rest[:-1]) | (doc[1:] != doc[:-1])))[:len(rest)]
-                rare = pa.StructArray.from_arrays(
-                    [pa.array(rest[first].view(np.int64)), pa.array(np.diff(np.append(first, len(rest))).astype(np.int32))],
-                    fields=list(rare_type))
-                ends_at = np.searchsorted(doc[first], np.arange(block.docs + 1)).astype(np.int32)
+                ends = np.arange(block.docs)
+                codes = [np.append(block.hashes(LOWER), np.full(block.docs, _END_WORD)), grams(block)[0]]
+                owners = [np.append(block.owner, ends), np.repeat(ends, np.diff(block.offsets) + 1)]
+                found, logs, others = [], [], []
+                for kind in (WORDS, GRAMS):
+                    at = tables[kind].find(codes[kind])
+                    hit, owner = at >= 0, owners[kind]
+                    found.append(np.bincount(owner[hit], minlength=block.docs))
+                    logs.append(np.bincount(owner[hit], weights=tables[kind].values[0][at[hit]], minlength=block.docs)
+                                .astype(np.float64))
+                    others.append(_per_document(owner[~hit], codes[kind][~hit], kind))
+                doc, *columns = (np.concatenate(c) for c in zip(*others, strict=True))
+                order = np.argsort(doc, kind="stable")
+                rest = pa.StructArray.from_arrays(
+                    [pa.array(c[order], f.type) for c, f in zip(columns, other, strict=True)], fields=list(other))
+                bounds = np.searchsorted(doc[order], np.arange(block.docs + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, block.docs), pa.array(block.counts + 1),
-                     pa.array(block.per_doc(hit.astype(np.int64)) + int(ends is not None)), pa.array(known),
-                     pa.array(bits), pa.ListArray.from_arrays(ends_at, rare)], names)
+                    [batch.column(0).slice(block.first, block.docs), pa.array(block.counts + 1), pa.array(found[WORDS]),
+                     pa.array(logs[WORDS]), pa.array(logs[GRAMS]), pa.ListArray.from_arrays(bounds, rest)], names)
 
     rows = saved(docs.select("doc_id", text_bytes().alias("bytes")).mapInArrow(
         run, "doc_id bigint, n_tokens bigint, n_known bigint, known_log double, score double, "
-             "rare array<struct<code: bigint, times: int>>").withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = (rows.select("row", F.inline("rare")).join(words, "code").groupBy("row")
-            .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("more_log")))
-    total = F.col("known_log") + F.coalesce("more_log", F.lit(0.0))
-    return rows.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+             "others array<struct<kind: int, code: bigint, times: bigint>>")
+        .withColumn("row", F.monotonically_increasing_id()), "scored")
+    others = rows.select("row", F.inline("others"))
+    wanted = others.where(F.col("kind") == GRAMS).select("code").distinct()
+    known = (words.select(F.lit(WORDS).alias("kind"), "code", word_log.alias("log"))
+             .union(gram_logs(trained, wanted).select(F.lit(GRAMS), "code", "log")))
+    of = lambda kind, value: F.coalesce(F.sum(F.when(F.col("kind") == kind, value)), F.lit(0))
+    more = others.join(known, ["kind", "code"]).groupBy("row").agg(
+        of(WORDS, F.col("times")).alias("more_known"), of(WORDS, F.col("times") * F.col("log")).alias("more_log"),
+        of(GRAMS, F.col("times") * F.col("log")).alias("more_score"))
+    total = lambda own, rest: F.col(own) + F.coalesce(rest, F.lit(0))
+    return rows.drop("others").join(more, "row", "left").select(
+        "doc_id", "n_tokens", total("n_known", "more_known").alias("n_known"),
         F.lit(int(tokens)).cast("long").alias("train_tokens"),
-        (total - F.col("n_tokens") * F.lit(float(np.log10(int(tokens) + int(distinct) + 1)))).alias("base_score"), "score")
+        (total("known_log", "more_log") - F.col("n_tokens") * F.lit(float(np.log10(int(tokens) + int(distinct) + 1))))
+        .alias("base_score"), total("score", "more_score").alias("score"))
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

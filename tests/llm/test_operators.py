@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -99,6 +101,22 @@ def test_trie_probabilities_sum_to_one():
         assert (10 ** trie.log10(grams)).sum() == pytest.approx(1, abs=0.02)
 
 
+def test_language_model_matches_brute_force(docs, rows):
+    texts = [(t or "").encode() for _, t, *_ in rows]
+    lower = [[w.lower() for w in t.split()] + [None] for t in texts]
+    words = Counter(w for t in lower for w in t)
+    room = sum(words.values()) + len(words) + 1
+    found = [r[1:] for r in ppm.score(docs, docs).collect()]
+    want = [(len(t), len(t), room - len(words) - 1, sum(math.log10((words[w] + 1) / room) for w in t)) for t in lower]
+    for got, expected in zip(sorted(found), sorted(want), strict=True):
+        assert got[:4] == pytest.approx(expected)
+    # Whether an entry is looked up in the task or joined makes no difference, also for unseen texts.
+    half = docs.where("doc_id % 2 = 0")
+    few, many = (sorted(r[1:] for r in ppm.score(docs, half, n, n).collect()) for n in (3, 1 << 20))
+    for a, b in zip(few, many, strict=True):
+        assert a == pytest.approx(b)
+
+
 def test_segments_are_maximal():
     found = toxicity.segments(np.array([4.0, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5]))
     assert [(a, b, round(s)) for a, b, s in found] == [(0, 1, 4), (2, 3, 3), (4, 11, 7)]
