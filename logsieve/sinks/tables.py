@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
+_IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "append",
@@ -50,8 +50,12 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (an upsert by partition)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace only the partitions present in ``df`` (an upsert by partition).
+
+    Rows are gathered by partition first: small partitions become one file each,
+    large ones are split over several tasks.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
@@ -85,7 +89,7 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
     Rows are sent in batches of ``batch_size`` on one connection per
     partition; ``connections`` caps the partitions and so the connections.
     """
-    if not _IDENTIFIER.match(table):
+    if not _IDENTIFIER.fullmatch(table):
         raise ValueError(f"not a table identifier: {table!r}")
     out = df.select(F.col(column))
     if connections is not None:

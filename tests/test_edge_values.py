@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,3 +49,10 @@ def test_an_unreadable_target_keeps_its_rows(spark, scratch):
     upsert_by_key(spark, rows.withColumn("k", F.lit(2)), path, ["k"], ["day"])
     assert spark.read.parquet(path).count() == 2
     assert existing_table(spark, path, rows.schema).count() == 2
+
+
+def test_small_partitions_are_written_as_one_file(spark, scratch):
+    target = Path(scratch, "rebalanced")
+    rows = spark.range(0, 200, 1, 8).select("id", (F.col("id") % 3).alias("day"))
+    upsert_by_key(spark, rows, str(target), ["id"], ["day"])
+    assert [len(list(day.glob("*.parquet"))) for day in target.glob("day=*")] == [1, 1, 1]
