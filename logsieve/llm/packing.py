@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import sys
 import zlib
 from collections.abc import Callable, Iterator
@@ -36,6 +37,9 @@ PARTITION_PIECES = 50_000
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _KNOWN_WORDS = 1 << 18
+#: White space too long for the split pattern, which backtracks over all of it.
+_LONG = 1000
+_LONG_SPACE = re.compile(rf"\s{{{_LONG}}}")
 
 
 class TextEncoder:
@@ -43,8 +47,8 @@ class TextEncoder:
 
     A token never reaches across a blank that stands between two words, so words
     are encoded once and remembered.  Texts with other white space at a word's
-    edge are encoded whole, and texts that spell a special token go through the
-    ``tokenizers`` library itself.
+    edge are encoded whole.  Texts that spell a special token or have very long
+    runs of white space go through the ``tokenizers`` library itself.
     """
 
     def __init__(self, definition: str) -> None:
@@ -64,7 +68,7 @@ class TextEncoder:
         """Ids of a word after a blank; None if it can't be encoded on its own."""
         if len(self.known) >= _KNOWN_WORDS:
             self.known.clear()
-        clean = word and not word[0].isspace() and not word[-1].isspace()
+        clean = word and not word[0].isspace() and not word[-1].isspace() and len(word) < _LONG
         found = np.array(self.encoding.encode_ordinary(" " + word), "<u4").tobytes() if clean else None
         self.known[word] = found
         return found
@@ -72,16 +76,21 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
         if any(token in text for token in self.special):
-            self.exact = self.exact or Tokenizer.from_str(self.definition)
-            return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return self._exactly(text)
         first, *words = text.split(" ")
-        if first and not first[-1].isspace():
+        if first and not first[-1].isspace() and len(first) < _LONG:
             known, missing = self.known, self._word
             parts = [known[w] if w in known else missing(w) for w in words]
             if None not in parts:
                 return np.array(self.encoding.encode_ordinary(first), "<u4").tobytes() + b"".join(parts)
+        if _LONG_SPACE.search(text):
+            return self._exactly(text)
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
+    def _exactly(self, text: str) -> bytes:
+        self.exact = self.exact or Tokenizer.from_str(self.definition)
+        return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
 
 def cuts(length: int, most: int) -> list[tuple[int, int]]:
     """``(start, end)`` of a document's pieces: full ones, but for the first."""

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from logsieve.llm import mixing, packing, ppm, rules, sharding, simhash, sketches, substrings, toxicity
@@ -91,6 +94,14 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert found.sequence_id.nunique() <= packing.least_sequences(found["length"].to_numpy(), 100) * 1.05
 
 
+@pytest.mark.parametrize("text", ["", " ", "a", " a  b\n\nc ", "x" + "\n" * 300_000 + "y", " " * 300_000, " \t" * 200_000 + "z",
+                                  "a b" + "\n" * 300_000 + "c d", "a" * 100_000, "7" * 50_000, "it's 12\u00a0m\u3000\u00e9 \U0001f600", "a <|endoftext|> b"])
+def test_token_ids_equal_the_tokenizer_library(text):
+    definition = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json").read_text()
+    want = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(packing.TextEncoder(definition).encode(text), "<u4").tolist() == want
+
+
 def test_trie_probabilities_sum_to_one():
     codes = np.array([0x6162636465, 0x6162636466, 0x6262636467], np.uint64)
     orders = np.repeat(np.arange(5), 3)
