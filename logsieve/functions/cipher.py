@@ -42,8 +42,12 @@ def _zero_pad(data: Column) -> Column:
 
 def encrypt_column(plaintext: Column, key: str, iv: str) -> Column:
     """Base64 ciphertext of a text column; null stays null, '' stays ''."""
+    return _sealed(_zero_pad(F.encode(plaintext, "UTF-8")), key, iv)
+
+
+def _sealed(padded: Column, key: str, iv: str) -> Column:
+    """Base64 ciphertext of bytes whose length is a multiple of 16."""
     k, v = _key_bytes(key, "key"), _key_bytes(iv, "iv")
-    padded = _zero_pad(F.encode(plaintext, "UTF-8"))
     sealed = F.aes_encrypt(padded, k, F.lit("CBC"), F.lit("PKCS"), v)
     body = F.substring(sealed, 17, F.octet_length(padded))
     # Spark's base64 may wrap long output; the stored format is one line.
@@ -55,17 +59,27 @@ def normalise_stored(stored: Column) -> Column:
     return control_trim(F.regexp_replace(stored, r"[\r\n]", ""))
 
 
-def decrypt_column(stored: Column, key: str, iv: str) -> Column:
-    """Plaintext of a stored ciphertext, or null when it cannot be decrypted."""
+def _opened(text: Column, key: str, iv: str) -> Column:
+    """Decrypted bytes of clean Base64, padding kept; null when it is empty or no ciphertext."""
     k, v = _key_bytes(key, "key"), _key_bytes(iv, "iv")
-    text = normalise_stored(stored)
     body = F.when(text.rlike(_BASE64), F.unbase64(text))
     body = F.when((F.octet_length(body) > 0) & (F.pmod(F.octet_length(body), F.lit(16)) == 0), body)
     last_block = F.substring(body, F.octet_length(body) - 15, 16)
     pkcs_block = F.substring(
         F.aes_encrypt(F.lit(bytearray()), k, F.lit("CBC"), F.lit("PKCS"), last_block), 17, 16)
-    opened = F.try_aes_decrypt(F.concat(v, body, pkcs_block), k, F.lit("CBC"), F.lit("PKCS"))
-    plain = control_trim(F.try_validate_utf8(opened.cast("string")))
+    return F.try_aes_decrypt(F.concat(v, body, pkcs_block), k, F.lit("CBC"), F.lit("PKCS"))
+
+
+def decrypt_column(stored: Column, key: str, iv: str) -> Column:
+    """Plaintext of a stored ciphertext, or null when it cannot be decrypted."""
+    text = normalise_stored(stored)
+    plain = control_trim(F.try_validate_utf8(_opened(text, key, iv).cast("string")))
     return (F.when(stored.isNull(), F.lit(None).cast("string"))
             .when(text == "", F.lit(""))
             .otherwise(plain))
+
+
+def rotate_column(stored: Column, key: str, iv: str, new_key: str, new_iv: str) -> Column:
+    """The same bytes, padding included, under a new key; '' stays '', unreadable values become null."""
+    text = normalise_stored(stored)
+    return F.when(text == "", F.lit("")).otherwise(_sealed(_opened(text, key, iv), new_key, new_iv))

@@ -35,6 +35,31 @@ def tokens(text: Column) -> Column:
     return F.split(F.regexp_replace(text, r"\A[ \t]+|[ \t]+\z", ""), r"[ \t]+")
 
 
+def flow_value(text: Column) -> Column:
+    """A flow of ASCII digits as a number; null if it is none or exceeds 64 bits."""
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long"))
+
+
+def usage(line_tokens: Column) -> Column:
+    """An access line of any documented layout as a struct, or null.
+
+    Lines have four tokens (date, api, user name, flow) or seven (date, api, api
+    url, api prefix, user name, user id, flow).  The date is a stamp or a plain
+    ``yyyyMMdd`` day, which leaves ``local_ts`` null.
+    """
+    t, wide = line_tokens, F.size(line_tokens) == 7
+    date = F.get(t, 0)
+    local_ts = parse_stamp(date)
+    plain = F.concat_ws("-", F.substring(date, 1, 4), F.substring(date, 5, 2), F.substring(date, 7, 2))
+    day = F.coalesce(F.to_date(local_ts), F.when(date.rlike(r"\A[0-9]{8}\z"), plain.try_cast("date")))
+    flow = flow_value(F.when(wide, F.get(t, 6)).otherwise(F.get(t, 3)))
+    fields = F.struct(day.alias("day"), local_ts.alias("local_ts"), F.get(t, 1).alias("api"),
+                      F.when(wide, F.get(t, 2)).alias("api_url"), F.when(wide, F.get(t, 3)).alias("api_prefix"),
+                      F.when(wide, F.get(t, 4)).otherwise(F.get(t, 2)).alias("user_name"),
+                      F.when(wide, F.get(t, 5)).alias("user_id"), flow.alias("flow"))
+    return F.when(F.size(t).isin(4, 7) & day.isNotNull() & flow.isNotNull(), fields)
+
+
 def entries(df: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """One row per access line that is an entry, with local_ts, day, api,
     user_name and flow added to the ``keep`` columns.
@@ -45,9 +70,8 @@ def entries(df: DataFrame, text_col: str = "text", keep: list[str] | None = None
     keep = keep if keep is not None else [c for c in df.columns if c != text_col]
     tokenised = df.select(*keep, tokens(F.col(text_col)).alias("_tokens"))
     t = F.col("_tokens")
-    flow_text = F.get(t, 3)
     local_ts = parse_stamp(F.get(t, 0))
-    flow = F.when(flow_text.rlike(r"\A[0-9]+\z"), flow_text.try_cast("long"))
+    flow = flow_value(F.get(t, 3))
     is_entry = (F.size(t) == 4) & local_ts.isNotNull() & flow.isNotNull()
     entry = F.struct(local_ts.alias("local_ts"), F.to_date(local_ts).alias("day"),
                      F.get(t, 1).alias("api"), F.get(t, 2).alias("user_name"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.functions.stamps import DEFAULT_ZONE
-from logsieve.operators.access import entries, stamp_columns
+from logsieve.operators.access import entries, stamp_columns, tokens, usage
 from logsieve.session import run_folder
 from logsieve.sinks.tables import overwrite_partitions, upsert_by_key, write_table
 from logsieve.sources.records import (ACCESS_TOPIC, TOPIC_RECORD_ID, distinct_records,
@@ -45,6 +45,29 @@ def parse_access_entries(spark: SparkSession, tables_dir: str, zone: str = DEFAU
     return access_entries(spark, tables_dir)
 
 
+USAGE_SCHEMA = ("kafka_partition int, kafka_offset bigint, day date, local_ts timestamp_ntz, api string, "
+                "api_url string, api_prefix string, user_name string, user_id string, flow bigint")
+
+
+def load_access_usage(spark: SparkSession, tables_dir: str, target: str | None = None,
+                      topic: str = ACCESS_TOPIC) -> DataFrame:
+    """Access lines of every documented layout as one usage table.
+
+    One pass writes two Parquet folders below ``target``: ``accepted=true`` holds
+    the usage rows, ``accepted=false`` every other record with its partition,
+    offset and raw value.  Returns the usage rows.
+    """
+    target = target or run_folder(spark, "access_usage")
+    lines = topic_records(read_records(spark, tables_dir), topic).select(
+        *TOPIC_RECORD_ID, "value", usage(tokens(message_text())).alias("usage"))
+    accepted = F.col("usage").isNotNull()
+    rows = distinct_records(lines.select(*TOPIC_RECORD_ID, "usage", accepted.alias("accepted"),
+                                         F.when(~accepted, F.col("value")).alias("value")), TOPIC_RECORD_ID)
+    write_table(rows.select(*TOPIC_RECORD_ID, "usage.*", "value", "accepted"), target, "overwrite", ["accepted"])
+    return (spark.read.schema(USAGE_SCHEMA + ", accepted boolean").parquet(target)
+            .where("accepted").drop("accepted"))
+
+
 def parse_log_timestamp(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Leading stamp of every access line: text, local time and epoch ms in ``zone``."""
     texts = access_texts(read_records(spark, tables_dir))

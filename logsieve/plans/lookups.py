@@ -27,6 +27,7 @@ KV_DIRECTORY_FILES = "kv_dir_files"
 KV_ZIP_ARCHIVES = "kv_zip_archives"
 
 IP_FILE = "file:/data/conf/ip.txt"
+RULES_FILE = "file:/data/conf/gateway_rules.properties"
 AGE_ZIP = "file:/data/lookup/zip/age_nested.zip"
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.functions.stamps import utc_hour_start
@@ -52,6 +52,29 @@ def message_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("kafka_offset").alias("max_offset")))
 
 
+def list_missing_offsets(spark: SparkSession, tables_dir: str, block: int = 1_000_000) -> DataFrame:
+    """Unbroken ranges of offsets without a record, per topic and partition.
+
+    Offsets are sorted in blocks of ``block``, and the step from one block to the
+    next is taken between the blocks' edge records, so no task holds a whole
+    partition.  ``before_ts`` and ``after_ts`` are the times of the records around
+    the gap.
+    """
+    part = ["topic", "kafka_partition"]
+    record = F.struct("kafka_offset", "kafka_ts")
+    recs = distinct_records(read_records(spark, tables_dir).select(*RECORD_ID, "kafka_ts")).select(
+        *part, F.floor(F.col("kafka_offset") / F.lit(block)).alias("block"), record.alias("record"))
+    inside = Window.partitionBy(*part, "block").orderBy("record")
+    between = Window.partitionBy(*part).orderBy("block")
+    steps = recs.select(*part, F.col("record").alias("a"), F.lead("record").over(inside).alias("b"))
+    edges = (recs.groupBy(*part, "block").agg(F.min("record").alias("first"), F.max("record").alias("a"))
+             .select(*part, "a", F.lead("first").over(between).alias("b")))
+    first, last = F.col("a.kafka_offset") + 1, F.col("b.kafka_offset") - 1
+    return steps.union(edges).where(last >= first).select(
+        *part, first.alias("first_missing"), last.alias("last_missing"), (last - first + 1).alias("missing"),
+        F.col("a.kafka_ts").alias("before_ts"), F.col("b.kafka_ts").alias("after_ts"))
+
+
 def messages_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per topic and key (null key included) and the key's share."""
     recs = distinct_records(read_records(spark, tables_dir).select(*RECORD_ID, "key"))
@@ -265,3 +288,12 @@ SELECT topic, kafka_partition, CAST(sum(copies) AS BIGINT) AS deliveries, count(
        count(*) FILTER (WHERE copies > 1) AS replayed_records
 FROM c GROUP BY topic, kafka_partition
 """
+
+LIST_MISSING_OFFSETS_SQL = """
+WITH r AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts FROM kafka_records),
+n AS (SELECT *, lead(kafka_offset) OVER w AS following, lead(kafka_ts) OVER w AS after_ts
+      FROM r WINDOW w AS (PARTITION BY topic, kafka_partition ORDER BY kafka_offset))
+SELECT topic, kafka_partition, kafka_offset + 1 AS first_missing, following - 1 AS last_missing,
+       following - kafka_offset - 1 AS missing, kafka_ts AS before_ts, after_ts
+FROM n WHERE following > kafka_offset + 1
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logsieve.operators.rules import matched_rule_ids, STRING, Rule, fan_out, flagship_rules, rule_fields
 from logsieve.plans.events import event_frame, events
-from logsieve.plans.lookups import IP_FILE, kv_directory_value, kv_zip_value, properties_value
+from logsieve.plans.lookups import AGE_ZIP, IP_FILE, RULES_FILE, kv_directory_value, kv_zip_value, properties_value
 from logsieve.session import run_folder
 from logsieve.sinks.tables import existing_table, overwrite_partitions, write_table
 from logsieve.sources.records import (EVENTS_TOPIC, TOPIC_RECORD_ID, distinct_records,
@@ -91,6 +91,30 @@ def route_rule_list(spark: SparkSession, tables_dir: str,
     return routed_messages(spark, tables_dir, [Rule(*r) for r in rules], topic)
 
 
+def preview_lookup_change(spark: SparkSession, tables_dir: str, status: str = "404", ip_path: str = IP_FILE,
+                          new_ip_path: str = RULES_FILE, new_age_zip: str = AGE_ZIP,
+                          topic: str = EVENTS_TOPIC) -> DataFrame:
+    """Routed rows that new lookup files would add (``gained``) or remove (``lost``).
+
+    The flagship rules are compared with the same rules under an ip from
+    ``new_ip_path`` and an age from the archive ``new_age_zip``, in one pass over
+    the events.  A missing or unreadable lookup raises ``LookupUnavailable``;
+    one without the key switches its rule off.  Nothing is written.
+    """
+    current = status_ip_age_rules(spark, tables_dir, status, ip_path)
+    new = status_ip_age_rules(spark, tables_dir, status, new_ip_path, new_age_zip)
+    changes = []
+    for old_rule, new_rule in zip(current, new, strict=True):
+        before, after = old_rule.matches(F.col("event")), new_rule.matches(F.col("event"))
+        change = F.when(after, F.lit("gained")).otherwise(F.lit("lost"))
+        changes.append(F.when(before != after, F.struct(F.lit(old_rule.rule_id).alias("rule_id"),
+                                                        change.alias("change"))))
+    rows = (events(spark, tables_dir, rule_fields(current), topic, extra=())
+            .select(*TOPIC_RECORD_ID, "kafka_value", F.explode(F.array_compact(F.array(*changes))).alias("c"))
+            .select(*TOPIC_RECORD_ID, "c.rule_id", "c.change", "kafka_value"))
+    return distinct_records(rows, ROUTED_KEY)
+
+
 def _rule_flags(spark: SparkSession, tables_dir: str, rules: Sequence[Rule], topic: str) -> DataFrame:
     """Per distinct record: rejected flag and one match flag per rule."""
     recs = topic_records(read_records(spark, tables_dir), topic)

@@ -9,13 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.functions.cipher import decrypt_column, encrypt_column, normalise_stored
+from logsieve.functions.cipher import decrypt_column, encrypt_column, normalise_stored, rotate_column
 from logsieve.functions.text import control_trim
+from logsieve.session import run_folder
+from logsieve.sinks.tables import write_table
 from logsieve.sources.tables import read_table
 
 SECRETS = "account_secrets"
 DEMO_KEY = "fixture-key-0001"
 DEMO_IV = "fixture-iv-00001"
+NEW_DEMO_KEY = "fixture-key-0002"
+NEW_DEMO_IV = "fixture-iv-00002"
 
 
 def encrypt_secret_column(spark: SparkSession, tables_dir: str, key: str = DEMO_KEY,
@@ -45,6 +49,27 @@ def encrypt_decrypt_round_trip(spark: SparkSession, tables_dir: str, key: str =
                                        F.col("decrypted").eqNullSafe(F.col("expected"))))
 
 
+def rotate_cipher_key(spark: SparkSession, tables_dir: str, old_key: str = DEMO_KEY, old_iv: str = DEMO_IV,
+                      new_key: str = NEW_DEMO_KEY, new_iv: str = NEW_DEMO_IV, target: str | None = None) -> DataFrame:
+    """Stored ciphertexts under a new key: ``field_id, status, new_cipher``.
+
+    ``status`` is ``rotated``, ``missing`` (null), ``empty`` or ``invalid``.  The
+    rows are written below ``target``, one folder per status; ``status=invalid``
+    keeps the stored text of values that are no ciphertext.  The job always reads
+    the old values and replaces the whole target, so a rerun rotates nothing twice.
+    """
+    target = target or run_folder(spark, "rotated_secrets")
+    stored = F.col("stored_cipher")
+    new = rotate_column(stored, old_key, old_iv, new_key, new_iv)
+    rows = read_table(spark, tables_dir, SECRETS).select("field_id", "stored_cipher", new.alias("new_cipher"))
+    status = (F.when(stored.isNull(), "missing").when(F.col("new_cipher").isNull(), "invalid")
+              .when(F.col("new_cipher") == "", "empty").otherwise("rotated"))
+    rows = rows.withColumn("status", status).withColumn("stored_cipher", F.when(F.col("status") == "invalid", stored))
+    write_table(rows, target, "overwrite", ["status"])
+    return (spark.read.schema("field_id bigint, new_cipher string, status string").parquet(target)
+            .select("field_id", "status", "new_cipher"))
+
+
 def equal_ciphertext_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored ciphertexts shared by two or more fields: what a fixed IV leaks."""
     s = read_table(spark, tables_dir, SECRETS)

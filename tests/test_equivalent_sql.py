@@ -45,6 +45,7 @@ CASES = {
     "parse_kv_directory": (lookups.parse_kv_directory, lookups.PARSE_KV_DIRECTORY_SQL),
     "last_value_per_lookup_key": (lookups.last_value_per_lookup_key, lookups.LAST_VALUE_PER_LOOKUP_KEY_SQL),
     "lookup_key_conflicts": (lookups.lookup_key_conflicts, lookups.LOOKUP_KEY_CONFLICTS_SQL),
+    "list_missing_offsets": (records.list_missing_offsets, records.LIST_MISSING_OFFSETS_SQL),
     "replayed_deliveries": (records.replayed_deliveries, records.REPLAYED_DELIVERIES_SQL),
     "equal_ciphertext_groups": (secrets.equal_ciphertext_groups, secrets.EQUAL_CIPHERTEXT_GROUPS_SQL),
     "archive_access_to_day_folders": (jobs.archive_access_to_day_folders,
