@@ -54,6 +54,18 @@ class Rule:
             probe = text_form(event, self.field)
         return F.coalesce(probe == F.lit(self.operand), F.lit(False))
 
+    def may_match(self, text: Column) -> Column:
+        """False only for messages that cannot match, judged before they are parsed.
+
+        A matching message spells the operand out or has an escape in it.  Only
+        the text ``null`` also stands for members that are missing.
+        """
+        if self.operand is None:
+            return F.lit(False)
+        if self.mode == TEXT and self.operand == "null":
+            return F.lit(True)
+        return text.contains(F.lit(self.operand)) | text.contains(F.lit("\\"))
+
 
 def rule_fields(rules: Sequence[Rule]) -> list[str]:
     """The member names the rules read (the parser returns only these)."""

@@ -9,6 +9,8 @@ rules and reports read its output with built-in expressions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from logsieve.functions.json_members import (all_members, member_text, member_ty
                                              string_member, with_event)
 from logsieve.functions.stamps import floor_div, utc_day, utc_hour_start, utc_text_instant
 from logsieve.operators.quarantine import reject_reason
-from logsieve.operators.rules import STRING, TEXT, Rule, trimmed
+from logsieve.operators.rules import STRING, TEXT, Rule, rule_fields, trimmed
 from logsieve.sources.records import (EVENTS_TOPIC, TOPIC_RECORD_ID, distinct_records,
                                       message_text, read_records, topic_records)
 
@@ -57,9 +59,19 @@ def extract_json_fields(spark: SparkSession, tables_dir: str, topic: str = EVENT
     return distinct_records(out, TOPIC_RECORD_ID)
 
 
+def candidate_events(spark: SparkSession, tables_dir: str, rules: Sequence[Rule], topic: str = EVENTS_TOPIC,
+                     extra: Sequence[str] = ()) -> DataFrame:
+    """Accepted events that can match one of ``rules``; the others are never parsed."""
+    records = topic_records(read_records(spark, tables_dir), topic)
+    text = F.col("value").cast("string")  # not validated yet: the search compares bytes
+    possible = reduce(or_, [r.may_match(text) for r in rules], F.lit(False))
+    frame = event_frame(records.where(possible), rule_fields(rules), extra)
+    return frame.where(F.col("reject_reason").isNull())
+
+
 def filter_by_rule(spark: SparkSession, tables_dir: str, rule: Rule, topic: str) -> DataFrame:
     """Events matching one rule: partition, offset and the original text."""
-    hits = (events(spark, tables_dir, [rule.field], topic, extra=())
+    hits = (candidate_events(spark, tables_dir, [rule], topic)
             .where(rule.matches(F.col("event")))
             .select(*TOPIC_RECORD_ID, "kafka_value"))
     return distinct_records(hits, TOPIC_RECORD_ID)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.operators.rules import matched_rule_ids, STRING, Rule, fan_out, flagship_rules, rule_fields
-from logsieve.plans.events import event_frame, events
+from logsieve.plans.events import candidate_events, event_frame
 from logsieve.plans.lookups import AGE_ZIP, IP_FILE, RULES_FILE, kv_directory_value, kv_zip_value, properties_value
 from logsieve.session import run_folder
 from logsieve.sinks.tables import existing_table, overwrite_partitions, write_table
@@ -53,7 +53,7 @@ def route(events_df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def routed_messages(spark: SparkSession, tables_dir: str, rules: Sequence[Rule],
                     topic: str = EVENTS_TOPIC) -> DataFrame:
     """Events of ``topic`` routed by ``rules``, one row per event and matching rule."""
-    return route(events(spark, tables_dir, rule_fields(rules), topic, extra=()), rules)
+    return route(candidate_events(spark, tables_dir, rules, topic), rules)
 
 
 def route_status_ip_age_batch(spark: SparkSession, tables_dir: str, status: str = "404",
@@ -109,7 +109,7 @@ def preview_lookup_change(spark: SparkSession, tables_dir: str, status: str = "4
         change = F.when(after, F.lit("gained")).otherwise(F.lit("lost"))
         changes.append(F.when(before != after, F.struct(F.lit(old_rule.rule_id).alias("rule_id"),
                                                         change.alias("change"))))
-    rows = (events(spark, tables_dir, rule_fields(current), topic, extra=())
+    rows = (candidate_events(spark, tables_dir, [*current, *new], topic)
             .select(*TOPIC_RECORD_ID, "kafka_value", F.explode(F.array_compact(F.array(*changes))).alias("c"))
             .select(*TOPIC_RECORD_ID, "c.rule_id", "c.change", "kafka_value"))
     return distinct_records(rows, ROUTED_KEY)

@@ -9,7 +9,7 @@ from logsieve.functions.stamps import floor_div
 from logsieve.operators.access import entries
 from logsieve.operators.latest import with_latest
 from logsieve.operators.rules import STRING, Rule, trimmed
-from logsieve.plans.events import events
+from logsieve.plans.events import candidate_events
 from logsieve.sources.records import (ACCESS_TOPIC, EVENTS_TOPIC, TOPIC_RECORD_ID, distinct_records,
                                       message_text, read_records, topic_records)
 
@@ -23,7 +23,7 @@ def trace_404_to_last_request(spark: SparkSession, tables_dir: str, status: str
     """
     rule = Rule("status", "STATUS", STRING, trimmed(status))
     failed = distinct_records(
-        events(spark, tables_dir, [rule.field], topic, extra=("key", "kafka_ts"))
+        candidate_events(spark, tables_dir, [rule], topic, extra=("key", "kafka_ts"))
         .where(rule.matches(F.col("event"))).select(*TOPIC_RECORD_ID, "key", "kafka_ts"), TOPIC_RECORD_ID)
     keyed = topic_records(read_records(spark, tables_dir), access_topic).where(F.col("key").isNotNull())
     lines = keyed.select(*TOPIC_RECORD_ID, "key", "kafka_ts", message_text().alias("text"))

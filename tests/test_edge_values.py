@@ -12,6 +12,7 @@ from logsieve.functions.json_members import parse_members
 from logsieve.functions.stamps import parse_stamp
 from logsieve.operators.access import entries
 from logsieve.operators.lookups import properties
+from logsieve.plans.routing import route_rule_list
 from logsieve.sinks.tables import existing_table, upsert_by_key
 
 
@@ -56,3 +57,17 @@ def test_small_partitions_are_written_as_one_file(spark, scratch):
     rows = spark.range(0, 200, 1, 8).select("id", (F.col("id") % 3).alias("day"))
     upsert_by_key(spark, rows, str(target), ["id"], ["day"])
     assert [len(list(day.glob("*.parquet"))) for day in target.glob("day=*")] == [1, 1, 1]
+
+
+def test_rules_find_escaped_and_missing_members(spark, scratch):
+    # Made-up events: the operand spelled out, escaped, missing, null and absent.
+    texts = ['{"STATUS":"404"}', '{"STATUS":"4\\u00304"}', '{"\\u0053TATUS":"404","age":1}', '{"age":null}', '{"age":"18"}',
+             '{"STATUS":404}', '404', None]
+    rows = [("api_events", 0, i, t if t is None else bytearray(t.encode())) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset bigint, value binary").write.parquet(
+        scratch + "/kafka_records.parquet")
+    found = lambda *rule: sorted(r.kafka_offset for r in route_rule_list(spark, scratch, [("r", *rule)]).collect())
+    assert found("STATUS", "string", "404") == [0, 1, 2]
+    assert found("STATUS", "text", "404") == [0, 1, 2, 5]
+    assert found("age", "text", "null") == [0, 1, 3, 5]
+    assert found("age", "text", None) == []
