@@ -274,7 +274,8 @@ def load_properties(data: bytes) -> list[tuple[str, str]]:
         if trailing % 2 == 1:
             cur, cont = body[:-1], True
         else:
-            logical.append(body)
+            if body:  # a lone backslash before a blank line leaves nothing
+                logical.append(body)
             cur, cont = "", False
     if cont and cur:
         logical.append(cur)
