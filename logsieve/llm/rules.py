@@ -1,10 +1,10 @@
 """Quality rules: junk texts, and lines that recur across a host's documents.
 
 Lines are normalised (case, digits and spacing do not matter) and hashed.  For
-every host the distinct documents with a line are counted; copies of a document
-show the line between the same neighbours and count once.  Lines above the
-limits are boilerplate: they are removed, and a document that has little text
-left is rejected.
+every host the distinct documents with a line are counted; copies and near copies
+of a document (whose SimHash fingerprints differ in few bits) count once.  Lines
+above the limits are boilerplate: they are removed, and a document that has
+little text left is rejected.
 """
 
 from __future__ import annotations
@@ -19,11 +19,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsieve.llm.components import connected_components
+from logsieve.llm.simhash import near_links, text_fingerprint
 from logsieve.llm.tables import joined, matched, saved, with_row_key, with_text
 from logsieve.llm.words import LOWER, Block, blocks, mix, ranges, running, span_hashes, text_bytes
 from logsieve.sources.tables import read_table
 
 REPEAT_WINDOW = 8
+#: Documents are copies if the fingerprints of their 3-word shingles differ in at most 3 bits.
+COPY_SHINGLE, COPY_BITS = 3, 3
 _NEWLINE = 10
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 #: Letters in lower case, every digit as 0.
@@ -61,7 +65,7 @@ def line_hashes(block: Block, words: np.ndarray) -> np.ndarray:
 
 
 def measure(block: Block) -> tuple[list[np.ndarray], np.ndarray, list[np.ndarray]]:
-    """Per document the counts; per line its owner, and hash, words and surroundings."""
+    """Per document the counts; per line its owner, and hash and words."""
     sums = np.zeros((2, len(block.data) + 1), np.int64)
     np.cumsum((block.data & 0xC0) != 0x80, out=sums[0, 1:])
     np.cumsum(_SYMBOLS[block.data], out=sums[1, 1:])
@@ -80,17 +84,13 @@ def measure(block: Block) -> tuple[list[np.ndarray], np.ndarray, list[np.ndarray
     found = [counts, block.per_doc(sums[0][block.end] - sums[0][block.start]),
              sums[1][block.offsets[1:]] - sums[1][block.offsets[:-1]],
              np.bincount(lines[earlier], minlength=block.docs), block.per_doc(covered.astype(np.int64))]
-    normal = line_hashes(block, words)
-    inside = np.diff(lines) == 0
-    before, after = np.zeros(len(lines), np.uint64), np.zeros(len(lines), np.uint64)
-    before[1:][inside], after[:-1][inside] = normal[:-1][inside], normal[1:][inside]
-    return found, lines, [normal.view(np.int64), words[1] - words[0], mix(before * np.uint64(3) + after).view(np.int64)]
+    return found, lines, [line_hashes(block, words).view(np.int64), words[1] - words[0]]
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """``doc_id, row_key, source``, the counts and ``lines`` (hash, words, surroundings) of every row."""
-    line = pa.struct([("line", pa.int64()), ("words", pa.int64()), ("around", pa.int64())])
-    names = ["doc_id", "row_key", "source", *_COUNTS, "lines"]
+    """``doc_id, row_key, source``, the counts, ``fingerprint`` and ``lines`` (hash, words) of every row."""
+    line = pa.struct([("line", pa.int64()), ("words", pa.int64())])
+    names = ["doc_id", "row_key", "source", *_COUNTS, "fingerprint", "lines"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,13 +98,27 @@ def text_measures(docs: DataFrame) -> DataFrame:
                 counts, owner, columns = measure(block)
                 ends = np.searchsorted(owner, np.arange(block.docs + 1)).astype(np.int32)
                 lines = pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], fields=list(line))
-                keys = [batch.column(i).slice(block.first, block.docs) for i in range(3)]
+                *keys, texts = [batch.column(i).slice(block.first, block.docs) for i in range(4)]
+                prints = [text_fingerprint(t.as_py(), COPY_SHINGLE) for t in texts]
                 yield pa.RecordBatch.from_arrays(
-                    [*keys, *(pa.array(c, pa.int64()) for c in counts), pa.ListArray.from_arrays(ends, lines)], names)
+                    [*keys, *(pa.array(c, pa.int64()) for c in [*counts, prints]), pa.ListArray.from_arrays(ends, lines)],
+                    names)
 
     return with_row_key(docs, "source", text_bytes().alias("bytes")).mapInArrow(
         run, "doc_id bigint, row_key bigint, source string, " + "".join(f"{c} bigint, " for c in _COUNTS)
-        + "lines array<struct<line: bigint, words: bigint, around: bigint>>")
+        + "fingerprint bigint, lines array<struct<line: bigint, words: bigint>>")
+
+
+def line_documents_seen(lines: DataFrame, prints: DataFrame) -> DataFrame:
+    """``host, line, seen``: the distinct documents of the host that have the line.
+
+    ``lines`` has ``host, line, fingerprint``, and ``prints`` every ``fingerprint``
+    once.  Fingerprints linked by a chain of near ones are one document.
+    """
+    roots = connected_components(near_links(prints, COPY_BITS)).withColumnRenamed("id", "fingerprint")
+    return (lines.select("host", "line", "fingerprint").distinct().join(roots, "fingerprint", "left")
+            .select("host", "line", F.coalesce("root", "fingerprint").alias("document")).distinct()
+            .groupBy("host", "line").agg(F.count("*").alias("seen")))
 
 
 def judge(docs: DataFrame, least_words: int = 20, most_repeated: float = 30, line_share: float = 0.02,
@@ -116,18 +130,18 @@ def judge(docs: DataFrame, least_words: int = 20, most_repeated: float = 30, lin
     ``least_words`` words or with over ``most_repeated`` percent of them in
     repeated 8-word windows.  A line is boilerplate if at least
     ``line_documents`` distinct documents of its source and over ``line_share``
-    of that source's documents have it; a document that keeps under ``least_left``
+    of that source's documents have it (near copies are one); a document that keeps under ``least_left``
     of its words is rejected.  Null sources are one host, null texts have no
     words.  The second table lists ``doc_id, row_key, lines`` (hashes) where a
     kept document has boilerplate.
     """
     rows = saved(text_measures(docs), "text-measures")
     host = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("host")
-    lines = rows.select("doc_id", "row_key", host, F.posexplode("lines").alias("at", "found")).select(
-        "doc_id", "row_key", "host", "at", "found.*")
+    lines = rows.select("doc_id", "row_key", host, "fingerprint", F.posexplode("lines").alias("at", "found")).select(
+        "doc_id", "row_key", "host", "fingerprint", "at", "found.*")
+    prints = saved(rows.select("fingerprint").distinct(), "distinct-fingerprints")
     sizes = rows.groupBy(host).agg(F.count("*").alias("documents"))
-    common = (lines.select("host", "line", "around").distinct().groupBy("host", "line")
-              .agg(F.count("*").alias("seen")).where(F.col("seen") >= line_documents)
+    common = (line_documents_seen(lines, prints).where(F.col("seen") >= line_documents)
               .join(sizes, "host").where(F.col("seen") > F.col("documents") * line_share).select("host", "line"))
     # At most one entry per line of a document, also where rows repeat.
     removed = saved(
@@ -137,7 +151,7 @@ def judge(docs: DataFrame, least_words: int = 20, most_repeated: float = 30, lin
                 F.aggregate("found.words", F.lit(0).cast("long"), lambda a, b: a + b).alias("removed")), "common-lines")
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     left = F.col("n_words") - F.col("n_removed_words")
-    verdicts = (joined(rows.drop("lines"), removed.drop("lines"))
+    verdicts = (joined(rows.drop("lines", "fingerprint"), removed.drop("lines"))
                 .withColumn("n_removed_words", F.coalesce("removed", F.lit(0))).drop("removed")
                 .withColumn("base_failed", failed)
                 .withColumn("kept", ~failed & (left >= F.col("n_words") * least_left)))

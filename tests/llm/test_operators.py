@@ -148,6 +148,21 @@ def test_counts_of_quality_rules(docs, rows):
     assert got == sorted((len(w), sum(map(len, w))) for w in (WORD.findall(t or "") for _, t, *_ in rows))
 
 
+def test_boilerplate_is_counted_by_documents(spark):
+    """A three-line footer goes as a whole; a refrain and the lines of near copies stay."""
+    rng = np.random.default_rng(5)
+    make = lambda n: " ".join(f"w{i}" for i in rng.integers(0, 10_000, n))
+    footer = "all rights reserved\nread our terms of use\nwrite to the editor"  # made up for this test
+    song = "\n".join(f"{make(12)}\nand so we sing again" for _ in range(40))
+    long = [make(60) for _ in range(40)]
+    texts = [f"{make(40)}\n{footer}" for _ in range(15)] + [song]
+    texts += ["\n".join([*long, f"printed as copy {make(1)}"]) for _ in range(15)]
+    found = rules.clean_documents(spark.createDataFrame(
+        [(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string, source string, n_chars bigint"))
+    want = [t.removesuffix(footer) for t in texts]
+    assert [r.text for r in found.orderBy("doc_id").collect()] == want
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_pipeline_stages_keep_the_columns(spark, docs, empty):
     left = docs.limit(0) if empty else docs
