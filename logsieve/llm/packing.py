@@ -34,6 +34,8 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 #: Pieces packed together by one task in the first pass.
 PARTITION_PIECES = 50_000
+#: Token ids handed on at once, in bytes.
+_BATCH_BYTES = 1 << 24
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _KNOWN_WORDS = 1 << 18
@@ -111,19 +113,27 @@ def pieces(docs: DataFrame, tokenizer: str, with_ids: bool = False, most: int =
     schema = "doc_id bigint, row_key bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
     names = [c.split()[0] for c in schema.split(", ")] + ["ids"] * with_ids
 
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=False)]
+        return pa.RecordBatch.from_arrays(columns, names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(definition)
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, row_key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 ids = encoder.encode(text.decode("utf-8", "replace")) + end
                 for n, (a, b) in enumerate(cuts(len(ids) // 4, most)):
                     part = ids[4 * a:4 * b]
                     rows.append((doc_id, row_key, n, a, b - a, zlib.crc32(part), part)[:6 + with_ids])
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=False)]
-            if columns:
-                yield pa.RecordBatch.from_arrays(columns, names)
+                    held += len(part) * with_ids
+                    if held >= _BATCH_BYTES:
+                        yield table(rows)
+                        rows, held = [], 0
+            if rows:
+                yield table(rows)
 
     rows = with_row_key(docs, text_bytes().alias("bytes"))
     return rows.mapInArrow(run, schema + ", ids binary" * with_ids)
@@ -216,22 +226,26 @@ def pack(lengths: DataFrame, most: int = SEQUENCE_TOKENS, exchanges: int = 3,
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, **options: int) -> DataFrame:
-    """Every piece of every document with its place: ``sequence_id`` and ``offset``.
+    """Every piece of every document with its token ``ids`` and its place: ``sequence_id`` and ``offset``.
 
+    A sequence is the ``ids`` of its pieces (little-endian unsigned 32-bit) in
+    the order of ``offset``.  Only the pieces' lengths are moved to pack them.
     Null texts count as empty and become one end token.  Rows repeated in full are
     packed once each; their pieces carry equal keys.
     """
-    return pack(saved(pieces(docs, tokenizer), "pieces"), **options)
+    # Repeated rows have equal ids and keys, so every piece gets a number of its own.
+    every = saved(pieces(docs, tokenizer, with_ids=True).withColumn("number", F.monotonically_increasing_id()), "pieces")
+    return pack(every.drop("ids"), **options).join(every.select("number", "ids"), "number").drop("number")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """All documents packed into sequences of at most 1024 tokens.
+    """Where every document's tokens stand in sequences of at most 1024, with a checksum of each piece.
 
     ``tokenizer`` defaults to ``byte_bpe_50k.json`` in the folder that the
     environment variable ``TOKENIZER_DIR`` names.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packed_documents(read_table(spark, tables_dir, "documents"), path).select(
+    return pack(saved(pieces(read_table(spark, tables_dir, "documents"), path), "pieces")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 

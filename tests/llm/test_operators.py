@@ -94,6 +94,19 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert found.sequence_id.nunique() <= packing.least_sequences(found["length"].to_numpy(), 100) * 1.05
 
 
+def test_packed_sequences_hold_every_token(spark, docs, rows):
+    encoder = packing.TextEncoder((Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json").read_text())
+    end = np.array([packing.END_ID], "<u4").tobytes()
+    want = [encoder.encode(t or "") + end for _, t, *_ in rows]
+    found = corpus_pipeline.pack_sequences(spark, docs, "").toPandas().sort_values(["sequence_id", "offset"])
+    assert sorted(map(bytes, found.ids)) == sorted(
+        t[4 * a:4 * b] for t in want for a, b in packing.cuts(len(t) // 4, packing.SEQUENCE_TOKENS))
+    for _, sequence in found.groupby("sequence_id"):
+        whole = b"".join(sequence.ids)
+        assert len(whole) <= 4 * packing.SEQUENCE_TOKENS
+        assert all(whole[4 * p.offset:4 * (p.offset + p.length)] == p.ids for p in sequence.itertuples())
+
+
 @pytest.mark.parametrize("text", ["", " ", "a", " a  b\n\nc ", "x" + "\n" * 300_000 + "y", " " * 300_000, " \t" * 200_000 + "z",
                                   "a b" + "\n" * 300_000 + "c d", "a" * 100_000, "7" * 50_000, "it's 12\u00a0m\u3000\u00e9 \U0001f600", "a <|endoftext|> b"])
 def test_token_ids_equal_the_tokenizer_library(text):
