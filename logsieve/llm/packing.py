@@ -35,10 +35,10 @@ END_ID = 2
 #: Pieces packed together by one task in the first pass.
 PARTITION_PIECES = 50_000
 #: Token ids handed on at once, in bytes.
-_BATCH_BYTES = 1 << 24
+_BATCH_BYTES = 1 << 21
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_KNOWN_WORDS = 1 << 18
+_KNOWN_WORDS = 1 << 17
 #: White space too long for the split pattern, which backtracks over all of it.
 _LONG = 1000
 _LONG_SPACE = re.compile(rf"\s{{{_LONG}}}")
@@ -123,8 +123,9 @@ def pieces(docs: DataFrame, tokenizer: str, with_ids: bool = False, most: int =
         encoder = TextEncoder(definition)
         for batch in batches:
             rows, held = [], 0
-            for doc_id, row_key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ids = encoder.encode(text.decode("utf-8", "replace")) + end
+            for doc_id, row_key, text in zip(*batch.columns, strict=True):
+                doc_id, row_key = doc_id.as_py(), row_key.as_py()
+                ids = encoder.encode(text.as_py().decode("utf-8", "replace")) + end
                 for n, (a, b) in enumerate(cuts(len(ids) // 4, most)):
                     part = ids[4 * a:4 * b]
                     rows.append((doc_id, row_key, n, a, b - a, zlib.crc32(part), part)[:6 + with_ids])

@@ -78,7 +78,10 @@ def learn(examples: Iterator[tuple[int, list[np.ndarray]]]) -> np.ndarray:
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality") -> np.ndarray:
-    """Learn weights from a bounded sample of labelled documents, in one task that any executor can repeat."""
+    """Learn weights from a bounded sample of labelled documents, in one task that any executor can repeat.
+
+    Without labelled documents all weights are 0, so every text scores 0.5.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def examples() -> Iterator[tuple[int, list[np.ndarray]]]:
             for batch in batches:
@@ -91,7 +94,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality") -> np.ndarra
 
         yield pa.RecordBatch.from_arrays([pa.array([learn(examples()).tobytes()])], ["weights"])
 
-    return np.frombuffer(training_documents(docs, labels, label).mapInArrow(run, "weights binary").first()[0], np.float32)
+    found = training_documents(docs, labels, label).mapInArrow(run, "weights binary").first()
+    return np.frombuffer(found[0], np.float32) if found else learn(iter(()))
 
 
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -21,6 +21,7 @@ from logsieve.sources.tables import read_table
 UNITS_PER_SHARD = 128
 #: Weights of bytes, tokens and rows in the dot product: bytes must come out nearly equal.
 WEIGHTS = (8.0, 1.0, 1.0)
+_LEAST_ROOM = (-np.inf, 0.0, 0.0)
 
 
 def place(loads: np.ndarray, shards: int) -> np.ndarray:
@@ -29,7 +30,8 @@ def place(loads: np.ndarray, shards: int) -> np.ndarray:
     loads = loads / share
     left, chosen = np.ones((shards, loads.shape[1])), np.empty(len(loads), np.int64)
     for unit in np.argsort(-loads.max(1), kind="stable"):
-        chosen[unit] = best = int(np.argmax(left @ (loads[unit] * WEIGHTS)))
+        # A shard with too many rows has no room for rows, but may still need bytes.
+        chosen[unit] = best = int(np.argmax(np.maximum(left, _LEAST_ROOM) @ (loads[unit] * WEIGHTS)))
         left[best] -= loads[unit]
     return chosen
 
@@ -38,8 +40,9 @@ def shard(docs: DataFrame, shards: int = 40) -> DataFrame:
     """Every row's ``doc_id, size, text_crc32, shard, slot``.
 
     ``size`` is the text's UTF-8 bytes plus 16.  ``slot`` numbers the rows of a
-    shard from 0 without gaps.  Shards come out nearly equal in bytes; a single
-    document larger than a shard's fair share stays whole.  Null texts count as
+    shard from 0 without gaps.  Shards come out nearly equal in bytes.  Rows with equal
+    texts share a shard unless together they exceed a shard's fair share; a single
+    document larger than that stays whole.  Null texts count as
     empty, and equal rows are separate rows of one group.
     """
     text = F.coalesce("text", F.lit(""))
@@ -47,10 +50,11 @@ def shard(docs: DataFrame, shards: int = 40) -> DataFrame:
                              (F.octet_length(text) + F.lit(16)).cast("long").alias("size"),
                              F.size(word_list()).cast("long").alias("tokens")), "document-loads")
     total = rows.agg(F.sum("size")).first()[0] or 0
-    small, large = total / shards / UNITS_PER_SHARD, total / shards / 4
+    small, large = total / shards / UNITS_PER_SHARD, total / shards
     # At most shards * UNITS_PER_SHARD groups can exceed `small`, so this side is bounded.
     groups = (rows.groupBy("text_key").agg(F.sum("size").alias("group_size")).where(F.col("group_size") > small)
-              .withColumn("chunks", F.ceil(F.col("group_size") / max(large, 1))))
+              .withColumn("chunks", F.when(F.col("group_size") > large, F.ceil(F.col("group_size") * 4 / max(large, 1)))
+                          .otherwise(1)))
     cell = F.pmod("text_key", F.lit(shards * UNITS_PER_SHARD))
     rows = (rows.join(F.broadcast(groups), "text_key", "left")
             .withColumn("unit_key", F.when(F.col("chunks").isNull(), cell).otherwise(F.col("text_key")))

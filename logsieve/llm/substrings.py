@@ -224,6 +224,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             out += [_kept_texts(block, own, window)[1][0].decode() for block in blocks(data)]
         return pd.Series(out)
 
+    # Nondeterministic for the optimiser only: it would run the function once more for the filter below.
+    kept = kept.asNondeterministic()
     cut = F.col(found).isNotNull()
     rows = with_text(rows, kept(F.when(cut, F.col("text")), found), cut)
     return rows.where(~cut | F.col("text").rlike("[^\\x20\\x09-\\x0D]")).select(*docs.columns)

@@ -112,7 +112,10 @@ def log_odds(owner: np.ndarray, tokens: np.ndarray, toxic: np.ndarray, prior: np
 
 
 def learn(docs: list[tuple[int, np.ndarray, np.ndarray]]) -> Model:
-    """Fit token scores on three quarters of the examples ``(label, words, stems)`` and calibrate on the rest."""
+    """Fit token scores on three quarters of the examples ``(label, words, stems)`` and calibrate on the rest.
+
+    Every fourth example, from the first, calibrates; of the others only the distinct words matter.
+    """
     counted = [d for i, d in enumerate(docs) if i % 4]
     held = [d for i, d in enumerate(docs) if i % 4 == 0]
     empty = np.empty(0, np.uint64)
@@ -154,7 +157,10 @@ def learn(docs: list[tuple[int, np.ndarray, np.ndarray]]) -> Model:
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Model:
-    """Learn from a bounded sample of labelled documents, in one task that any executor can repeat."""
+    """Learn from a bounded sample of labelled documents, in one task that any executor can repeat.
+
+    Without labelled documents no token is suspect, and all texts get the same low score.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = []
         for batch in batches:
@@ -163,12 +169,14 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Model:
                 words, stems = hashed_tokens(block)
                 for doc in range(block.docs):
                     at = np.arange(block.bounds[doc], block.bounds[doc + 1])
+                    if len(examples) % 4:  # only counted, so once each is enough
+                        at = at[np.unique(words[at], return_index=True)[1]]
                     if known[block.first + doc] is not None:
                         examples.append((int(known[block.first + doc]), words[at], stems[at]))
         yield pa.RecordBatch.from_arrays([pa.array([cloudpickle.dumps(vars(learn(examples)))])], ["model"])
 
-    found = training_documents(docs, labels, label).mapInArrow(run, "model binary").first()[0]
-    return Model(**cloudpickle.loads(bytes(found)))
+    found = training_documents(docs, labels, label).mapInArrow(run, "model binary").first()
+    return Model(**cloudpickle.loads(bytes(found[0]))) if found else learn([])
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import re
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -78,10 +79,25 @@ def test_mix_meets_its_targets(docs, rows):
     assert ((sources.taken - sources.target).abs() <= 1).all()
 
 
-def test_shards_are_gapless_and_even(docs, rows):
-    found = sharding.shard(docs, shards=3).toPandas()
-    assert len(found) == len(rows)
+def test_shards_keep_equal_texts_together_and_bytes_even(spark):
+    rng = np.random.default_rng(2)
+    texts = [f"{i} " + "é" * int(rng.integers(0, 300)) for i in range(3000)]
+    share = sum(len(t.encode()) + 16 for t in texts) // 8
+    # Groups of 0.3, 0.9 and 1.6 shards.
+    for part, text in ((0.3, "a" * 200), (0.9, "b" * 50), (1.6, "c" * 100)):
+        texts += [text] * int(part * share / (len(text) + 16))
+    texts += [None, "", None]
+    found = sharding.shard(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), shards=10).toPandas()
+    assert sorted(found.doc_id) == list(range(len(texts)))
     assert all(sorted(g) == list(range(len(g))) for _, g in found.groupby("shard")["slot"])
+    for r in found.itertuples():
+        text = (texts[r.doc_id] or "").encode()
+        assert (r.size, r.text_crc32) == (len(text) + 16, zlib.crc32(text))
+    loads = found.groupby("shard")["size"].sum()
+    assert len(loads) == 10 and loads.max() < 1.1 * loads.mean() and loads.min() > 0.9 * loads.mean()
+    found["text"] = [texts[i] or "" for i in found.doc_id]
+    groups = found.groupby("text").agg(size=("size", "sum"), shards=("shard", "nunique"))
+    assert (groups.shards[groups["size"] <= loads.mean()] == 1).all() and groups.shards["b" * 50] == 1
 
 
 def test_packing_fills_sequences_without_gaps(spark):
