@@ -42,6 +42,7 @@ from logsieve.sinks.tables import append_jdbc, existing_table, read_batches, wri
 from logsieve.sources.records import (ACCESS_TOPIC, EVENTS_TOPIC, RECORD_ID, TOPIC_RECORD_ID,
                                       message_text)
 from logsieve.sources.stream import table_stream
+from logsieve.streaming.seen import first_deliveries
 from logsieve.streaming.runner import DRAIN, JobFolders, every, job_folders, wait
 
 QUARANTINE_SCHEMA = ("kafka_partition int, kafka_offset bigint, reject_reason string, "
@@ -51,16 +52,16 @@ QUARANTINE_SCHEMA = ("kafka_partition int, kafka_offset bigint, reject_reason st
 def distinct_stream(records: DataFrame, topic: str | None, max_delay: str | None = None) -> DataFrame:
     """Records of ``topic`` (all topics when None), each record id once.
 
-    By default every record id seen is kept as state, so a copy is dropped
-    however late it comes and no late original is lost.  A service whose
-    records are never later than ``max_delay`` (e.g. ``"6 hours"``) can bound
-    that state: copies share their record time, so ids are forgotten once the
-    watermark passes them, and records later than ``max_delay`` are dropped.
+    By default the ids seen are kept as bitmaps (see ``seen``), about a bit for
+    each record, so a copy is dropped however late it comes and no late original
+    is lost.  A service whose records are never later than ``max_delay`` (e.g.
+    ``"6 hours"``) can forget old ids: copies share their record time, so ids go
+    once the watermark passes them, and records later than ``max_delay`` are dropped.
     """
     if topic is not None:
         records = records.where(F.col("topic") == F.lit(topic))
     if max_delay is None:
-        return records.dropDuplicates(RECORD_ID)
+        return first_deliveries(records)
     return records.withWatermark("kafka_ts", max_delay).dropDuplicatesWithinWatermark(RECORD_ID)
 
 
@@ -374,7 +375,8 @@ def hourly_message_volume(spark: SparkSession, tables_dir: str, root: str | None
     emits the hours it changed.
     """
     folders = job_folders(spark, "hourly_volume", root)
-    counts = hourly_volume(distinct_stream(_records(spark, tables_dir, source), None))
+    records = _records(spark, tables_dir, source).select(*RECORD_ID, "kafka_ts", "value")
+    counts = hourly_volume(distinct_stream(records, None))
     path = folders.table("volume")
     wait(_start(counts, folders, DRAIN, mode="update",
                 batch=lambda df, bid: write_batch(df, path, bid)))
