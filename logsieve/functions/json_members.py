@@ -281,6 +281,27 @@ def text_form(event: Column, name: str) -> Column:
             .when(kind.isin("string", "number", "boolean"), member_text(event, name)))
 
 
+MEMBERS_TYPE = "array<struct<field: string, text: string, is_string: boolean>>"
+
+
+def parse_all_texts(text: Column) -> Column:
+    """Every top-level member of an event with its text form, as ``MEMBERS_TYPE``; null if it is no event.
+
+    A JSON null reads ``null``; objects and arrays have no text form and a null ``text``.
+    """
+    @F.pandas_udf("struct<fields: array<string>, texts: array<string>, strings: array<boolean>>")
+    def parse(texts: pd.Series) -> pd.DataFrame:
+        decoder, rows = strict_decoder(), []
+        for t in texts:
+            ok, found = parse_members(t, None, decoder)
+            rows.append((list(found), ["null" if m["type"] == "null" else m["text"] for m in found.values()],
+                         [m["type"] == "string" for m in found.values()]) if ok else (None, None, None))
+        return pd.DataFrame(rows, columns=["fields", "texts", "strings"], dtype=object)
+
+    found = parse.asNondeterministic()(text)
+    return F.arrays_zip(found["fields"], found["texts"], found["strings"]).cast(MEMBERS_TYPE)
+
+
 # Executors run this module's parser; ship it with the UDF so that they do
 # not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -38,6 +38,7 @@ from logsieve.plans.lookups import AGE_ZIP, IP_FILE
 from logsieve.plans.records import hourly_volume
 from logsieve.plans.routing import (ROUTED_COLUMNS, ROUTED_SCHEMA, status_ip_age_rules,
                                     status_ip_rules)
+from logsieve.sinks.committed import FORMAT, CommittedParquet, read_committed
 from logsieve.sinks.tables import append_jdbc, existing_table, read_batches, write_batch
 from logsieve.sources.records import (ACCESS_TOPIC, EVENTS_TOPIC, RECORD_ID, TOPIC_RECORD_ID,
                                       message_text)
@@ -200,6 +201,24 @@ def start_routing(records: DataFrame, rules: Sequence[Rule], folders: JobFolders
     return _start(frame, folders, trigger, batch=write)
 
 
+def store_routed_once(spark: SparkSession, tables_dir: str, status: str = "404", ip_path: str = IP_FILE,
+                      topic: str = EVENTS_TOPIC, root: str | None = None, source: DataFrame | None = None) -> DataFrame:
+    """The flagship rules, with matches stored by two-phase commit (see ``sinks.committed``).
+
+    All rows of a micro-batch appear at once, and a batch repeated after a crash
+    leaves each row once.
+    """
+    rules = status_ip_age_rules(spark, tables_dir, status, ip_path)
+    folders = job_folders(spark, "routed_once", root)
+    frame = event_frame(_topic(_records(spark, tables_dir, source), topic), rule_fields(rules))
+    rule_ids = F.array_compact(matched_rule_ids(F.col("event"), rules))
+    matches = frame.where(F.col("reject_reason").isNull()).select(*TOPIC_RECORD_ID, "kafka_ts", "kafka_value", rule_ids.alias("rule_ids"))
+    routed = drop_copies(matches.where(F.size("rule_ids") > 0)).withColumn("rule_id", F.explode("rule_ids")).select(*ROUTED_COLUMNS)
+    spark.dataSource.register(CommittedParquet)
+    wait(_start(routed, folders, DRAIN, fmt=FORMAT, path=folders.table("routed")))
+    return read_committed(spark, folders.table("routed"), ROUTED_SCHEMA)
+
+
 def _records(spark: SparkSession, tables_dir: str, source: DataFrame | None) -> DataFrame:
     """The record stream: ``source`` when given, else the tables' message log."""
     return source if source is not None else table_stream(spark, tables_dir)
