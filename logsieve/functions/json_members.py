@@ -27,18 +27,19 @@ from pyspark.sql import types as T
 
 
 def _type_field(name: str) -> str:
-    return f"type:{name}"
+    # Spark finds fields whatever their case, but members STATUS and status differ.
+    return f"type:{name}:{name.encode().hex()}"
 
 
 def _text_field(name: str) -> str:
-    return f"text:{name}"
+    return f"text:{name}:{name.encode().hex()}"
 
 
 def parsed_event_type(names: Iterable[str] | None) -> T.StructType:
     """Result type of the parser.
 
-    With ``names``: ``is_object`` and, per name, flat ``type:<name>`` and
-    ``text:<name>`` strings (null when the member is absent).  Without: the
+    With ``names``: ``is_object`` and, per name, a flat type and a flat text
+    string (null when the member is absent).  Without: the
     ``names`` and ``types`` of all top-level members as two string arrays.
     Flat strings and string arrays cross from Python to the JVM as plain
     Arrow buffers.

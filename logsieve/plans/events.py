@@ -149,13 +149,16 @@ def json_field_type_counts(spark: SparkSession, tables_dir: str, topic: str = EV
             .groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("events")))
 
 
+def error_status(event: Column) -> Column:
+    """Whether the event's STATUS is a string with a 4xx or 5xx code; never null."""
+    return F.coalesce(string_member(event, "STATUS").rlike(r"\A[45][0-9]{2}\z"), F.lit(False))
+
+
 def error_rate_per_hour(spark: SparkSession, tables_dir: str, topic: str = EVENTS_TOPIC) -> DataFrame:
     """Share of events per UTC hour whose STATUS string is a 4xx or 5xx code."""
-    ev = F.col("event")
-    is_error = F.coalesce(string_member(ev, "STATUS").rlike(r"\A[45][0-9]{2}\z"), F.lit(False))
     rows = events(spark, tables_dir, ["STATUS"], topic).select(
         *TOPIC_RECORD_ID, utc_hour_start(F.col("kafka_ts")).alias("hour_start"),
-        is_error.alias("is_error"))
+        error_status(F.col("event")).alias("is_error"))
     return (distinct_records(rows, TOPIC_RECORD_ID).groupBy("hour_start")
             .agg(F.count(F.lit(1)).alias("events"), F.count_if("is_error").alias("errors"))
             .withColumn("error_rate", F.col("errors") / F.col("events")))
