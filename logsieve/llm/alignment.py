@@ -16,11 +16,13 @@ import json
 import os
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +39,8 @@ COMMON_PAIRS = 1 << 18
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 #: Long texts are worked through in slices of about this many characters.
 _SLICE = 1 << 20
-#: Characters of aligned stretches to remember, and rows' output to hand on at once, in bytes.
-_REMEMBERED, _BATCH_BYTES = 1 << 22, 1 << 23
+#: Characters of aligned stretches to remember.
+_REMEMBERED = 1 << 21
 
 
 def slices(text: str, most: int = _SLICE) -> Iterator[list[str]]:
@@ -86,39 +88,54 @@ class Aligner:
         self.a_bytes = {i: bytes(letters.get(c, 0) for c in token) for token, i in vocabulary.items()}
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        self.a_size = np.zeros(max(self.a_bytes) + 1, np.int64)
+        self.a_size[list(self.a_bytes)] = [len(x) for x in self.a_bytes.values()]
+        self.b_size = np.array([len(x) for x in self.b_bytes])
         self.known: dict[str, tuple | None] = {}
         self.held = 0
 
-    def _aligned(self, stretch: str) -> tuple | None:
-        """Numbers of tokens and groups, linked pairs and groups as text; None if bytes are lost on either side."""
-        want = f" {stretch}".encode()
-        a, b = self.a.encode(f" {stretch}", add_special_tokens=False).ids, self.b.encode(stretch, num_threads=1)
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_parts) != want or b"".join(b_parts) != want:
-            return None
-        a_group, b_group, low, high = linked_groups(*(np.cumsum([len(p) for p in x]) for x in (a_parts, b_parts)))
-        links = high - low
-        partner = np.arange(links.sum()) + np.repeat(low - np.cumsum(links) + links, links)
-        pairs = (np.repeat(np.array(a, np.int64), links) << 32) + np.array(b, np.int64)[partner]
-        groups = int(a_group[-1]) + 1
-        cut = [np.searchsorted(g, np.arange(groups + 1)).tolist() for g in (a_group, b_group)]
-        text = ";".join(",".join(map(str, a[i:j])) + "|" + ",".join(map(str, b[k:m]))
-                        for i, j, k, m in zip(cut[0], cut[0][1:], cut[1], cut[1][1:]))
-        return len(a), len(b), groups, pairs.tobytes(), text
-
-    def align(self, text: str) -> tuple[int, int, int, np.ndarray, str]:
+    def learn(self, stretches: Iterable[str]) -> None:
+        """Align all stretches that aren't known yet, together."""
+        new = list({s for s in stretches if s not in self.known})
+        if not new:
+            return
+        self.held += sum(map(len, new))
+        self.known.update(dict.fromkeys(new))
+        wanted = [f" {s}" for s in new]
+        good, a, b = [], [], []
+        for stretch, want, first, second in zip(new, wanted, self.a.encode_batch(wanted, add_special_tokens=False),
+                                                self.b.encode(new, num_threads=1), strict=True):
+            want, first = want.encode(), first.ids
+            # A stretch whose bytes are lost on either side stays None.
+            if b"".join([self.a_bytes[i] for i in first]) == want == b"".join([self.b_bytes[i] for i in second]):
+                good.append(stretch)
+                a.append(first)
+                b.append(second)
+        if not good:
+            return
+        counts = [np.append(0, np.cumsum([len(x) for x in side])) for side in (a, b)]
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
+        # Both sides end together after every stretch, so groups and links stay within it.
+        a_group, b_group, low, high = linked_groups(np.cumsum(self.a_size[a_ids]), np.cumsum(self.b_size[b_ids]))
+        links = np.append(0, np.cumsum(high - low))
+        partner = np.arange(links[-1]) + np.repeat(low - links[:-1], high - low)
+        pairs = (np.repeat(a_ids, high - low) << 32) + b_ids[partner]
+        groups = np.append(a_group[counts[0][:-1]], a_group[-1] + 1).tolist()
+        cuts = [np.searchsorted(g, np.arange(groups[-1] + 1)).tolist() for g in (a_group, b_group)]
+        a_text, b_text = ([*map(str, ids.tolist())] for ids in (a_ids, b_ids))
+        text = [",".join(a_text[i:j]) + "|" + ",".join(b_text[k:m])
+                for i, j, k, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
+        links = links[counts[0]].tolist()
+        for n, stretch in enumerate(good):
+            self.known[stretch] = (len(a[n]), len(b[n]), groups[n + 1] - groups[n], pairs[links[n]:links[n + 1]].tobytes(),
+                                   ";".join(text[groups[n]:groups[n + 1]]))
+
+    def align(self, parts: Iterable[list[str]]) -> tuple[int, int, int, np.ndarray, str]:
         """Numbers of tokens of both sides and of groups, all linked pairs, and the groups as text."""
         counts, pairs, groups = np.zeros(3, np.int64), [], []
-        for stretches in slices(text) if text else ():
-            if self.held > _REMEMBERED:
-                self.known.clear()
-                self.held = 0
-            known = self.known
-            for stretch in stretches:
-                if stretch not in known:
-                    known[stretch] = self._aligned(stretch)
-                    self.held += len(stretch)
-            found = [known[s] for s in stretches]
+        for stretches in parts:
+            self.learn(stretches)
+            found = [self.known[s] for s in stretches]
             if None in found:
                 return 0, 0, 0, np.empty(0, np.int64), ""
             *numbers, linked, texts = zip(*found, strict=True)
@@ -127,6 +144,24 @@ class Aligner:
             groups.append(";".join(texts))
         return *counts.tolist(), np.frombuffer(b"".join(pairs), np.int64), ";".join(groups)
 
+    def align_all(self, texts: list[str]) -> Iterator[tuple[int, int, int, np.ndarray, str]]:
+        """``align`` for several texts, whose new stretches are aligned together."""
+        if self.held > _REMEMBERED:
+            self.known.clear()
+            self.held = 0
+        short = [list(slices(t)) if 0 < len(t) <= _SLICE else None for t in texts]
+        self.learn(s for parts in short if parts for part in parts for s in part)
+        for text, parts in zip(texts, short, strict=True):
+            yield self.align(parts or (slices(text) if text else ()))
+
+
+def _decoded(text: bytes) -> str:
+    """The text, or an empty one if it isn't valid UTF-8: it couldn't be given back."""
+    try:
+        return text.decode()
+    except UnicodeDecodeError:
+        return ""
+
 
 def align(docs: DataFrame, first: str, second: str) -> DataFrame:
     """Align the tokens of every whole text.
@@ -152,20 +187,17 @@ def align(docs: DataFrame, first: str, second: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(definition, model)
         for batch in batches:
-            rows, held = [], 0
-            for doc_id, text in zip(*batch.columns, strict=True):
-                try:
-                    *counts, links, groups = aligner.align(text.as_py().decode())
-                except UnicodeDecodeError:
-                    *counts, links, groups = aligner.align("")
-                pairs, times = np.unique(links, return_counts=True)
-                rows.append((doc_id.as_py(), *counts, len(links), groups, pairs, times))
-                held += len(groups) + 16 * len(pairs)
-                if held > _BATCH_BYTES:
-                    yield batch_of(rows)
-                    rows, held = [], 0
-            if rows:
+            sizes, first = pc.binary_length(batch.column(1)).to_numpy().cumsum(), 0
+            while first < len(sizes):
+                # Documents of about a slice together, and one at least.
+                last = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + _SLICE, "right")))
+                texts = [_decoded(t.as_py()) for t in batch.column(1)[first:last]]
+                rows = []
+                for doc_id, (*counts, links, groups) in zip(batch.column(0)[first:last], aligner.align_all(texts), strict=True):
+                    pairs, times = np.unique(links, return_counts=True)
+                    rows.append((doc_id.as_py(), *counts, len(links), groups, pairs, times))
                 yield batch_of(rows)
+                first = last
 
     return docs.select("doc_id", text_bytes().alias("bytes")).mapInArrow(
         run, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
