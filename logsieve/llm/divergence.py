@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.llm.tables import saved
-from logsieve.llm.words import BLOCK_BYTES, LOWER, Block, blocks, mix, span_hashes, text_bytes
+from logsieve.llm.words import LOWER, Block, blocks, mix, span_hashes, text_bytes
 from logsieve.sources.tables import read_table
 
 #: Terms are runs of letters; bytes of other scripts count as letters.
@@ -31,12 +31,13 @@ BETWEEN = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 SHARD_TERMS, ROUND_SHARDS = 1 << 16, 16
 #: Counters a task holds before it hands its counts on.
 _CELLS = 1 << 23
+#: Bytes of text worked on at once, and bytes whose terms are counted together.
+_PORTION_BYTES, _COUNTED_BYTES = 1 << 18, 1 << 21
 #: Terms compared together.
 _BUCKET_TERMS = 512
-_BILLION = 1_000_000_000
 
 
-def portions(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[Block]:
+def portions(texts: pa.Array, most: int = _PORTION_BYTES) -> Iterator[Block]:
     """Blocks of documents; a document longer than ``most`` bytes comes in several, cut between terms."""
     for block in blocks(texts, most, BETWEEN):
         if len(block.data) <= most:
@@ -59,16 +60,27 @@ def _terms(block: Block) -> pa.Array:
 
 def frequent_terms(docs: DataFrame, least: int) -> DataFrame:
     """``lang, term`` of the terms that at least ``least`` documents of a language have."""
+    def counted(langs: pa.Array, parts: list[pa.Table]) -> list[pa.RecordBatch]:
+        rows = pa.concat_tables(parts).group_by(["row", "term"], use_threads=False).aggregate([])
+        return (pa.table({"lang": pa.chunked_array([langs]).take(rows["row"]), "term": rows["term"]})
+                .group_by(["lang", "term"], use_threads=False).aggregate([([], "count_all")])
+                .rename_columns(["lang", "term", "docs"]).combine_chunks().to_batches())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Parts of a long document are put together before its terms are counted.
-            found = [pa.table({"row": block.first + block.owner, "term": _terms(block)})
-                     .group_by(["row", "term"], use_threads=False).aggregate([]) for block in portions(batch.column("bytes"))]
+            found, held, last = [], 0, -1
+            for block in portions(batch.column("bytes")):
+                # Parts of a long document are put together before its terms are counted.
+                if held > _COUNTED_BYTES and block.first > last:
+                    yield from counted(batch.column("lang"), found)
+                    found, held = [], 0
+                found.append(pa.table({"row": block.first + block.owner, "term": _terms(block)})
+                             .group_by(["row", "term"], use_threads=False).aggregate([]))
+                held, last = held + len(block.data), block.first + block.docs - 1
             if found:
-                rows = pa.concat_tables(found).group_by(["row", "term"], use_threads=False).aggregate([])
-                yield from (pa.table({"lang": pa.chunked_array([batch.column("lang")]).take(rows["row"]), "term": rows["term"]})
-                            .group_by(["lang", "term"], use_threads=False).aggregate([([], "count_all")])
-                            .rename_columns(["lang", "term", "docs"]).combine_chunks().to_batches())
+                yield from counted(batch.column("lang"), found)
+            found = None
+            pa.default_memory_pool().release_unused()
 
     return (docs.select("lang", "bytes").mapInArrow(run, "lang string, term string, docs bigint")
             .groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least).select("lang", "term"))
@@ -225,6 +237,7 @@ def recount(docs: DataFrame, hashes: dict[int, PerfectHash], shards: int, table:
                     if counters.full(group):
                         yield from counted()
                     counters.add(group, numbers[cuts[i]:cuts[i + 1]])
+            pa.default_memory_pool().release_unused()
         yield from counted()
 
     return docs.select("lang", "source", "bytes").mapInArrow(run, "lang string, source string, term string, count bigint")
