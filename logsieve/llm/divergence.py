@@ -30,7 +30,7 @@ BETWEEN = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 #: Terms of a shard, and shards sent to the tasks at once: what the Spark driver and a task hold of the vocabulary.
 SHARD_TERMS, ROUND_SHARDS = 1 << 16, 16
 #: Counters a task holds before it hands its counts on.
-_CELLS = 1 << 23
+_CELLS = 1 << 25
 #: Bytes of text worked on at once, and bytes whose terms are counted together.
 _PORTION_BYTES, _COUNTED_BYTES = 1 << 18, 1 << 21
 #: Terms compared together.
@@ -146,10 +146,10 @@ class PerfectHash:
             out[rows[~np.logical_and.reduceat(same, first)]] = -1
         return out
 
-    def terms(self, numbers: np.ndarray) -> list[str]:
+    def terms(self, numbers: np.ndarray) -> pa.Array:
         """The terms with these numbers."""
-        whole = self.data.tobytes()
-        return [whole[self.ends[n]:self.ends[n + 1]].decode() for n in numbers.tolist()]
+        return pa.StringArray.from_buffers(len(self.ends) - 1, pa.py_buffer(self.ends.astype(np.int32)),
+                                           pa.py_buffer(self.data)).take(pa.array(numbers))
 
 
 def hashed(terms: DataFrame, shards: int) -> tuple[DataFrame, np.ndarray]:
@@ -191,12 +191,19 @@ class Counters:
     def __init__(self, terms: int, cells: int) -> None:
         self.terms, self.room = terms, max(1, cells // max(terms, 1))
         self.groups: dict[tuple[str, str], np.ndarray] = {}
+        self.added = 0
 
     def full(self, group: tuple[str, str]) -> bool:
-        return group not in self.groups and len(self.groups) >= self.room
+        """Whether the counts must be handed on first: no room for the group, or counters that could overflow."""
+        return group not in self.groups and len(self.groups) >= self.room or self.added > 1 << 31
+
+    def clear(self) -> None:
+        self.groups.clear()
+        self.added = 0
 
     def add(self, group: tuple[str, str], numbers: np.ndarray) -> None:
-        np.add.at(self.groups.setdefault(group, np.zeros(self.terms, np.int64)), numbers, 1)
+        np.add.at(self.groups.setdefault(group, np.zeros(self.terms, np.uint32)), numbers, np.uint32(1))
+        self.added += len(numbers)
 
 
 def recount(docs: DataFrame, hashes: dict[int, PerfectHash], shards: int, table: np.ndarray, cells: int = _CELLS) -> DataFrame:
@@ -215,9 +222,9 @@ def recount(docs: DataFrame, hashes: dict[int, PerfectHash], shards: int, table:
                     own = counts[starts[shard]:starts[shard] + len(hashed.ends) - 1]
                     at = np.flatnonzero(own)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(at), pa.string()), pa.array([source] * len(at), pa.string()),
-                         pa.array(hashed.terms(at), pa.string()), pa.array(own[at])], ["lang", "source", "term", "count"])
-            counters.groups.clear()
+                        [pa.repeat(lang, len(at)), pa.repeat(source, len(at)), hashed.terms(at),
+                         pa.array(own[at].astype(np.int64))], ["lang", "source", "term", "count"])
+            counters.clear()
 
         for batch in batches:
             groups = list(zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), strict=True))

@@ -94,7 +94,7 @@ def test_perfect_hash_numbers_terms_without_gaps():
     made = divergence.PerfectHash.build(known, span_hashes(*spans(known), LOWER))
     found = made.find(span_hashes(*spans(asked), LOWER), *spans(asked))
     assert sorted(found[:5000]) == list(range(5000)) and (found[5000:] == -1).all()
-    assert [t.encode() for t in made.terms(found[:5000])] == known
+    assert [t.encode() for t in made.terms(found[:5000]).to_pylist()] == known
     # An equal hash doesn't make an equal term.
     data, start, end = spans([b"zz"])
     assert made.find(span_hashes(*spans([b"t1"]), LOWER), data, start, end).tolist() == [-1]
