@@ -38,9 +38,9 @@ COMMON_PAIRS = 1 << 18
 #: A blank between two words.
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 #: Long texts are worked through in slices of about this many characters.
-_SLICE = 1 << 20
-#: Characters of aligned stretches to remember.
-_REMEMBERED = 1 << 21
+_SLICE = 1 << 18
+#: Characters of aligned stretches to remember; one longer than ``_WORD`` hardly comes again.
+_REMEMBERED, _WORD = 1 << 20, 40
 
 
 def slices(text: str, most: int = _SLICE) -> Iterator[list[str]]:
@@ -92,14 +92,15 @@ class Aligner:
         self.a_size[list(self.a_bytes)] = [len(x) for x in self.a_bytes.values()]
         self.b_size = np.array([len(x) for x in self.b_bytes])
         self.known: dict[str, tuple | None] = {}
-        self.held = 0
+        self.held, self.passing = 0, []
 
     def learn(self, stretches: Iterable[str]) -> None:
         """Align all stretches that aren't known yet, together."""
         new = list({s for s in stretches if s not in self.known})
         if not new:
             return
-        self.held += sum(map(len, new))
+        self.held += sum(len(s) for s in new if len(s) <= _WORD)
+        self.passing += [s for s in new if len(s) > _WORD]
         self.known.update(dict.fromkeys(new))
         wanted = [f" {s}" for s in new]
         good, a, b = [], [], []
@@ -146,6 +147,9 @@ class Aligner:
 
     def align_all(self, texts: list[str]) -> Iterator[tuple[int, int, int, np.ndarray, str]]:
         """``align`` for several texts, whose new stretches are aligned together."""
+        for stretch in self.passing:
+            del self.known[stretch]
+        self.passing.clear()
         if self.held > _REMEMBERED:
             self.known.clear()
             self.held = 0
