@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.cipher import decrypt_column, encrypt_column, normalise_stored, rotate_column
 from logsieve.functions.text import control_trim
+from logsieve.operators.components import connected_components
 from logsieve.session import run_folder
-from logsieve.sinks.tables import write_table
+from logsieve.sinks.tables import saved, write_table
 from logsieve.sources.tables import read_table
 
 SECRETS = "account_secrets"
@@ -70,6 +71,25 @@ def rotate_cipher_key(spark: SparkSession, tables_dir: str, old_key: str = DEMO_
             .select("field_id", "status", "new_cipher"))
 
 
+def accounts_sharing_secrets(secrets: DataFrame) -> DataFrame:
+    """Groups of accounts that one leaked secret endangers together: ``account_id, group_id, accounts``.
+
+    ``secrets`` has ``account_id`` and ``secret``.  Accounts with an equal secret
+    belong together, and so do accounts connected through others.  ``group_id`` is
+    the smallest id of a group and ``accounts`` its size.  Null and empty secrets
+    connect nothing; accounts that share none are left out.
+    """
+    held = (secrets.where(F.col("account_id").isNotNull() & (F.col("secret") != ""))
+            .select("account_id", "secret").distinct())
+    # Each holder of a secret is linked to its first holder only, so a common secret adds a link an account.
+    shared = (held.groupBy("secret").agg(F.min("account_id").alias("first"), F.max("account_id").alias("last"))
+              .where("first < last").drop("last"))
+    links = held.join(shared, "secret").select(F.col("first").alias("a"), F.col("account_id").alias("b"))
+    members = saved(connected_components(links), "account_groups")
+    groups = members.groupBy("root").agg(F.min("id").alias("group_id"), F.count("*").alias("accounts"))
+    return members.join(groups, "root").select(F.col("id").alias("account_id"), "group_id", "accounts")
+
+
 def equal_ciphertext_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored ciphertexts shared by two or more fields: what a fixed IV leaks."""
     s = read_table(spark, tables_dir, SECRETS)

@@ -332,10 +332,13 @@ def archive_service(spark: SparkSession, records: DataFrame, root: str, seconds:
 def archive_access_messages(spark: SparkSession, tables_dir: str, topic: str = ACCESS_TOPIC,
                             root: str | None = None,
                             source: DataFrame | None = None) -> DataFrame:
-    """Store every usable access message in table ``kafka_to_spark`` (service trigger: 10 s)."""
+    """Store every usable access message in table ``kafka_to_spark`` (service trigger: 10 s).
+
+    Messages that were erased from the table since (see ``erasure``) are left out.
+    """
     folders = job_folders(spark, "archive_access", root)
     wait(start_archive(_records(spark, tables_dir, source), folders, DRAIN, topic))
-    return read_batches(spark, folders.table("kafka_to_spark"), ARCHIVE_SCHEMA)
+    return read_batches(spark, folders.table("kafka_to_spark"), ARCHIVE_SCHEMA).where(F.col("kafka_value").isNotNull())
 
 
 def archive_access_to_day_folders(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE,
