@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.llm.positions import with_start
-from logsieve.llm.tables import free_name, matched, saved, with_row_key, with_text
+from logsieve.llm.tables import free_name, matched, with_row_key, with_text
 from logsieve.llm.words import SPACES
+from logsieve.sinks.tables import saved
 from logsieve.sources.tables import read_table
 
 WEIGHTS = (3.0, 1.0, 2.0)

@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logsieve.llm.tables import saved, with_row_key
+from logsieve.llm.tables import with_row_key
 from logsieve.llm.words import text_bytes
+from logsieve.sinks.tables import saved
 from logsieve.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024

@@ -19,10 +19,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm.components import connected_components
 from logsieve.llm.simhash import near_links, text_fingerprint
-from logsieve.llm.tables import joined, matched, saved, with_row_key, with_text
+from logsieve.llm.tables import joined, matched, with_row_key, with_text
 from logsieve.llm.words import LOWER, Block, blocks, mix, ranges, running, span_hashes, text_bytes
+from logsieve.operators.components import connected_components
+from logsieve.sinks.tables import saved
 from logsieve.sources.tables import read_table
 
 REPEAT_WINDOW = 8

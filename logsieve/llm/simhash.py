@@ -21,9 +21,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm.components import connected_components
-from logsieve.llm.tables import matched, saved, with_row_key
+from logsieve.llm.tables import matched, with_row_key
 from logsieve.llm.words import text_bytes
+from logsieve.operators.components import connected_components
+from logsieve.sinks.tables import saved
 from logsieve.sources.tables import read_table
 
 #: Distinct fingerprints compared at once; fuller buckets are compared tile by tile.

@@ -23,8 +23,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm.tables import free_name, saved, with_text
+from logsieve.llm.tables import free_name, with_text
 from logsieve.llm.words import Block, blocks, distinct, ranges, running, text_bytes
+from logsieve.sinks.tables import saved
 from logsieve.sources.tables import read_table
 
 WINDOW_WORDS = 50

@@ -1,20 +1,10 @@
-"""Intermediate tables in the shared folder, and joins that carry decisions back to documents."""
+"""Joins that carry decisions back to documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.session import run_folder
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back: later steps never repeat its work."""
-    spark = df.sparkSession
-    path = run_folder(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def with_row_key(docs: DataFrame, *columns: str) -> DataFrame:
     """``doc_id``, ``row_key`` (a hash of id and text) and the named columns.
