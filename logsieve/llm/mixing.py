@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.llm.positions import with_start
-from logsieve.llm.tables import free_name, matched, with_row_key, with_text
+from logsieve.llm.tables import matched, with_row_key, with_text
 from logsieve.llm.words import SPACES
 from logsieve.sinks.tables import saved
 from logsieve.sources.tables import read_table
@@ -86,12 +86,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
         slot_words: int = 1024, seed: int = 17) -> DataFrame:
     """What the mix takes of every row of ``docs``.
 
-    Returns ``doc_id, row_key, source, size, source_size, target, taken,
-    first_slot``.  ``taken`` counts words, repeats included; a document at the
-    end of its source's target can be taken in part (its first words).
-    ``first_slot`` is where its first words stand in the mix (null if none are
-    taken); slots beyond the schedule follow it.  Null sources form a source of
-    their own; null or empty texts have size 0 and are never taken.
+    Returns ``doc_id, row_key, source, size, source_size, target, taken, slots``.
+    ``taken`` counts words, repeats included; a document at the end of its
+    source's target can be taken in part (its first words).  ``slots`` says where
+    each copy of it starts in the mix (null for copies not taken); slots beyond the
+    schedule follow it.  Null sources form a source of their own; null or empty
+    texts have size 0 and are never taken.
     """
     sized = saved(with_row_key(docs, "source", F.size(word_list()).cast("long").alias("size")), "document-sizes")
     sources = saved(source_targets(sized, weights, share, most_repeats), "source-targets")
@@ -102,9 +102,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
         .withColumn("rank", rank).withColumn("part", F.pmod(F.shiftright("rank", 40), F.lit(_PARTS))),
         "source_id", "part", ["rank", "doc_id", "row_key", "size"], "size")
     quota = F.round("target").cast("long")
-    rounds = F.sequence(F.lit(0), F.lit(int(-(-most_repeats // 1)) - 1))
+    rounds = range(int(-(-most_repeats // 1)))
     begin = F.col("round") * F.col("source_size") + F.col("start")
-    pieces = (placed.withColumn("round", F.explode(rounds))
+    pieces = (placed.withColumn("round", F.explode(F.array(*map(F.lit, rounds))))
               .withColumn("begin", begin).withColumn("end", F.least(F.col("begin") + F.col("size"), quota))
               .withColumn("block", F.explode_outer(F.when(F.col("end") > F.col("begin"), F.sequence(
                   F.floor(F.col("begin") / slot_words), F.floor((F.col("end") - 1) / slot_words)))))
@@ -112,35 +112,36 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
                                           F.least("end", (F.col("block") + 1) * slot_words)
                                           - F.greatest("begin", F.col("block") * slot_words))))
     slots = slot_sources(sources, slot_words)
-    beyond = F.lit(1 << 48) + F.col("block")
+    slot = F.coalesce("slot", F.lit(1 << 48) + F.col("block"))
     row = ["source_id", "part", "nth", "doc_id", "row_key", "source", "size", "source_size", "target"]
     return (pieces.join(slots, ["source_id", "block"], "left").groupBy(*row)
             .agg(F.coalesce(F.sum("words"), F.lit(0)).cast("long").alias("taken"),
-                 F.min(F.coalesce("slot", beyond)).alias("first_slot"))
+                 F.array(*[F.min(F.when(F.col("round") == r, slot)) for r in rounds]).alias("slots"))
             .drop("source_id", "part", "nth"))
 
 
 def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
-    """The mix as documents, with the columns of ``docs``.
+    """The mix as documents in the order of their slots, with the columns of ``docs``.
 
-    A document taken twice gives two rows.  One taken in part keeps its first
-    words, joined by blanks, and ``n_chars`` follows.  Rows equal in ``doc_id``
-    and text take the share of all of them together, on one row per full copy.
+    Any long stretch of the result has nearly the target proportions.  A document
+    taken twice gives two rows, each at its own slot.  One taken in part keeps its
+    first words, joined by blanks, and ``n_chars`` follows.
     """
-    taken = saved(mix(docs, **options).groupBy("doc_id", "row_key").agg(
-        F.sum("taken").alias("taken"), F.max("size").alias("size"), F.count("*").alias("rows")).where("taken > 0"), "taken")
-    if not taken.where("rows > 1").isEmpty():
+    copies = saved(mix(docs, **options).where("taken > 0")
+                   .select("doc_id", "row_key", "taken", F.posexplode("slots").alias("copy", "slot"), "size")
+                   .where(F.col("slot").isNotNull()), "copies")
+    # Rows equal in id and text have a row each here already.
+    if not copies.where("copy = 0").groupBy("doc_id", "row_key").count().where("count > 1").isEmpty():
         docs = docs.dropDuplicates(["doc_id", "text"])
-    found = matched(docs, taken.drop("rows"), "inner")
-    left, size = (F.col(c) for c in found.columns[-2:])
-    copy = free_name(found, "copy")
-    found = found.withColumn(copy, F.explode(F.sequence(F.lit(1), F.ceil(left / size))))
-    words = F.least(size, left - (F.col(copy) - 1) * size)
+    found = matched(docs, copies, "inner")
+    taken, copy, slot, size = found.columns[-4:]
+    found = found.orderBy(slot, F.xxhash64("doc_id"), copy)
+    words = F.least(F.col(size), F.col(taken) - F.col(copy) * F.col(size))
     first_words = F.array_join(F.slice(word_list(), 1, words.cast("int")), " ")
-    return with_text(found, first_words, words < size).select(*docs.columns)
+    return with_text(found, first_words, words < F.col(size)).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of 1.5 times the corpus takes of each document, sources weighing 3, 1, 2 in turn."""
     found = mix(read_table(spark, tables_dir, "documents"), weights=WEIGHTS, share=1.5, most_repeats=2.0)
-    return found.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
+    return found.select("doc_id", "size", "source_size", "target", "taken", "source", F.get("slots", F.lit(0)).alias("first_slot"))

@@ -77,6 +77,36 @@ def test_mix_meets_its_targets(docs, rows):
     assert len(found) == len(rows) and (found.taken <= 2 * found["size"]).all()
     sources = found.groupby("source", dropna=False).agg(taken=("taken", "sum"), target=("target", "first"))
     assert ((sources.taken - sources.target).abs() <= 1).all()
+    sizes = found.groupby("source", dropna=False)["size"].sum()
+    want = plain_targets({None if s != s else s: int(n) for s, n in sizes.items()})
+    for s, target in sources.target.items():
+        assert math.isclose(target, want[None if s != s else s])
+
+
+def plain_targets(sizes, weights=(3, 1, 2), share=1.5, most=2):
+    """Full sources are taken out one after another, until what is left suits all others."""
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
+    left, out = share * sum(sizes.values()), {}
+    while len(out) < len(names):
+        level = left / sum(weight[s] for s in names if s not in out)
+        full = [s for s in names if s not in out and weight[s] * level > most * sizes[s]]
+        out |= {s: most * sizes[s] for s in full} or {s: weight[s] * level for s in names if s not in out}
+        left = share * sum(sizes.values()) - sum(out.values())
+    return out
+
+
+def test_every_stretch_of_the_mix_has_the_target_shares(spark):
+    # Made-up texts: the sources come one after another, and each word names its source.
+    rows = [(i, " ".join([s] * (5 + i % 60)), s) for i, s in enumerate("a" * 2000 + "b" * 3000 + "c" * 900)]
+    rows += [(7, rows[7][1], "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    targets = plain_targets(Counter(w for _, t, _ in rows for w in t.split()))
+    words = [w for r in mixing.mixed_documents(docs, slot_words=256).collect() for w in r.text.split()]
+    assert all(abs(Counter(words)[s] - t) <= 1 for s, t in targets.items())
+    for at in range(0, len(words) - 20_000, 5000):
+        stretch = Counter(words[at:at + 20_000])
+        assert all(abs(stretch[s] / 20_000 - t / len(words)) < 0.05 for s, t in targets.items())
 
 
 def test_shards_keep_equal_texts_together_and_bytes_even(spark):
