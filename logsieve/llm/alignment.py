@@ -91,45 +91,51 @@ class Aligner:
         self.a_size = np.zeros(max(self.a_bytes) + 1, np.int64)
         self.a_size[list(self.a_bytes)] = [len(x) for x in self.a_bytes.values()]
         self.b_size = np.array([len(x) for x in self.b_bytes])
+        # Each token as text with what can follow it: a token of its side, the other side, the next group.
+        self.a_text, self.b_text = (np.array([f"{i}{after}" for after in ",|;" for i in range(len(sizes))], object)
+                                    for sizes in (self.a_size, self.b_size))
+        #: Aligned stretches; those of ``older`` that come again move to ``known``.
         self.known: dict[str, tuple | None] = {}
+        self.older: dict[str, tuple | None] = {}
         self.held, self.passing = 0, []
 
     def learn(self, stretches: Iterable[str]) -> None:
         """Align all stretches that aren't known yet, together."""
-        new = list({s for s in stretches if s not in self.known})
+        missing = set(stretches).difference(self.known)
+        self.held += sum(len(s) for s in missing if len(s) <= _WORD)
+        self.passing += [s for s in missing if len(s) > _WORD]
+        self.known.update({s: self.older.get(s) for s in missing})
+        new = list(missing.difference(self.older))
         if not new:
             return
-        self.held += sum(len(s) for s in new if len(s) <= _WORD)
-        self.passing += [s for s in new if len(s) > _WORD]
-        self.known.update(dict.fromkeys(new))
         wanted = [f" {s}" for s in new]
-        good, a, b = [], [], []
-        for stretch, want, first, second in zip(new, wanted, self.a.encode_batch(wanted, add_special_tokens=False),
-                                                self.b.encode(new, num_threads=1), strict=True):
-            want, first = want.encode(), first.ids
-            # A stretch whose bytes are lost on either side stays None.
-            if b"".join([self.a_bytes[i] for i in first]) == want == b"".join([self.b_bytes[i] for i in second]):
-                good.append(stretch)
-                a.append(first)
-                b.append(second)
+        a = [e.ids for e in self.a.encode_batch_fast(wanted, add_special_tokens=False)]
+        b = self.b.encode(new, num_threads=1)
+        # A stretch whose bytes are lost on either side stays None.
+        good = [n for n, text in enumerate(wanted) if b"".join([self.a_bytes[i] for i in a[n]]) == text.encode()
+                == b"".join([self.b_bytes[i] for i in b[n]])]
         if not good:
             return
-        counts = [np.append(0, np.cumsum([len(x) for x in side])) for side in (a, b)]
+        a, b = [a[n] for n in good], [b[n] for n in good]
+        a_count, b_count = (np.append(0, np.cumsum([*map(len, side)])) for side in (a, b))
         a_ids, b_ids = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
         # Both sides end together after every stretch, so groups and links stay within it.
         a_group, b_group, low, high = linked_groups(np.cumsum(self.a_size[a_ids]), np.cumsum(self.b_size[b_ids]))
         links = np.append(0, np.cumsum(high - low))
         partner = np.arange(links[-1]) + np.repeat(low - links[:-1], high - low)
-        pairs = (np.repeat(a_ids, high - low) << 32) + b_ids[partner]
-        groups = np.append(a_group[counts[0][:-1]], a_group[-1] + 1).tolist()
-        cuts = [np.searchsorted(g, np.arange(groups[-1] + 1)).tolist() for g in (a_group, b_group)]
-        a_text, b_text = ([*map(str, ids.tolist())] for ids in (a_ids, b_ids))
-        text = [",".join(a_text[i:j]) + "|" + ",".join(b_text[k:m])
-                for i, j, k, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
-        links = links[counts[0]].tolist()
-        for n, stretch in enumerate(good):
-            self.known[stretch] = (len(a[n]), len(b[n]), groups[n + 1] - groups[n], pairs[links[n]:links[n + 1]].tobytes(),
-                                   ";".join(text[groups[n]:groups[n + 1]]))
+        pairs = ((np.repeat(a_ids, high - low) << 32) + b_ids[partner]).tobytes()
+        # In the text, a group's tokens of the second side follow those of the first.
+        a_first, b_first = (np.searchsorted(g, np.arange(a_group[-1] + 2)) for g in (a_group, b_group))
+        text = np.empty(len(a_ids) + len(b_ids), object)
+        a_last, b_last = (np.diff(g, append=g[-1] + 1) for g in (a_group, b_group))
+        text[np.arange(len(a_ids)) + b_first[a_group]] = self.a_text[a_ids + a_last * len(self.a_size)]
+        text[np.arange(len(b_ids)) + a_first[b_group + 1]] = self.b_text[b_ids + 2 * b_last * len(self.b_size)]
+        text, ends = text.tolist(), (a_count + b_count).tolist()
+        groups = np.append(a_group, a_group[-1] + 1)[a_count]
+        cuts = (8 * links[a_count]).tolist()
+        numbers = zip(*(np.diff(n).tolist() for n in (a_count, b_count, groups)), strict=True)
+        for n, (at, counts) in enumerate(zip(good, numbers, strict=True)):
+            self.known[new[at]] = (*counts, pairs[cuts[n]:cuts[n + 1]], "".join(text[ends[n]:ends[n + 1]]))
 
     def align(self, parts: Iterable[list[str]]) -> tuple[int, int, int, np.ndarray, str]:
         """Numbers of tokens of both sides and of groups, all linked pairs, and the groups as text."""
@@ -142,8 +148,8 @@ class Aligner:
             *numbers, linked, texts = zip(*found, strict=True)
             counts += [sum(n) for n in numbers]
             pairs.append(b"".join(linked))
-            groups.append(";".join(texts))
-        return *counts.tolist(), np.frombuffer(b"".join(pairs), np.int64), ";".join(groups)
+            groups += texts
+        return *counts.tolist(), np.frombuffer(b"".join(pairs), np.int64), "".join(groups)[:-1]
 
     def align_all(self, texts: list[str]) -> Iterator[tuple[int, int, int, np.ndarray, str]]:
         """``align`` for several texts, whose new stretches are aligned together."""
@@ -151,8 +157,7 @@ class Aligner:
             del self.known[stretch]
         self.passing.clear()
         if self.held > _REMEMBERED:
-            self.known.clear()
-            self.held = 0
+            self.older, self.known, self.held = self.known, {}, 0
         short = [list(slices(t)) if 0 < len(t) <= _SLICE else None for t in texts]
         self.learn(s for parts in short if parts for part in parts for s in part)
         for text, parts in zip(texts, short, strict=True):
