@@ -69,7 +69,21 @@ def test_repeated_passages_match_brute_force(docs, rows):
         gone = {k + j for k in range(len(words) - 49) if first[tuple(words[k:k + 50])] < i for j in range(50)}
         kept = " ".join(w for k, w in enumerate(words) if k not in gone)
         want.append((len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest()))
-    assert sorted(r[1:] for r in substrings.count_repeats(docs).collect()) == sorted(want)
+    found = substrings.count_repeats(docs).collect()
+    assert sorted(r[1:4] for r in found) == sorted(want)
+    # Every passage is a span of whole windows that its source has, and together they are the removed words.
+    windows = {i: {tuple(w[k:k + 50]) for k in range(len(w) - 49)} for i, w in known}
+    texts = {(i, len(w)): w for i, w in known}
+    for r in found:
+        i = r.doc_id if r.doc_id not in (None, (1 << 63) - 1) else 1 << 62
+        words, covered = texts[i, r.n_words], set()
+        for p in r.passages:
+            assert p.words >= 50 and p.source_id < i
+            assert all(tuple(words[k:k + 50]) in windows[p.source_id] for k in range(p.start, p.start + p.words - 49))
+            covered |= {*range(p.start, p.start + p.words)}
+        assert len(covered) == r.n_removed
+    # Two copies of one text, and a passage between other words: one factor each.
+    assert {r.doc_id: [p.source_id for p in r.passages] for r in found if r.passages} == {6: [1], 7: [1], 9: [8]}
 
 
 def test_mix_meets_its_targets(docs, rows):
