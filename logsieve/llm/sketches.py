@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logsieve.llm.tables import free_name
 from logsieve.llm.words import SPACES
 from logsieve.sinks.tables import saved
 from logsieve.sources.tables import read_table
@@ -79,25 +80,25 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     row is moved to its neighbour.  Null ids count as -1; rows with equal ids are
     ordered by the first column.
     """
-    docs = docs.withColumn("place", F.coalesce("doc_id", F.lit(-1)))
-    low, high, count = docs.agg(F.min("place"), F.max("place"), F.count("*")).first()
+    place, stretch, following, head = (free_name(docs, name) for name in ("place", "stretch", "following", "head"))
+    docs = docs.withColumn(place, F.coalesce("doc_id", F.lit(-1)))
+    low, high, count = docs.agg(F.min(place), F.max(place), F.count("*")).first()
     if not count:
-        return docs.select("*", *[F.col(c).alias("next_" + c) for c in columns]).drop("place")
+        return docs.select("*", *[F.col(c).alias("next_" + c) for c in columns]).drop(place)
     width = max(1, -(-(high - low + 1) * STRETCH_DOCUMENTS // count))
-    docs = docs.withColumn("stretch", F.floor((F.col("place") - low) / width))
+    docs = docs.withColumn(stretch, F.floor((F.col(place) - low) / width))
     values = F.struct(*columns)
-    firsts = docs.groupBy("stretch").agg(F.max("place").alias("place"))
-    downward = Window.orderBy(F.desc("stretch"))
+    firsts = docs.groupBy(stretch).agg(F.max(place).alias(place))
+    downward = Window.orderBy(F.desc(stretch))
     # Written first, so that Spark knows this table's size and need not shuffle the texts to find a few rows.
-    links = saved(firsts.select("place", F.coalesce(
-        F.lag("stretch").over(downward), F.min("stretch").over(Window.partitionBy())).alias("stretch")), "stretches")
-    heads = (docs.drop("stretch").join(links, "place").groupBy("stretch")
-             .agg(F.min(values).alias("head")))
-    inside = Window.partitionBy("stretch").orderBy(F.desc("place"), *columns)
-    following = docs.withColumn("following", F.lead(values).over(inside)).join(heads, "stretch")
-    following = following.withColumn("following", F.coalesce("following", "head"))
-    return following.select("*", *[F.col("following")[c].alias("next_" + c) for c in columns]).drop(
-        "place", "stretch", "following", "head")
+    links = saved(firsts.select(place, F.coalesce(
+        F.lag(stretch).over(downward), F.min(stretch).over(Window.partitionBy())).alias(stretch)), "stretches")
+    heads = docs.drop(stretch).join(links, place).groupBy(stretch).agg(F.min(values).alias(head))
+    inside = Window.partitionBy(stretch).orderBy(F.desc(place), *columns)
+    rows = docs.withColumn(following, F.lead(values).over(inside)).join(heads, stretch)
+    rows = rows.withColumn(following, F.coalesce(following, head))
+    return rows.select("*", *[F.col(following)[c].alias("next_" + c) for c in columns]).drop(
+        place, stretch, following, head)
 
 
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
