@@ -172,6 +172,18 @@ def _decoded(text: bytes) -> str:
         return ""
 
 
+def worker_aligner(held: dict) -> Aligner:
+    """The aligner of this Python worker, kept in ``held`` for its later tasks.
+
+    The tokenizers keep memory when they are dropped, so one for each task would fill a worker.
+    """
+    if "aligner" not in held:
+        # A task has one core; more threads would each keep words of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        held["aligner"] = Aligner(*held["vocabularies"])
+    return held["aligner"]
+
+
 def align(docs: DataFrame, first: str, second: str) -> DataFrame:
     """Align the tokens of every whole text.
 
@@ -185,7 +197,9 @@ def align(docs: DataFrame, first: str, second: str) -> DataFrame:
     texts that either side can't give back byte by byte, have no tokens.  Equal
     rows are aligned row by row.
     """
-    definition, model = Path(first).read_text(), Path(second).read_bytes()
+    files = Path(first).read_text(), Path(second).read_bytes()
+    # All tasks of a worker are given the same copy of a broadcast value.
+    held = docs.sparkSession.sparkContext.broadcast({"vocabularies": files})
     number, many = pa.int64(), pa.list_(pa.int64())
     types = [number] * 5 + [pa.string(), many, many]
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"]
@@ -194,7 +208,7 @@ def align(docs: DataFrame, first: str, second: str) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(definition, model)
+        aligner = worker_aligner(held.value)
         for batch in batches:
             sizes, first = pc.binary_length(batch.column(1)).to_numpy().cumsum(), 0
             while first < len(sizes):

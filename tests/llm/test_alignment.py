@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import tempfile
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -80,6 +81,20 @@ def test_long_texts_are_aligned_in_slices():
     assert [s for p in parts for s in p] == list(alignment.slices(text))[0]
 
 
+def test_a_worker_builds_its_aligner_once(spark, paths, scratch, monkeypatch):
+    build = alignment.Aligner.__init__
+
+    def noted(self, *files):
+        os.close(tempfile.mkstemp(prefix=f"{os.getpid()}-", dir=scratch)[0])
+        build(self, *files)
+
+    monkeypatch.setattr(alignment.Aligner, "__init__", noted)
+    docs = spark.range(0, 12, 1, 12).selectExpr("id AS doc_id", "'the cat sat' AS text")
+    assert alignment.align(docs, *paths).where("n_a > 0").count() == 12
+    workers = [name.split("-")[0] for name in os.listdir(scratch)]
+    assert 0 < len(workers) == len(set(workers))
+
+
 def test_no_documents_give_no_rows(spark, paths):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert alignment.link_support(alignment.align(docs, *paths)).count() == 0
