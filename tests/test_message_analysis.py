@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import pickle
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import brute as B
 from logsieve.operators import text_search
@@ -32,6 +34,17 @@ def test_every_text_is_found_wherever_it_stands(spark):
     assert text_search.find_texts(messages, wanted.limit(0)).count() == 0
 
 
+def test_tasks_hold_no_texts_to_find(spark, monkeypatch):
+    """What goes to every task has a size that doesn't follow the texts."""
+    sent, send = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sent.append(len(pickle.dumps(value))) or send(value))
+    needles = spark.range(20_000).select(F.concat(F.lit("x" * 200), "id").alias("needle"))
+    messages = spark.createDataFrame([(1, "y" * 70_000 + "x" * 201 + "19999 " + "x" * 200 + "7")], "id int, text string")
+    found = text_search.find_texts(messages, needles, portion_bytes=1 << 16).collect()
+    assert sorted(r.needle[200:] for r in found) == ["1", "19", "199", "1999", "19999", "7"]
+    assert sum(sent) < 1 << 17
+
+
 def test_leaks_name_every_field_with_the_secret(spark):
     # Made-up records and secrets.
     messages = spark.createDataFrame([("t", 0, 1, "key hunter2!"), ("t", 0, 1, "key hunter2!"), ("t", 0, 2, None), ("t", 1, 1, "Hunter2")],
