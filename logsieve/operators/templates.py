@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _GAPS = r"[ \t\r\n,:]+"
+#: The words at a place are first counted in so many sets.
+_SETS = 1 << 12
 
 
 def words(text: Column) -> Column:
@@ -18,6 +20,19 @@ def words(text: Column) -> Column:
     return F.filter(F.split(text, _GAPS), lambda w: w != "")
 
 
+def common_places(placed: DataFrame, sizes: DataFrame, group: str, one_in: int) -> DataFrame:
+    """The rows of ``placed`` (``group, place, word``) without most of those whose word is rare at its place.
+
+    Words are dealt into sets by their hash.  Where a whole set is in too few messages,
+    so is each of its words.  At a place, at most ``one_in`` sets are left, so numbers and
+    ids, of which every message has new ones, need no count each.
+    """
+    placed = placed.withColumn("word_set", F.pmod(F.xxhash64("word"), F.lit(_SETS)))
+    common = (placed.groupBy(group, "place", "word_set").agg(F.count("*").alias("times")).join(sizes, group)
+              .where(F.col("times") * one_in >= F.col("messages")).select(group, "place", "word_set"))
+    return placed.join(F.broadcast(common), [group, "place", "word_set"], "left_semi").select(group, "place", "word")
+
+
 def with_template(messages: DataFrame, group: str, text: str = "text", one_in: int = 50) -> DataFrame:
     """Add ``template`` to ``messages``: its words with every run of variable ones replaced by ``*``.
 
@@ -29,7 +44,7 @@ def with_template(messages: DataFrame, group: str, text: str = "text", one_in: i
     cut = messages.withColumn("said", words(F.col(text)))
     placed = cut.select(group, F.posexplode("said").alias("place", "word"))
     sizes = messages.groupBy(group).agg(F.count("*").alias("messages"))
-    fixed = (placed.groupBy(group, "place", "word").agg(F.count("*").alias("times")).join(sizes, group)
+    fixed = (common_places(placed, sizes, group, one_in).groupBy(group, "place", "word").agg(F.count("*").alias("times")).join(sizes, group)
              .where(F.col("times") * one_in >= F.col("messages"))
              .groupBy(group, "place").agg(F.collect_set("word").alias("known"))
              .groupBy(group).agg(F.map_from_entries(F.collect_list(F.struct("place", "known"))).alias("fixed")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import brute as B
 from logsieve.operators import text_search
-from logsieve.operators.templates import with_template
+from logsieve.operators.templates import common_places, with_template, words
 from logsieve.plans.leaks import leaked_secrets
 from logsieve.plans.unreadable import unreadable_message_templates
 from logsieve.sources.stream import folder_stream
@@ -74,6 +74,15 @@ def test_templates_keep_common_words_only(spark):
     assert [r.template for r in found.where("topic = 'y'").collect()] == ["user * x"]
 
 
+def test_rare_words_are_not_counted_one_by_one(spark):
+    """Of 40,000 words that stand once each, few are more than a number in a count."""
+    ids = spark.range(0, 40_000, 1, 4)
+    rows = ids.select(F.lit("x").alias("topic"), F.concat(F.lit("user "), F.sha2(F.col("id").cast("string"), 256)).alias("text"))
+    placed = rows.select("topic", F.posexplode(words(F.col("text"))).alias("place", "word"))
+    left = common_places(placed, rows.groupBy("topic").agg(F.count("*").alias("messages")), "topic", 50)
+    assert left.where("word = 'user'").count() == 40_000 and left.where("word <> 'user'").count() < 1000
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_unreadable_messages_are_counted_by_template(spark, request, folder):
     folder = request.getfixturevalue(folder)
