route_with_lookup_history: build event members as Arrow columns

Symptom: Routing by lookup history took 1376 task seconds per input GB, of which 1191 were Python CPU.
Evidence: Nearly all of it was one stage, the parse of every event's members; decoding the JSON took a small part, the rest went into a dict per member and pandas frames of nested lists, which Spark converted again.
Fix: The parser is now an Arrow function that collects the members of a batch in three flat columns and returns them in the type the rules join on, so the zip and cast after it are gone.
Effect: at 1 GB of input CPU 1302 -> 348 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 105 -> 20 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5622 -> 2033 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.76 GB, longest task 169 -> 54 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1234 -> 318 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 97 -> 18 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -20,6 +20,7 @@ import sys
 from collections.abc import Iterable
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -285,22 +286,41 @@ def text_form(event: Column, name: str) -> Column:
 MEMBERS_TYPE = "array<struct<field: string, text: string, is_string: boolean>>"
 
 
+def member_texts(text: str | None, decoder: json.JSONDecoder) -> tuple[list, list, list] | None:
+    """The top-level members of an event: names, text forms, and which are strings; ``None`` if it is no event."""
+    try:
+        doc = None if text is None else decode_message(text, decoder)
+    except ValueError:
+        return None
+    if type(doc) is not _Object:
+        return None
+    last = dict(doc)  # later pairs overwrite earlier ones
+    if "\\u" in text:
+        last = {_clean(name): _clean(value) if type(value) is str else value for name, value in doc}
+    texts = [v if isinstance(v, str) else "null" if v is None else _typed(v)[1] for v in last.values()]
+    return list(last), texts, [type(v) is str for v in last.values()]
+
+
 def parse_all_texts(text: Column) -> Column:
     """Every top-level member of an event with its text form, as ``MEMBERS_TYPE``; null if it is no event.
 
     A JSON null reads ``null``; objects and arrays have no text form and a null ``text``.
+    The members of a whole batch are collected in three columns, which Spark reads as they are.
     """
-    @F.pandas_udf("struct<fields: array<string>, texts: array<string>, strings: array<boolean>>")
-    def parse(texts: pd.Series) -> pd.DataFrame:
-        decoder, rows = strict_decoder(), []
-        for t in texts:
-            ok, found = parse_members(t, None, decoder)
-            rows.append((list(found), ["null" if m["type"] == "null" else m["text"] for m in found.values()],
-                         [m["type"] == "string" for m in found.values()]) if ok else (None, None, None))
-        return pd.DataFrame(rows, columns=["fields", "texts", "strings"], dtype=object)
-
-    found = parse.asNondeterministic()(text)
-    return F.arrays_zip(found["fields"], found["texts"], found["strings"]).cast(MEMBERS_TYPE)
+    @F.arrow_udf(MEMBERS_TYPE)
+    def parse(messages: pa.Array) -> pa.Array:
+        decoder, starts, fields, texts, strings = strict_decoder(), [], [], [], []
+        for message in messages.to_pylist():
+            found = member_texts(message, decoder)
+            starts.append(None if found is None else len(fields))  # a null start makes a null list
+            for column, more in zip((fields, texts, strings), found or ()):
+                column += more
+        members = pa.StructArray.from_arrays(
+            [pa.array(fields, pa.string()), pa.array(texts, pa.string()), pa.array(strings, pa.bool_())],
+            ["field", "text", "is_string"])
+        return pa.ListArray.from_arrays(pa.array([*starts, len(fields)], pa.int32()), members)
+
+    return parse.asNondeterministic()(text)
 
 
 # Executors run this module's parser; ship it with the UDF so that they do
