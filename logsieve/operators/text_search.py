@@ -1,9 +1,10 @@
 """Finding many texts in many others at once.
 
 Every stretch of a message that could be one of the texts is looked up in a table of
-bits, where each text has marked its beginning and its whole.  The few stretches that
-have all their marks are then joined with the texts themselves.  So tasks hold the bits
-only, each message is read once whatever the number of texts, and nothing but equal
+bits, where each text has marked its beginnings and its whole.  Short beginnings come
+first, so most places of a message are looked up once and then left.  The few stretches
+that have all their marks are then joined with the texts themselves.  So tasks hold the
+bits only, each message is read once whatever the number of texts, and nothing but equal
 characters counts as found.
 """
 
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 
 #: Most bytes of the table of bits.  More texts than it has room for only give more stretches to join.
 PORTION_BYTES = 64 << 20
-#: Bits of the table for each text, and how many of them its beginning and its whole mark each.
+#: Bits of the table for each text, and the marks of its whole.  Each of its beginnings has one, which leaves most bits free.
 _ROOM, _MARKS = 48, [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD]
+_BEGINNING_MARKS = _MARKS[:1]
 #: Bits in one value of Spark's bitmap functions.
 _BITMAP = 1 << 15
 #: Bytes of messages looked at together.
@@ -43,7 +45,7 @@ def find_texts(messages: DataFrame, needles: DataFrame, text: str = "text", port
     sizes = sorted(sizes)
     bits = min((_ROOM * number).bit_length(), (8 * portion_bytes).bit_length() - 1)
     keep = [c for c in messages.columns if c != text]
-    marks = needles.select(F.col("needle").cast("binary")).mapInArrow(_marker(bits), "mark bigint")
+    marks = needles.select(F.col("needle").cast("binary")).mapInArrow(_marker(bits, [*by_beginning(sizes)]), "mark bigint")
     table = np.zeros((max(1, (1 << bits) // _BITMAP), _BITMAP // 8), np.uint8)
     for place, bitmap in zip(*marks.groupBy(F.shiftright("mark", 15).alias("place")).agg(
             F.bitmap_construct_agg(F.col("mark") % _BITMAP)).toArrow().columns, strict=True):
@@ -54,9 +56,12 @@ def find_texts(messages: DataFrame, needles: DataFrame, text: str = "text", port
     return likely.withColumn("needle", F.col("needle").cast("string")).join(needles, "needle", "left_semi").select(*keep, "needle")
 
 
-def head_size(size: np.ndarray) -> np.ndarray:
-    """Bytes of a text's beginning: the largest power of two within its size."""
-    return 1 << (np.frexp(size)[1].astype(np.int64) - 1)
+def by_beginning(sizes: list[int]) -> dict[int, list[int]]:
+    """Sorted sizes of texts by that of their longest beginning, the largest power of two within them."""
+    found: dict[int, list[int]] = {}
+    for size in sizes:
+        found.setdefault(1 << (size.bit_length() - 1), []).append(size)
+    return found
 
 
 def blocks(data: bytes, longest: int) -> Iterator[tuple[int, int, Callable]]:
@@ -81,7 +86,7 @@ def places(hashes: np.ndarray, mark: int, bits: int) -> np.ndarray:
     return ((hashes * np.uint64(mark)) >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _marker(bits: int):
+def _marker(bits: int, heads: list[int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             needles = batch.column(0).to_pylist()
@@ -90,8 +95,9 @@ def _marker(bits: int):
             for start, stop, hashed in blocks(b"".join(needles), int(sizes.max(initial=0))):
                 own = slice(*np.searchsorted(starts, [start, stop]))
                 at, size = starts[own] - start, sizes[own]
-                hashes = np.append(hashed(at, head_size(size)), hashed(at, size))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([places(hashes, m, bits) for m in _MARKS]))], ["mark"])
+                begun, whole = np.concatenate([hashed(at[size >= head], head) for head in heads]), hashed(at, size)
+                marks = [places(begun, m, bits) for m in _BEGINNING_MARKS] + [places(whole, m, bits) for m in _MARKS]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(marks))], ["mark"])
 
     return run
 
@@ -99,14 +105,14 @@ def _marker(bits: int):
 def _searcher(held, bits: int, sizes: list[int], keep: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(held.value, np.uint8)
-        by_head: dict[int, list[int]] = {}
-        for size in sizes:
-            by_head.setdefault(int(head_size(np.array(size))), []).append(size)
+        by_head = by_beginning(sizes)
 
-        def marked(hashed: Callable, at: np.ndarray, size: int) -> np.ndarray:
-            """Those of the places ``at`` from which ``size`` bytes have all their marks."""
+        def marked(hashed: Callable, at: np.ndarray, size: int, marks: list[int]) -> np.ndarray:
+            """Those of the places ``at`` from which ``size`` bytes have all these marks."""
             hashes = hashed(at, size)
-            for mark in _MARKS:
+            for mark in marks:
+                if not len(at):
+                    break
                 place = places(hashes, mark, bits)
                 there = np.flatnonzero(table[place >> 3] >> (place & 7).astype(np.uint8) & 1)
                 at, hashes = at[there], hashes[there]
@@ -121,10 +127,11 @@ def _searcher(held, bits: int, sizes: list[int], keep: list[str]):
                 own = ends[first:last + 1]
                 row = np.repeat(np.arange(first, last + 1), np.diff(np.minimum(own, stop), prepend=start))
                 room = ends[row] - np.arange(start, stop)
-                for head, known in by_head.items():
-                    begun = marked(hashed, np.flatnonzero(room >= head), head)
+                begun = np.arange(stop - start)
+                for head, known in by_head.items():  # a longer beginning is only looked for where the shorter ones are
+                    begun = marked(hashed, begun[room[begun] >= head], head, _BEGINNING_MARKS)
                     for size in known if len(begun) else ():
-                        at = marked(hashed, begun[room[begun] >= size], size)
+                        at = marked(hashed, begun[room[begun] >= size], size, _MARKS)
                         found.update((r, data[a:a + size]) for r, a in zip(row[at].tolist(), (at + start).tolist(), strict=True))
             rows, hits = zip(*found, strict=True) if found else ((), ())
             chosen = batch.select(keep).take(pa.array(rows, pa.int64()))

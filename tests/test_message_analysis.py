@@ -6,8 +6,10 @@ import datetime as dt
 import pickle
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +47,35 @@ def test_tasks_hold_no_texts_to_find(spark, monkeypatch):
     assert sum(sent) < 1 << 17
 
 
+def test_most_places_of_a_message_are_looked_up_once(monkeypatch):
+    """Texts of many sizes cost no more than one lookup for each place where none of them begins."""
+    looked_up, blocks = [], text_search.blocks
+
+    def counted(data, longest):
+        for start, stop, hashed in blocks(data, longest):
+            yield start, stop, lambda at, size, hashed=hashed: looked_up.append(len(at)) or hashed(at, size)
+
+    monkeypatch.setattr(text_search, "blocks", counted)
+    no_marks = SimpleNamespace(value=bytes(1 << 12))
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2, 3], "text": [b"x" * 100_000, None, b"y" * 50_000]})
+    found = text_search._searcher(no_marks, 15, [1, 3, 4, 9, 40, 700], ["id"])(iter([batch]))
+    assert [b.num_rows for b in found] == [0]
+    assert sum(looked_up) == 150_000
+
+
+def test_texts_of_other_sizes_may_come_in_other_batches(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1")
+    try:
+        needles = ["q", "abc", "abcdefghij", "abcdefghij" * 9]
+        wanted = spark.createDataFrame([(n,) for n in needles], "needle string")
+        messages = spark.createDataFrame([(1, "abcdefghij" * 10), (2, "xyz")], "id int, text string")
+        assert sorted(r.needle for r in text_search.find_texts(messages, wanted).collect()) == needles[1:]
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_leaks_name_every_field_with_the_secret(spark):
     # Made-up records and secrets.
     messages = spark.createDataFrame([("t", 0, 1, "key hunter2!"), ("t", 0, 1, "key hunter2!"), ("t", 0, 2, None), ("t", 1, 1, "Hunter2")],
